@@ -8,7 +8,7 @@ unlisted labels. One cadence then covers the series' whole history.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from periodcast.spec import CADENCE_RANKS, DURATION, INDEXNAME, SERIES_KEYS, TICKER, UNLISTED_RANK
@@ -36,19 +36,18 @@ def preferred_cadence(feed: DataFrame, ranks: dict[str, int] = CADENCE_RANKS) ->
     """One row per series: the label with the lowest rank, ties to the smallest label.
 
     Labels compare in code-point order with null first, so a series carrying only ``Day``
-    and null labels gets null. The minimum is computed as a partial (map-side) aggregate,
-    so a series holding a large share of the rows costs no more than any other.
+    and null labels gets null. The distinct (series, label) pairs are found first by a
+    hash aggregate with map-side combining, so a series holding a large share of the rows
+    costs no more than any other; the top-1 pick then runs on that small set.
     """
-    best = F.min(F.struct(cadence_rank_of(DURATION, ranks).alias("r"), F.col(DURATION).alias("d")))
+    labels = cadence_ranks(feed, ranks)
+    best_first = Window.partitionBy(*SERIES_KEYS).orderBy(
+        F.col("duration_rank").asc(), F.col(DURATION).asc_nulls_first()
+    )
     return (
-        feed.groupBy(*SERIES_KEYS)
-        .agg(best.alias("best"))
-        .select(
-            TICKER,
-            INDEXNAME,
-            F.col("best.d").alias(DURATION),
-            F.col("best.r").alias("duration_rank"),
-        )
+        labels.withColumn("_pick", F.row_number().over(best_first))
+        .where(F.col("_pick") == 1)
+        .select(TICKER, INDEXNAME, DURATION, "duration_rank")
     )
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from periodcast.functions.numeric import ratio
-from periodcast.operators.quarters import quarter_metrics, seasonal_curve
+from periodcast.operators.quarters import REPORT_TIE_BREAK, quarter_metrics
 from periodcast.spec import (
     CUMULATIVEVALUE,
     DEFAULT_WEIGHT,
@@ -63,19 +63,30 @@ def blend(simple, seasonal, weight: float):
     return F.when(seasonal.isNotNull(), mixed).otherwise(simple)
 
 
-def with_forecasts(metrics: DataFrame, curve: DataFrame, weight: float = DEFAULT_WEIGHT) -> DataFrame:
-    """Attach the curve by (series, ordinal) and compute every forecast column.
+def with_curve(rows: DataFrame) -> DataFrame:
+    """Attach the seasonal curve at each row's ordinal: avg_cum_prop and num_quarters.
 
-    Rows with a null key find no curve, so their seasonal estimate is null and their
-    hybrid is the run-rate. The curve holds one row per series and ordinal; Spark
-    broadcasts it when its measured size allows and shuffles it otherwise.
+    Computed as a window over (series, ordinal) on the rows themselves rather than an
+    aggregate joined back, so the rows are not computed twice; the window splits a long
+    series by ordinal. Rows with a null key have no series and get null curve values.
     """
-    joined = metrics.join(curve, [*SERIES_KEYS, "day_of_quarter"], "left")
+    by_ordinal = Window.partitionBy(*SERIES_KEYS, "day_of_quarter")
+    keyed = F.col(SERIES_KEYS[0]).isNotNull() & F.col(SERIES_KEYS[1]).isNotNull()
+    return rows.withColumns(
+        {
+            "avg_cum_prop": F.when(keyed, F.avg("quarter_proportion").over(by_ordinal)),
+            "num_quarters": F.when(keyed, F.count("quarter_start").over(by_ordinal)),
+        }
+    )
+
+
+def with_forecasts(curved: DataFrame, weight: float = DEFAULT_WEIGHT) -> DataFrame:
+    """Compute every forecast column of rows that carry their metrics and curve value."""
     simple = F.col("quarter_to_date_value") / F.col("day_of_quarter") * F.col("days_in_quarter")
     seasonal = F.when(
         F.col("avg_cum_prop") > 0, F.col("quarter_to_date_value") / F.col("avg_cum_prop")
     )
-    staged = joined.withColumns({"simple_forecast": simple, "seasonal_forecast": seasonal})
+    staged = curved.withColumns({"simple_forecast": simple, "seasonal_forecast": seasonal})
     staged = staged.withColumn("hybrid_forecast", blend("simple_forecast", "seasonal_forecast", weight))
     return staged.withColumns(
         {
@@ -99,9 +110,7 @@ def _ordered_columns(df: DataFrame):
 
 def forecast_timeline(loaded: DataFrame, weight: float = DEFAULT_WEIGHT) -> DataFrame:
     """Every loaded day row with its quarter metrics, curve and forecasts."""
-    metrics = quarter_metrics(loaded)
-    curve = seasonal_curve(metrics)
-    timeline = with_forecasts(metrics, curve, weight)
+    timeline = with_forecasts(with_curve(quarter_metrics(loaded)), weight)
     return timeline.select(*_ordered_columns(timeline))
 
 
@@ -125,13 +134,29 @@ def mid_quarter_snapshot(loaded: DataFrame, months: int = SNAPSHOT_MONTHS) -> Da
     )
 
 
-def snapshot_forecasts(loaded: DataFrame, weight: float = DEFAULT_WEIGHT) -> DataFrame:
-    """Timeline rows of the mid-quarter snapshots only.
+def snapshot_forecasts(
+    loaded: DataFrame, weight: float = DEFAULT_WEIGHT, months: int = SNAPSHOT_MONTHS
+) -> DataFrame:
+    """Timeline rows of the mid-quarter snapshots only, in one pass over the day rows.
 
-    The snapshot is chosen before the curve is attached: it depends only on dates and
-    ordinals, so the curve join runs on one row per series and quarter instead of every day.
+    The snapshot depends only on dates and ordinals, so it is marked in the same
+    (series, quarter) window pass that computes the metrics. Every row then moves once
+    more, narrowly (keys, ordinal, proportion), to attach the curve by (series, ordinal);
+    only snapshot rows carry their other columns along. Ties among day rows are broken by
+    the metadata the report copies, which is all that can differ in its output.
     """
-    metrics = quarter_metrics(loaded)
-    curve = seasonal_curve(metrics)
-    rows = with_forecasts(snapshot_rows(metrics), curve, weight)
+    metrics = quarter_metrics(loaded, tie_break=REPORT_TIE_BREAK)
+    whole_quarter = Window.partitionBy(*SERIES_KEYS, "quarter_start")
+    flagged = F.col("DAY_DATE").isNotNull() & is_mid_quarter(months)
+    first_flagged = F.min(F.when(flagged, F.col("day_of_quarter"))).over(whole_quarter)
+    marked = metrics.withColumn(
+        "_snap", F.coalesce(F.col("day_of_quarter") == first_flagged, F.lit(False))
+    )
+    narrow_cols = (*SERIES_KEYS, "day_of_quarter", "quarter_start", "quarter_proportion")
+    payload = [c for c in metrics.columns if c not in narrow_cols]
+    narrow = marked.select(
+        *narrow_cols, "_snap", *[F.when(F.col("_snap"), F.col(c)).alias(c) for c in payload]
+    )
+    curved = with_curve(narrow).where(F.col("_snap")).drop("_snap")
+    rows = with_forecasts(curved, weight)
     return rows.select(*_ordered_columns(rows))

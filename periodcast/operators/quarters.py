@@ -37,6 +37,8 @@ from periodcast.spec import (
 
 ROW_ORDER = ("DAY_DATE", VALUE, CUMULATIVEVALUE)
 TIE_BREAK = (PERIODEND, DURATION, RELEASEDDATE, YOYCHANGE, INDEXHEALTH, COMMENT)
+# Tie-breakers that can change the forecast report's output (the metadata it copies).
+REPORT_TIE_BREAK = (RELEASEDDATE, YOYCHANGE, INDEXHEALTH)
 
 
 def with_quarter_calendar(rows: DataFrame) -> DataFrame:
@@ -50,19 +52,23 @@ def with_quarter_calendar(rows: DataFrame) -> DataFrame:
     )
 
 
-def quarter_window(rows: DataFrame) -> Window:
+def quarter_window(rows: DataFrame, tie_break=TIE_BREAK) -> Window:
     """The (series, quarter) window in row order, with deterministic tie-breaking."""
-    order = [c for c in ROW_ORDER] + [c for c in TIE_BREAK if c in rows.columns]
+    order = [c for c in ROW_ORDER] + [c for c in tie_break if c in rows.columns]
     return Window.partitionBy(*SERIES_KEYS, "quarter_start").orderBy(
         *[F.col(c).asc_nulls_first() for c in order]
     )
 
 
-def quarter_metrics(loaded: DataFrame) -> DataFrame:
+def quarter_metrics(loaded: DataFrame, tie_break=TIE_BREAK) -> DataFrame:
     """Loaded day rows plus calendar, day_of_quarter, quarter_to_date_value,
-    quarter_total and quarter_proportion, computed in a single window pass."""
+    quarter_total and quarter_proportion, computed in a single window pass.
+
+    ``tie_break`` names the columns that order rows equal in date, value and level; a
+    caller that outputs only some columns may pass just those.
+    """
     rows = with_quarter_calendar(loaded)
-    ordered = quarter_window(rows)
+    ordered = quarter_window(rows, tie_break)
     running = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     has_series = (

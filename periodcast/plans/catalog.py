@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from periodcast.operators import cadence, forecast, normalize, quarters, report, resample
+from periodcast.operators import cadence, forecast, normalize, quality, quarters, report, resample
 from periodcast.plans.jobs import quarterly_report
 from periodcast.sources.tables import read_table
 from periodcast.spec import DEFAULT_WEIGHT, SERIES_KEYS
@@ -176,3 +176,68 @@ def feed_to_forecast_report(spark: SparkSession, folder: str) -> DataFrame:
     """The forecast report computed on the converted raw feed, in one plan."""
     loaded = resample.converted_for_forecast(_feed(spark, folder))
     return report.format_report(forecast.snapshot_forecasts(loaded))
+
+
+# --- data quality ---------------------------------------------------------------------
+
+
+def feed_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw feed rows set aside by validation, each with the first rule it breaks."""
+    return quality.quarantine_split(_feed(spark, folder))[1]
+
+
+def feed_validation_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows and series breaking each data-quality rule."""
+    return quality.validation_summary(_feed(spark, folder))
+
+
+def duplicate_period_ends(spark: SparkSession, folder: str) -> DataFrame:
+    """Series, label and period end keys reported more than once."""
+    return quality.duplicate_period_ends(_feed(spark, folder))
+
+
+def period_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Consecutive period ends further apart than their cadence allows."""
+    return quality.period_gaps(_feed(spark, folder))
+
+
+def level_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Levels that differ from the previous level plus the period's value."""
+    return quality.level_reconciliation(_feed(spark, folder))
+
+
+def cadence_cross_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Finer cadences summed over each coarser period, against that period."""
+    return quality.cadence_cross_check(_feed(spark, folder))
+
+
+def series_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Per series: labels, preferred cadence, rows, dated span and converted rows."""
+    feed = _feed(spark, folder)
+    return quality.series_profile(feed, resample.daily_rows(feed))
+
+
+def daily_feed_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """How completely day rows cover each series' quarter."""
+    return quality.daily_feed_coverage(_loaded(spark, folder))
+
+
+def daily_conversion_per_cadence(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily rows of every listed cadence of each series, side by side."""
+    return quality.daily_conversion_per_cadence(_feed(spark, folder))
+
+
+def distinct_series_approx(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate number of distinct series per cadence label."""
+    return quality.distinct_series_approx(_feed(spark, folder))
+
+
+def daily_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median and 99th percentile of converted daily values per ticker."""
+    return quality.value_quantiles(resample.daily_rows(_feed(spark, folder)), (0.5, 0.99))
+
+
+def period_value_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    """Periods whose daily rate is far from the series' median rate."""
+    spans = resample.period_spans(resample.preferred_rows(_feed(spark, folder)))
+    return quality.period_value_outliers(spans)

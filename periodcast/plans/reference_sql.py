@@ -237,3 +237,177 @@ SELECT {_REPORT_COLS} FROM report"""
 
 FEED_TO_FORECAST_REPORT = f"""{_FEED_TL}
 SELECT {_REPORT_COLS} FROM report"""
+
+_RAW = "TICKER, DURATION, PERIODEND, INDEXNAME, VALUE, CUMULATIVEVALUE, COMMENT, RELEASEDDATE, YOYCHANGE, INDEXHEALTH"
+_KEYS_OK = "TICKER IS NOT NULL AND INDEXNAME IS NOT NULL"
+_REASON = f"""CASE WHEN TICKER IS NULL OR INDEXNAME IS NULL THEN 'null_key'
+     WHEN DURATION IS NULL OR DURATION NOT IN {LISTED} THEN 'bad_label'
+     WHEN {parse_date('PERIODEND')} IS NULL THEN 'bad_date'
+     WHEN {parse_amount('VALUE')} IS NULL THEN 'bad_value'
+     WHEN {parse_amount('CUMULATIVEVALUE')} IS NULL THEN 'bad_level' END"""
+_TYPED = f"""typed AS (
+  SELECT TICKER, DURATION, PERIODEND, INDEXNAME, {parse_amount('VALUE')} AS v,
+         {parse_amount('CUMULATIVEVALUE')} AS c, {parse_date('PERIODEND')} AS d
+  FROM period_feed)"""
+
+FEED_QUARANTINE = f"""
+WITH r AS (SELECT {_RAW}, {_REASON} AS reason FROM period_feed),
+passing AS (SELECT *, row_number() OVER (PARTITION BY {_RAW}) AS rn FROM r WHERE reason IS NULL)
+SELECT {_RAW}, reason FROM r WHERE reason IS NOT NULL
+UNION ALL
+SELECT {_RAW}, 'repeat' FROM passing WHERE rn > 1"""
+
+FEED_VALIDATION_SUMMARY = f"""
+WITH f AS (
+  SELECT TICKER, INDEXNAME,
+         TICKER IS NULL OR INDEXNAME IS NULL AS null_key,
+         DURATION IS NULL OR DURATION NOT IN {LISTED} AS bad_label,
+         {parse_date('PERIODEND')} IS NULL AS bad_date,
+         {parse_amount('VALUE')} IS NULL AS bad_value,
+         {parse_amount('CUMULATIVEVALUE')} IS NULL AS bad_level
+  FROM period_feed),
+copies AS (SELECT TICKER, INDEXNAME, count(*) AS n FROM period_feed GROUP BY ALL HAVING count(*) > 1),
+copies2 AS (SELECT {_RAW}, count(*) AS n FROM period_feed GROUP BY {_RAW} HAVING count(*) > 1),
+{_TYPED},
+groups AS (
+  SELECT TICKER, INDEXNAME, DURATION, d, count(*) AS n, count(DISTINCT (v, c)) AS versions
+  FROM typed WHERE {_KEYS_OK} AND DURATION IN {LISTED} AND d IS NOT NULL
+  GROUP BY TICKER, INDEXNAME, DURATION, d)
+SELECT 'null_key' AS rule, count(*) FILTER (WHERE null_key) AS violation_rows,
+       count(DISTINCT (TICKER, INDEXNAME)) FILTER (WHERE null_key AND {_KEYS_OK}) AS series FROM f
+UNION ALL SELECT 'bad_label', count(*) FILTER (WHERE bad_label),
+       count(DISTINCT (TICKER, INDEXNAME)) FILTER (WHERE bad_label AND {_KEYS_OK}) FROM f
+UNION ALL SELECT 'bad_date', count(*) FILTER (WHERE bad_date),
+       count(DISTINCT (TICKER, INDEXNAME)) FILTER (WHERE bad_date AND {_KEYS_OK}) FROM f
+UNION ALL SELECT 'bad_value', count(*) FILTER (WHERE bad_value),
+       count(DISTINCT (TICKER, INDEXNAME)) FILTER (WHERE bad_value AND {_KEYS_OK}) FROM f
+UNION ALL SELECT 'bad_level', count(*) FILTER (WHERE bad_level),
+       count(DISTINCT (TICKER, INDEXNAME)) FILTER (WHERE bad_level AND {_KEYS_OK}) FROM f
+UNION ALL SELECT 'repeat', coalesce(sum(n - 1), 0),
+       count(DISTINCT (TICKER, INDEXNAME)) FILTER (WHERE {_KEYS_OK}) FROM copies2
+UNION ALL SELECT 'conflict', coalesce(sum(n) FILTER (WHERE versions > 1), 0),
+       count(DISTINCT (TICKER, INDEXNAME)) FILTER (WHERE versions > 1) FROM groups"""
+
+DUPLICATE_PERIOD_ENDS = f"""
+WITH {_TYPED}
+SELECT TICKER, INDEXNAME, DURATION, d AS PERIODEND_DATE, count(*) AS row_count,
+       count(DISTINCT (v, c)) AS versions, min(v) AS min_value, max(v) AS max_value
+FROM typed WHERE {_KEYS_OK} AND DURATION IS NOT NULL AND d IS NOT NULL
+GROUP BY TICKER, INDEXNAME, DURATION, d HAVING count(*) >= 2"""
+
+_LONGEST = """(CASE DURATION WHEN 'Day' THEN 1 WHEN 'Week' THEN 7 WHEN 'Month' THEN 31 WHEN 'Mid-month' THEN 31
+     WHEN 'Quarter' THEN 92 WHEN 'Custom Quarter' THEN 92 WHEN 'Year' THEN 366 END)"""
+
+PERIOD_GAPS = f"""
+WITH {_TYPED},
+dates AS (SELECT DISTINCT TICKER, INDEXNAME, DURATION, d FROM typed
+          WHERE {_KEYS_OK} AND DURATION IN {LISTED} AND d IS NOT NULL),
+paired AS (SELECT *, lag(d) OVER (PARTITION BY TICKER, INDEXNAME, DURATION ORDER BY d) AS prev_end FROM dates)
+SELECT TICKER, INDEXNAME, DURATION, prev_end, d AS PERIODEND_DATE, CAST(d - prev_end AS INTEGER) AS days_between
+FROM paired WHERE prev_end IS NOT NULL AND d - prev_end > {_LONGEST}"""
+
+_UNIQUE_ROWS = f"""
+distinct_rows AS (SELECT DISTINCT {_RAW} FROM period_feed),
+urows AS (
+  SELECT TICKER, INDEXNAME, DURATION, {parse_date('PERIODEND')} AS d, {parse_amount('VALUE')} AS v,
+         {parse_amount('CUMULATIVEVALUE')} AS c
+  FROM distinct_rows)"""
+
+LEVEL_RECONCILIATION = f"""
+WITH {_UNIQUE_ROWS},
+kept AS (SELECT * FROM urows WHERE {_KEYS_OK} AND DURATION IN {LISTED} AND d IS NOT NULL AND v IS NOT NULL
+         AND c IS NOT NULL),
+single AS (SELECT * FROM (SELECT *, count(*) OVER (PARTITION BY TICKER, INDEXNAME, DURATION, d) AS held FROM kept)
+           WHERE held = 1),
+paired AS (SELECT *, lag(d) OVER w AS prev_end, lag(c) OVER w AS prev_level FROM single
+           WINDOW w AS (PARTITION BY TICKER, INDEXNAME, DURATION ORDER BY d))
+SELECT TICKER, INDEXNAME, DURATION, prev_end, d AS PERIODEND_DATE, prev_level, v AS VALUE, c AS CUMULATIVEVALUE,
+       c - prev_level - v AS discrepancy
+FROM paired WHERE prev_end IS NOT NULL AND abs(c - prev_level - v) > 0.02"""
+
+CADENCE_CROSS_CHECK = f"""
+WITH {_UNIQUE_ROWS},
+rows AS (SELECT * FROM urows WHERE {_KEYS_OK} AND DURATION IN {LISTED} AND DURATION <> 'Day'
+         AND d IS NOT NULL AND v IS NOT NULL),
+labels AS (SELECT DISTINCT TICKER, INDEXNAME, DURATION, {rank_of('DURATION')} AS rk FROM rows),
+pairs AS (SELECT f.TICKER, f.INDEXNAME, f.DURATION AS fine, c.DURATION AS coarse
+          FROM labels f JOIN labels c ON f.TICKER = c.TICKER AND f.INDEXNAME = c.INDEXNAME WHERE f.rk < c.rk),
+cdates AS (SELECT DISTINCT TICKER, INDEXNAME, DURATION, d FROM rows),
+periods AS (SELECT TICKER, INDEXNAME, DURATION AS coarse,
+                   lag(d) OVER (PARTITION BY TICKER, INDEXNAME, DURATION ORDER BY d) AS a, d AS b FROM cdates),
+anchored AS (
+  SELECT p.TICKER, p.INDEXNAME, pr.fine, p.coarse, p.a, p.b
+  FROM periods p JOIN pairs pr ON p.TICKER = pr.TICKER AND p.INDEXNAME = pr.INDEXNAME AND p.coarse = pr.coarse
+  WHERE p.a IS NOT NULL
+    AND EXISTS (SELECT 1 FROM rows r WHERE r.TICKER = p.TICKER AND r.INDEXNAME = p.INDEXNAME
+                AND r.DURATION = pr.fine AND r.d = p.a)
+    AND EXISTS (SELECT 1 FROM rows r WHERE r.TICKER = p.TICKER AND r.INDEXNAME = p.INDEXNAME
+                AND r.DURATION = pr.fine AND r.d = p.b)),
+sums AS (
+  SELECT a.TICKER, a.INDEXNAME, a.fine, a.coarse, a.b, sum(r.v) AS fine_sum, count(*) AS fine_rows
+  FROM anchored a JOIN rows r ON r.TICKER = a.TICKER AND r.INDEXNAME = a.INDEXNAME AND r.DURATION = a.fine
+   AND r.d > a.a AND r.d <= a.b
+  GROUP BY a.TICKER, a.INDEXNAME, a.fine, a.coarse, a.b)
+SELECT s.TICKER, s.INDEXNAME, s.fine, s.coarse, s.b AS PERIODEND_DATE, c.v AS coarse_value, s.fine_sum,
+       s.fine_rows, s.fine_sum - c.v AS difference
+FROM sums s JOIN rows c ON c.TICKER = s.TICKER AND c.INDEXNAME = s.INDEXNAME AND c.DURATION = s.coarse AND c.d = s.b"""
+
+SERIES_PROFILE = f"""WITH {_SPANS},
+stats AS (
+  SELECT TICKER, INDEXNAME,
+         coalesce(list_sort(array_agg(DISTINCT DURATION) FILTER (WHERE DURATION IS NOT NULL)), []) AS labels,
+         count(*) AS feed_rows, count({parse_date('PERIODEND')}) AS dated_rows,
+         min({parse_date('PERIODEND')}) AS first_end, max({parse_date('PERIODEND')}) AS last_end
+  FROM period_feed WHERE {_KEYS_OK} GROUP BY TICKER, INDEXNAME),
+conv AS (SELECT TICKER, INDEXNAME, count(*) AS n FROM spread GROUP BY TICKER, INDEXNAME)
+SELECT s.TICKER, s.INDEXNAME, s.labels, p.DURATION AS preferred, s.feed_rows, s.dated_rows, s.first_end,
+       s.last_end, coalesce(c.n, 0) AS daily_rows
+FROM stats s
+LEFT JOIN pref p ON p.TICKER = s.TICKER AND p.INDEXNAME = s.INDEXNAME
+LEFT JOIN conv c ON c.TICKER = s.TICKER AND c.INDEXNAME = s.INDEXNAME"""
+
+DAILY_FEED_COVERAGE = f"""
+WITH {_LOADED[:-1]},
+days AS (
+  SELECT TICKER, INDEXNAME, DAY_DATE, CAST(date_trunc('quarter', DAY_DATE) AS DATE) AS quarter_start,
+         count(*) AS n, count(*) FILTER (WHERE VALUE IS NULL) AS nulls
+  FROM loaded WHERE {_KEYS_OK} AND DAY_DATE IS NOT NULL GROUP BY TICKER, INDEXNAME, DAY_DATE)
+SELECT TICKER, INDEXNAME, quarter_start,
+       CAST(CAST(quarter_start + INTERVAL 3 MONTH AS DATE) - quarter_start AS INTEGER) AS days_in_quarter,
+       sum(n) AS day_rows, count(*) AS distinct_days,
+       CAST(quarter_start + INTERVAL 3 MONTH AS DATE) - quarter_start - count(*) AS missing_days,
+       count(*) FILTER (WHERE n > 1) AS repeated_days, sum(nulls) AS null_values,
+       min(DAY_DATE) AS first_day, max(DAY_DATE) AS last_day,
+       max(DAY_DATE >= CAST(quarter_start + INTERVAL 2 MONTH AS DATE)) AS has_snapshot
+FROM days GROUP BY TICKER, INDEXNAME, quarter_start"""
+
+DAILY_CONVERSION_PER_CADENCE = f"""
+WITH pc_rows AS (
+  SELECT TICKER, INDEXNAME, DURATION, {parse_date('PERIODEND')} AS d,
+         {parse_amount('VALUE')} AS v, {parse_amount('CUMULATIVEVALUE')} AS c
+  FROM period_feed WHERE {_KEYS_OK} AND DURATION IN {LISTED}),
+pc_lagged AS (
+  SELECT *, lag(d) OVER w AS pd, lag(c) OVER w AS pc FROM pc_rows WHERE d IS NOT NULL
+  WINDOW w AS (PARTITION BY TICKER, INDEXNAME, DURATION ORDER BY d, v NULLS FIRST, c NULLS FIRST)),
+pc_spans AS (
+  SELECT TICKER, INDEXNAME, DURATION, pd AS span_start, CAST(d - 1 AS DATE) AS span_end,
+         greatest(d - pd, 1) AS days_in_period, coalesce(pc, 0.0) AS prev_cum, v AS VALUE
+  FROM pc_lagged WHERE pd IS NOT NULL)
+SELECT TICKER, INDEXNAME, DURATION AS SOURCE_DURATION, DAY_DATE, VALUE / days_in_period AS VALUE,
+       prev_cum + ((DAY_DATE - span_start) + 1) * (VALUE / days_in_period) AS CUMULATIVEVALUE
+FROM (SELECT *, CAST(unnest(generate_series(CAST(least(span_start, span_end) AS TIMESTAMP),
+                                            CAST(greatest(span_start, span_end) AS TIMESTAMP),
+                                            INTERVAL 1 DAY)) AS DATE) AS DAY_DATE
+      FROM pc_spans)"""
+
+PERIOD_VALUE_OUTLIERS = f"""WITH {_SPANS},
+rates AS (SELECT TICKER, INDEXNAME, PERIODEND_DATE, VALUE / days_in_period AS daily_rate FROM spans
+          WHERE VALUE IS NOT NULL),
+med AS (SELECT TICKER, INDEXNAME, median(daily_rate) AS median_rate FROM rates GROUP BY TICKER, INDEXNAME),
+dev AS (SELECT r.*, m.median_rate, abs(r.daily_rate - m.median_rate) AS dev FROM rates r
+        JOIN med m ON r.TICKER = m.TICKER AND r.INDEXNAME = m.INDEXNAME),
+mad AS (SELECT TICKER, INDEXNAME, median(dev) AS mad FROM dev GROUP BY TICKER, INDEXNAME)
+SELECT d.TICKER, d.INDEXNAME, d.PERIODEND_DATE, d.daily_rate, d.median_rate, m.mad,
+       (d.daily_rate - d.median_rate) / m.mad AS score
+FROM dev d JOIN mad m ON d.TICKER = m.TICKER AND d.INDEXNAME = m.INDEXNAME
+WHERE m.mad > 0 AND d.dev > 5 * m.mad"""

@@ -62,49 +62,50 @@ def _scalar(v):
     return v
 
 
-def _sort_key(row, float_cols):
-    key = []
-    for col, v in row.items():
-        if v is None or (isinstance(v, float) and math.isnan(v)):
-            key.append((0, ""))
-        elif col in float_cols:
-            key.append((1, f"{v:.6g}" if math.isfinite(v) else str(v)))
-        else:
-            key.append((1, str(v)))
-    return tuple(key)
-
-
-def assert_same_rows(spark_df, duck_frame: pd.DataFrame, rel: float = 1e-9, abs_tol: float = 1e-6, sort_by=None):
-    """Assert the Spark DataFrame and the DuckDB frame hold the same rows and columns."""
+def _key_column(series: pd.Series, is_float: bool) -> pd.Series:
+    if is_float:
+        values = pd.to_numeric(series, errors="coerce").astype(float)
+        text = values.map(lambda v: "" if v is None or math.isnan(v) else f"{v:.6g}")
+    else:
+        text = series.map(lambda v: "" if v is None else repr(v))
+    nulls = series.isna() if is_float else series.map(lambda v: v is None)
+    return np.where(nulls, "0", "1") + text
+
+
+def assert_same_rows(spark_df, duck_frame: pd.DataFrame, rel: float = 1e-9, abs_tol: float = 1e-6):
+    """Assert the Spark DataFrame and the DuckDB frame hold the same rows and columns.
+
+    Rows are compared as multisets; doubles within a relative tolerance, nulls and NaN
+    as equal to each other.
+    """
     left = _normal(spark_df.toPandas())
     right = _normal(duck_frame)
     assert list(left.columns) == list(right.columns), (list(left.columns), list(right.columns))
     assert len(left) == len(right), f"row counts differ: spark {len(left)} vs reference {len(right)}"
-    float_cols = {c for c in left.columns if pd.api.types.is_float_dtype(left[c]) or pd.api.types.is_float_dtype(right[c])}
-    cols = list(sort_by) if sort_by else [c for c in left.columns if c not in float_cols] + sorted(float_cols)
+    if len(left) == 0:
+        return
+    float_cols = {
+        c for c in left.columns if pd.api.types.is_float_dtype(left[c]) or pd.api.types.is_float_dtype(right[c])
+    }
+    cols = [c for c in left.columns if c not in float_cols] + sorted(float_cols)
 
     def ordered(frame):
-        rows = [dict((c, r[c]) for c in cols) for _, r in frame.iterrows()]
-        rows.sort(key=lambda r: _sort_key(r, float_cols))
-        return rows
-
-    lrows, rrows = ordered(left), ordered(right)
-    bad = 0
-    first = None
-    for a, b in zip(lrows, rrows):
-        for c in cols:
-            x, y = a[c], b[c]
-            if c in float_cols:
-                xn = x is None or (isinstance(x, float) and math.isnan(x))
-                yn = y is None or (isinstance(y, float) and math.isnan(y))
-                if xn and yn:
-                    continue
-                if xn != yn or not math.isclose(float(x), float(y), rel_tol=rel, abs_tol=abs_tol):
-                    bad += 1
-                    first = first or (c, a, b)
-                    break
-            elif x != y:
-                bad += 1
-                first = first or (c, a, b)
-                break
-    assert bad == 0, f"{bad} rows differ; first difference in {first[0]}:\n spark     {first[1]}\n reference {first[2]}"
+        keys = pd.DataFrame({c: _key_column(frame[c], c in float_cols) for c in cols})
+        order = np.lexsort([keys[c].to_numpy() for c in reversed(cols)])
+        return frame.iloc[order].reset_index(drop=True)
+
+    a, b = ordered(left), ordered(right)
+    for c in cols:
+        if c in float_cols:
+            x = pd.to_numeric(a[c], errors="coerce").astype(float).to_numpy()
+            y = pd.to_numeric(b[c], errors="coerce").astype(float).to_numpy()
+            both_null = np.isnan(x) & np.isnan(y)
+            close = np.isclose(x, y, rtol=rel, atol=abs_tol) | both_null | (x == y)
+        else:
+            close = np.array([u == v for u, v in zip(a[c], b[c])])
+        if not close.all():
+            i = int(np.argmin(close))
+            raise AssertionError(
+                f"{int((~close).sum())} rows differ in {c}; first:\n spark     {a.iloc[i].to_dict()}\n"
+                f" reference {b.iloc[i].to_dict()}"
+            )

@@ -50,6 +50,14 @@ def mid_dir() -> str:
     return os.path.join(data_root(), "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd_dir() -> str:
+    path = os.path.join(data_root(), "odd")
+    if not os.path.isdir(path):
+        pytest.skip("no odd table set beside the scale-factor folders")
+    return path
+
+
 @pytest.fixture
 def tmp_root():
     return tempfile.mkdtemp(prefix="periodcast-case-")

@@ -33,6 +33,16 @@ CASES = {
     "mid_quarter_snapshot": (catalog.mid_quarter_snapshot, ref.MID_QUARTER_SNAPSHOT),
     "quarterly_forecast_report": (catalog.quarterly_forecast_report, ref.QUARTERLY_FORECAST_REPORT),
     "feed_to_forecast_report": (catalog.feed_to_forecast_report, ref.FEED_TO_FORECAST_REPORT),
+    "feed_quarantine": (catalog.feed_quarantine, ref.FEED_QUARANTINE),
+    "feed_validation_summary": (catalog.feed_validation_summary, ref.FEED_VALIDATION_SUMMARY),
+    "duplicate_period_ends": (catalog.duplicate_period_ends, ref.DUPLICATE_PERIOD_ENDS),
+    "period_gaps": (catalog.period_gaps, ref.PERIOD_GAPS),
+    "level_reconciliation": (catalog.level_reconciliation, ref.LEVEL_RECONCILIATION),
+    "cadence_cross_check": (catalog.cadence_cross_check, ref.CADENCE_CROSS_CHECK),
+    "series_profile": (catalog.series_profile, ref.SERIES_PROFILE),
+    "daily_feed_coverage": (catalog.daily_feed_coverage, ref.DAILY_FEED_COVERAGE),
+    "daily_conversion_per_cadence": (catalog.daily_conversion_per_cadence, ref.DAILY_CONVERSION_PER_CADENCE),
+    "period_value_outliers": (catalog.period_value_outliers, ref.PERIOD_VALUE_OUTLIERS),
 }
 
 
@@ -41,3 +51,10 @@ def test_matches_reference_sql(spark, small_dir, name):
     query, sql = CASES[name]
     expected = duck_frame(duck_views(small_dir), sql)
     assert_same_rows(query(spark, small_dir), expected)
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_matches_reference_sql_on_dirty_tables(spark, odd_dir, name):
+    query, sql = CASES[name]
+    expected = duck_frame(duck_views(odd_dir), sql)
+    assert_same_rows(query(spark, odd_dir), expected)

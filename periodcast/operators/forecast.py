@@ -134,29 +134,88 @@ def mid_quarter_snapshot(loaded: DataFrame, months: int = SNAPSHOT_MONTHS) -> Da
     )
 
 
-def snapshot_forecasts(
-    loaded: DataFrame, weight: float = DEFAULT_WEIGHT, months: int = SNAPSHOT_MONTHS
+def with_prior_curve(rows: DataFrame) -> DataFrame:
+    """Attach a look-ahead-free curve: for each row, the mean proportion at its ordinal over
+    the same series' strictly earlier quarters of the same quarter of the year.
+
+    Sets avg_cum_prop to that mean (null without such quarters, so a series' first year has
+    no seasonal estimate) and num_quarters to the number of earlier quarters reaching the
+    ordinal. Later data never changes earlier rows. Computed as a running window over
+    (series, quarter of year, ordinal) in quarter order.
+    """
+    earlier = (
+        Window.partitionBy(*SERIES_KEYS, F.quarter("quarter_start"), "day_of_quarter")
+        .orderBy("quarter_start")
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    keyed = (
+        F.col(SERIES_KEYS[0]).isNotNull()
+        & F.col(SERIES_KEYS[1]).isNotNull()
+        & F.col("quarter_start").isNotNull()
+    )
+    return rows.withColumns(
+        {
+            "avg_cum_prop": F.when(keyed, F.avg("quarter_proportion").over(earlier)),
+            "num_quarters": F.when(keyed, F.count("quarter_start").over(earlier)),
+        }
+    )
+
+
+CURVES = {"all_quarters": with_curve, "prior_same_quarter": with_prior_curve}
+
+
+def marked_forecasts(
+    loaded: DataFrame,
+    weight: float = DEFAULT_WEIGHT,
+    offsets: tuple[int, ...] = (SNAPSHOT_MONTHS,),
+    curve: str = "all_quarters",
+    tie_break=REPORT_TIE_BREAK,
 ) -> DataFrame:
-    """Timeline rows of the mid-quarter snapshots only, in one pass over the day rows.
+    """Forecast rows of the snapshots at several month offsets, in one pass over the day rows.
 
-    The snapshot depends only on dates and ordinals, so it is marked in the same
+    For each offset k, the snapshot of a (series, quarter) is its first dated row on or
+    after the quarter's start plus k months; column ``_first_k`` holds that row's ordinal.
+    Snapshots depend only on dates and ordinals, so they are marked in the same
     (series, quarter) window pass that computes the metrics. Every row then moves once
-    more, narrowly (keys, ordinal, proportion), to attach the curve by (series, ordinal);
-    only snapshot rows carry their other columns along. Ties among day rows are broken by
-    the metadata the report copies, which is all that can differ in its output.
+    more, narrowly (keys, ordinal, proportion), to attach the curve; only marked rows carry
+    their other columns along. ``curve`` is ``all_quarters`` (the in-sample curve) or
+    ``prior_same_quarter`` (earlier same-quarter history only).
     """
-    metrics = quarter_metrics(loaded, tie_break=REPORT_TIE_BREAK)
+    metrics = quarter_metrics(loaded, tie_break=tie_break)
     whole_quarter = Window.partitionBy(*SERIES_KEYS, "quarter_start")
-    flagged = F.col("DAY_DATE").isNotNull() & is_mid_quarter(months)
-    first_flagged = F.min(F.when(flagged, F.col("day_of_quarter"))).over(whole_quarter)
-    marked = metrics.withColumn(
-        "_snap", F.coalesce(F.col("day_of_quarter") == first_flagged, F.lit(False))
-    )
+    firsts = {
+        f"_first_{k}": F.min(
+            F.when(F.col("DAY_DATE").isNotNull() & is_mid_quarter(k), F.col("day_of_quarter"))
+        ).over(whole_quarter)
+        for k in offsets
+    }
+    marked = metrics.withColumns(firsts)
+    is_snapshot = None
+    for name in firsts:
+        hit = F.coalesce(F.col("day_of_quarter") == F.col(name), F.lit(False))
+        is_snapshot = hit if is_snapshot is None else is_snapshot | hit
+    marked = marked.withColumn("_snap", is_snapshot)
     narrow_cols = (*SERIES_KEYS, "day_of_quarter", "quarter_start", "quarter_proportion")
-    payload = [c for c in metrics.columns if c not in narrow_cols]
+    payload = [c for c in marked.columns if c not in narrow_cols and c != "_snap"]
     narrow = marked.select(
         *narrow_cols, "_snap", *[F.when(F.col("_snap"), F.col(c)).alias(c) for c in payload]
     )
-    curved = with_curve(narrow).where(F.col("_snap")).drop("_snap")
+    curved = CURVES[curve](narrow).where(F.col("_snap")).drop("_snap")
     rows = with_forecasts(curved, weight)
-    return rows.select(*_ordered_columns(rows))
+    extra = [c for c in rows.columns if c.startswith("_first_")]
+    return rows.select(*_ordered_columns(rows.drop(*extra)), *extra)
+
+
+def snapshot_forecasts(
+    loaded: DataFrame,
+    weight: float = DEFAULT_WEIGHT,
+    months: int = SNAPSHOT_MONTHS,
+    curve: str = "all_quarters",
+) -> DataFrame:
+    """Timeline rows of the mid-quarter snapshots only (see :func:`marked_forecasts`).
+
+    Ties among day rows are broken by the metadata the report copies, which is all that
+    can differ in its output.
+    """
+    rows = marked_forecasts(loaded, weight, (months,), curve)
+    return rows.drop(f"_first_{months}")

@@ -15,6 +15,7 @@ from periodcast.functions.calendar import days_in_quarter, quarter_start
 from periodcast.functions.parse import parse_amount, parse_period_end
 from periodcast.operators.cadence import cadence_rank_of, preferred_cadence
 from periodcast.operators.normalize import normalize_feed
+from periodcast.operators.quantiles import grouped_quantiles
 from periodcast.operators.resample import daily_spread, period_spans
 from periodcast.spec import (
     CUMULATIVEVALUE,
@@ -416,16 +417,10 @@ def distinct_series_approx(feed: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 
 def value_quantiles(daily_rows: DataFrame, fractions=(0.5, 0.99), accuracy: int = 10000) -> DataFrame:
-    """Per ticker: exact count of non-null daily values and approximate quantiles.
-
-    ``percentile_approx`` keeps a mergeable sketch per task, so a heavy ticker is
-    summarised in parallel; with the default accuracy a quantile's rank is within n/10000.
-    """
-    rows = daily_rows.where(F.col(VALUE).isNotNull())
-    q = F.percentile_approx(VALUE, list(fractions), accuracy)
+    """Per ticker (index names pooled): exact count of non-null daily values and
+    approximate quantiles whose rank lies within 1% of the target, ties respected."""
     names = [f"p{round(f * 100):02d}" for f in fractions]
-    agg = rows.groupBy(TICKER).agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
-    return agg.select(TICKER, "n", *[F.col("_q")[i].alias(n) for i, n in enumerate(names)])
+    return grouped_quantiles(daily_rows, TICKER, VALUE, fractions, names, accuracy)
 
 
 def period_value_outliers(spans: DataFrame, threshold: float = 5.0) -> DataFrame:

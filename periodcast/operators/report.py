@@ -26,12 +26,13 @@ from periodcast.spec import (
 )
 
 
-def format_report(snapshots: DataFrame, error_scale: int = 4) -> DataFrame:
+def format_report(snapshots: DataFrame, error_scale: int = 4, keep: tuple[str, ...] = ()) -> DataFrame:
     """Project snapshot rows to the 13-column forecast report.
 
     PERIODEND is the quarter's last day as 'yyyy-MM-dd'; ORIGINAL_VALUE is the quarter
     total but ORIGINAL_CUMULATIVEVALUE the level on the snapshot day; any input COMMENT is
     replaced; the error is rounded half away from zero; metadata the input lacks is null.
+    ``keep`` names further snapshot columns to append, such as the unrounded error.
     """
     rows = ensure_columns(snapshots, REPORT_METADATA_TYPES)
     return rows.select(
@@ -48,6 +49,7 @@ def format_report(snapshots: DataFrame, error_scale: int = 4) -> DataFrame:
         RELEASEDDATE,
         YOYCHANGE,
         INDEXHEALTH,
+        *keep,
     )
 
 

@@ -10,7 +10,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from periodcast.operators import cadence, forecast, normalize, quality, quarters, report, resample
+from periodcast.operators import (
+    cadence,
+    evaluation,
+    forecast,
+    normalize,
+    official,
+    quality,
+    quarters,
+    report,
+    resample,
+)
 from periodcast.plans.jobs import quarterly_report
 from periodcast.sources.tables import read_table
 from periodcast.spec import DEFAULT_WEIGHT, SERIES_KEYS
@@ -241,3 +251,105 @@ def period_value_outliers(spark: SparkSession, folder: str) -> DataFrame:
     """Periods whose daily rate is far from the series' median rate."""
     spans = resample.period_spans(resample.preferred_rows(_feed(spark, folder)))
     return quality.period_value_outliers(spans)
+
+
+# --- official totals ------------------------------------------------------------------
+
+
+def _latest(spark: SparkSession, folder: str) -> DataFrame:
+    return official.latest_official_totals(read_table(spark, folder, "quarter_actuals"))
+
+
+def latest_official_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """The latest published revision of each official quarter total."""
+    return _latest(spark, folder)
+
+
+def official_total_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Latest official totals against the feed's converted daily values per quarter."""
+    return official.official_total_reconciliation(
+        _latest(spark, folder), resample.daily_rows(_feed(spark, folder))
+    )
+
+
+def forecast_vs_official(spark: SparkSession, folder: str) -> DataFrame:
+    """Feed-based mid-quarter forecasts against the latest official totals."""
+    return official.forecast_vs_official(feed_to_forecast_report(spark, folder), _latest(spark, folder))
+
+
+# --- forecast evaluation --------------------------------------------------------------
+
+_SCORING = ("forecast_error_pct", "simple_forecast", "seasonal_forecast", "quarter_total", "hybrid_forecast")
+
+
+def _scored_report(loaded: DataFrame, curve: str = "all_quarters") -> DataFrame:
+    """Report rows with the unrounded error and the estimates behind them."""
+    snaps = forecast.snapshot_forecasts(loaded, DEFAULT_WEIGHT, curve=curve)
+    return report.format_report(snaps, keep=_SCORING)
+
+
+def backtest_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """In-sample MAPE, bias and RMSE of the mid-quarter forecasts per series."""
+    rows = _scored_report(_loaded(spark, folder))
+    return evaluation.accuracy_scores(rows, "forecast_error_pct", "FORECAST_VALUE", "ORIGINAL_VALUE")
+
+
+def prior_year_seasonal_curve(spark: SparkSession, folder: str) -> DataFrame:
+    """Seasonal curve from earlier same-quarter history only."""
+    metrics = quarters.quarter_metrics(_loaded(spark, folder)).where(
+        F.col("TICKER").isNotNull() & F.col("INDEXNAME").isNotNull() & F.col("quarter_start").isNotNull()
+    )
+    curved = forecast.with_prior_curve(metrics.select(*KEYED, "quarter_proportion"))
+    return curved.select(
+        *KEYED, F.col("avg_cum_prop").alias("prior_prop"), F.col("num_quarters").alias("prior_quarters")
+    )
+
+
+def out_of_sample_forecast_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Mid-quarter report whose seasonal part uses earlier same-quarter history only."""
+    snaps = forecast.snapshot_forecasts(_loaded(spark, folder), curve="prior_same_quarter")
+    return report.format_report(snaps)
+
+
+def out_of_sample_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """MAPE, bias and RMSE of the look-ahead-free forecasts per series."""
+    rows = _scored_report(_loaded(spark, folder), curve="prior_same_quarter")
+    return evaluation.accuracy_scores(rows, "forecast_error_pct", "FORECAST_VALUE", "ORIGINAL_VALUE")
+
+
+def weight_sensitivity(spark: SparkSession, folder: str) -> DataFrame:
+    """Accuracy of each series' mid-quarter forecasts over a grid of run-rate weights."""
+    return evaluation.weight_sensitivity(forecast.snapshot_forecasts(_loaded(spark, folder)))
+
+
+def hybrid_weight_fit(spark: SparkSession, folder: str) -> DataFrame:
+    """The per-series run-rate weight that best fits realised quarter totals."""
+    return evaluation.hybrid_weight_fit(forecast.snapshot_forecasts(_loaded(spark, folder)))
+
+
+def forecast_error_bands(spark: SparkSession, folder: str) -> DataFrame:
+    """Intervals for each mid-quarter forecast from the series' earlier errors."""
+    return evaluation.forecast_error_bands(_scored_report(_loaded(spark, folder)))
+
+
+def forecast_error_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate 10th, 50th and 90th percentiles of mid-quarter errors per ticker."""
+    return evaluation.error_quantiles(_scored_report(_loaded(spark, folder)))
+
+
+def monthly_snapshot_forecasts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each quarter's hybrid forecast at the first row of each of its months."""
+    marked = forecast.marked_forecasts(_loaded(spark, folder), DEFAULT_WEIGHT, offsets=(0, 1, 2))
+    return evaluation.monthly_snapshots(marked, offsets=(0, 1, 2))
+
+
+def year_over_year_change(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarter totals against the same quarter a year earlier."""
+    return evaluation.year_over_year(quarters.quarter_totals(_loaded(spark, folder)))
+
+
+def accuracy_by_cadence(spark: SparkSession, folder: str) -> DataFrame:
+    """Mid-quarter accuracy of the converted feed grouped by preferred cadence."""
+    return evaluation.accuracy_by_cadence(
+        feed_to_forecast_report(spark, folder), cadence.preferred_cadence(_feed(spark, folder))
+    )

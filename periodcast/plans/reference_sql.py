@@ -147,15 +147,34 @@ curve AS (
   GROUP BY TICKER, INDEXNAME, day_of_quarter)"""
 
 
-def _timeline(weight: str = "0.7") -> str:
+_PRIOR_CURVE = """,
+pcurve AS (
+  SELECT m.TICKER, m.INDEXNAME, m.quarter_start, m.day_of_quarter,
+         avg(e.quarter_proportion) AS avg_cum_prop, count(e.quarter_start) AS num_quarters
+  FROM metrics2 m LEFT JOIN metrics2 e
+    ON e.TICKER = m.TICKER AND e.INDEXNAME = m.INDEXNAME AND e.day_of_quarter = m.day_of_quarter
+   AND quarter(e.quarter_start) = quarter(m.quarter_start) AND e.quarter_start < m.quarter_start
+  WHERE m.TICKER IS NOT NULL AND m.INDEXNAME IS NOT NULL AND m.quarter_start IS NOT NULL
+  GROUP BY m.TICKER, m.INDEXNAME, m.quarter_start, m.day_of_quarter)"""
+
+
+def _timeline(weight: str = "0.7", curve: str = "all") -> str:
     w = f"CAST({weight} AS DOUBLE)"
-    return f""",
+    if curve == "all":
+        attach = """FROM metrics2 m LEFT JOIN curve c
+    ON m.TICKER = c.TICKER AND m.INDEXNAME = c.INDEXNAME AND m.day_of_quarter = c.day_of_quarter"""
+        prefix = ""
+    else:
+        attach = """FROM metrics2 m LEFT JOIN pcurve c
+    ON m.TICKER = c.TICKER AND m.INDEXNAME = c.INDEXNAME AND m.quarter_start = c.quarter_start
+   AND m.day_of_quarter = c.day_of_quarter"""
+        prefix = _PRIOR_CURVE
+    return f"""{prefix},
 tl0 AS (
   SELECT m.*, c.avg_cum_prop, c.num_quarters,
          m.quarter_to_date_value / m.day_of_quarter * m.days_in_quarter AS simple_forecast,
          CASE WHEN c.avg_cum_prop > 0 THEN m.quarter_to_date_value / c.avg_cum_prop END AS seasonal_forecast
-  FROM metrics2 m LEFT JOIN curve c
-    ON m.TICKER = c.TICKER AND m.INDEXNAME = c.INDEXNAME AND m.day_of_quarter = c.day_of_quarter),
+  {attach}),
 tl1 AS (
   SELECT *, CASE WHEN seasonal_forecast IS NOT NULL
                  THEN {w} * simple_forecast + (1 - {w}) * seasonal_forecast
@@ -411,3 +430,116 @@ SELECT d.TICKER, d.INDEXNAME, d.PERIODEND_DATE, d.daily_rate, d.median_rate, m.m
        (d.daily_rate - d.median_rate) / m.mad AS score
 FROM dev d JOIN mad m ON d.TICKER = m.TICKER AND d.INDEXNAME = m.INDEXNAME
 WHERE m.mad > 0 AND d.dev > 5 * m.mad"""
+
+_DAILY_PRIOR_TL = f"WITH {_LOADED}{_metrics('loaded')}{_timeline(curve='prior')}"
+_KEYED_OK = "TICKER IS NOT NULL AND INDEXNAME IS NOT NULL"
+
+LATEST_OFFICIAL_TOTALS = """
+SELECT ACTUAL_ID, TICKER, INDEXNAME, QUARTER_END, OFFICIAL_TOTAL, REVISION, PUBLISHED_AT FROM (
+  SELECT *, row_number() OVER (PARTITION BY TICKER, INDEXNAME, QUARTER_END
+                               ORDER BY REVISION DESC, PUBLISHED_AT DESC, ACTUAL_ID DESC) AS rn
+  FROM quarter_actuals) WHERE rn = 1"""
+
+_LATEST = f"latest AS ({LATEST_OFFICIAL_TOTALS})"
+
+OFFICIAL_TOTAL_RECONCILIATION = f"""WITH {_SPANS}, {_LATEST},
+ft AS (SELECT TICKER, INDEXNAME,
+              CAST(date_trunc('quarter', DAY_DATE) + INTERVAL 3 MONTH - INTERVAL 1 DAY AS DATE) AS QUARTER_END,
+              sum(VALUE) AS feed_total, count(*) AS covered_days
+       FROM spread GROUP BY ALL)
+SELECT l.TICKER, l.INDEXNAME, l.QUARTER_END, l.OFFICIAL_TOTAL, f.feed_total, coalesce(f.covered_days, 0) AS covered_days,
+       f.feed_total - l.OFFICIAL_TOTAL AS difference,
+       CASE WHEN l.OFFICIAL_TOTAL <> 0 THEN (f.feed_total - l.OFFICIAL_TOTAL) / l.OFFICIAL_TOTAL END AS rel_difference
+FROM latest l LEFT JOIN ft f ON f.TICKER = l.TICKER AND f.INDEXNAME = l.INDEXNAME AND f.QUARTER_END = l.QUARTER_END"""
+
+FORECAST_VS_OFFICIAL = f"""{_FEED_TL}, {_LATEST}
+SELECT r.TICKER, r.INDEXNAME, l.QUARTER_END, r.FORECAST_VALUE, r.ORIGINAL_VALUE, l.OFFICIAL_TOTAL,
+       CASE WHEN l.OFFICIAL_TOTAL <> 0 THEN (r.FORECAST_VALUE - l.OFFICIAL_TOTAL) / l.OFFICIAL_TOTAL END AS official_error
+FROM report r JOIN latest l ON l.TICKER = r.TICKER AND l.INDEXNAME = r.INDEXNAME
+ AND strftime(l.QUARTER_END, '%Y-%m-%d') = r.PERIODEND
+WHERE l.OFFICIAL_TOTAL IS NOT NULL"""
+
+BACKTEST_METRICS = f"""{_DAILY_TL}
+SELECT TICKER, INDEXNAME, count(*) AS quarters, avg(abs(forecast_error_pct)) AS mape,
+       avg(forecast_error_pct) AS bias, sqrt(avg(power(FORECAST_VALUE - ORIGINAL_VALUE, 2))) AS rmse
+FROM report WHERE {_KEYED_OK} AND forecast_error_pct IS NOT NULL GROUP BY TICKER, INDEXNAME"""
+
+PRIOR_YEAR_SEASONAL_CURVE = f"""WITH {_LOADED}{_metrics('loaded')}{_PRIOR_CURVE}
+SELECT TICKER, INDEXNAME, quarter_start, day_of_quarter, avg_cum_prop AS prior_prop, num_quarters AS prior_quarters
+FROM pcurve"""
+
+OUT_OF_SAMPLE_FORECAST_REPORT = f"""{_DAILY_PRIOR_TL}
+SELECT {_REPORT_COLS} FROM report"""
+
+OUT_OF_SAMPLE_BACKTEST = f"""{_DAILY_PRIOR_TL},
+scored AS (SELECT *, CASE WHEN ORIGINAL_VALUE <> 0 THEN (FORECAST_VALUE - ORIGINAL_VALUE) / ORIGINAL_VALUE END AS err
+           FROM report WHERE {_KEYED_OK})
+SELECT TICKER, INDEXNAME, count(*) AS quarters, avg(abs(err)) AS mape, avg(err) AS bias,
+       sqrt(avg(power(FORECAST_VALUE - ORIGINAL_VALUE, 2))) AS rmse
+FROM scored WHERE err IS NOT NULL GROUP BY TICKER, INDEXNAME"""
+
+WEIGHT_SENSITIVITY = f"""{_DAILY_TL},
+graded AS (SELECT TICKER, INDEXNAME, simple_forecast, seasonal_forecast, quarter_total,
+                  CAST(unnest(generate_series(0, 10)) AS DOUBLE) / 10 AS weight
+           FROM report WHERE {_KEYED_OK} AND quarter_total IS NOT NULL AND quarter_total <> 0),
+h AS (SELECT *, CASE WHEN seasonal_forecast IS NOT NULL
+                     THEN weight * simple_forecast + (1 - weight) * seasonal_forecast
+                     ELSE simple_forecast END AS hybrid FROM graded)
+SELECT TICKER, INDEXNAME, weight, count(*) AS quarters, avg(abs(hybrid - quarter_total) / abs(quarter_total)) AS mape,
+       sqrt(avg(power(hybrid - quarter_total, 2))) AS rmse
+FROM h WHERE hybrid IS NOT NULL GROUP BY TICKER, INDEXNAME, weight"""
+
+HYBRID_WEIGHT_FIT = f"""{_DAILY_TL},
+fr AS (SELECT TICKER, INDEXNAME, simple_forecast AS s, seasonal_forecast AS z, quarter_total AS t
+       FROM report WHERE {_KEYED_OK} AND simple_forecast IS NOT NULL AND seasonal_forecast IS NOT NULL
+        AND quarter_total IS NOT NULL),
+fit AS (SELECT TICKER, INDEXNAME, count(*) AS quarters,
+               CASE WHEN sum((s - z) * (s - z)) > 0
+                    THEN least(1.0, greatest(0.0, sum((s - z) * (t - z)) / sum((s - z) * (s - z)))) END AS weight
+        FROM fr GROUP BY TICKER, INDEXNAME)
+SELECT f.TICKER, f.INDEXNAME, f.quarters, f.weight,
+       sqrt(avg(power(coalesce(f.weight, 0) * (r.s - r.z) - (r.t - r.z), 2))) AS rmse_fit
+FROM fit f JOIN fr r ON r.TICKER = f.TICKER AND r.INDEXNAME = f.INDEXNAME
+GROUP BY f.TICKER, f.INDEXNAME, f.quarters, f.weight"""
+
+FORECAST_ERROR_BANDS = f"""{_DAILY_TL},
+kr AS (SELECT * FROM report WHERE {_KEYED_OK}),
+pr AS (SELECT a.TICKER, a.INDEXNAME, a.PERIODEND, a.FORECAST_VALUE,
+              coalesce(list_sort(list(b.forecast_error_pct) FILTER (WHERE b.forecast_error_pct IS NOT NULL)), [])
+                AS errs
+       FROM kr a LEFT JOIN kr b ON b.TICKER = a.TICKER AND b.INDEXNAME = a.INDEXNAME AND b.PERIODEND < a.PERIODEND
+       GROUP BY a.TICKER, a.INDEXNAME, a.PERIODEND, a.FORECAST_VALUE),
+q AS (SELECT *, len(errs) AS n_prior,
+             CASE WHEN len(errs) >= 4 THEN errs[CAST(ceil(0.1 * len(errs)) AS INTEGER)] END AS p10,
+             CASE WHEN len(errs) >= 4 THEN errs[CAST(ceil(0.9 * len(errs)) AS INTEGER)] END AS p90
+      FROM pr)
+SELECT TICKER, INDEXNAME, PERIODEND, FORECAST_VALUE, n_prior, p10, p90,
+       CASE WHEN 1 + p90 > 0 THEN FORECAST_VALUE / (1 + p90) END AS lower,
+       CASE WHEN 1 + p10 > 0 THEN FORECAST_VALUE / (1 + p10) END AS upper
+FROM q"""
+
+MONTHLY_SNAPSHOT_FORECASTS = f"""{_DAILY_TL},
+ms AS (SELECT *, unnest([1, 2, 3]) AS month_in_quarter FROM timeline WHERE {_KEYED_OK} AND DAY_DATE IS NOT NULL),
+ok AS (SELECT * FROM ms WHERE DAY_DATE >= CAST(quarter_start + (month_in_quarter - 1) * INTERVAL 1 MONTH AS DATE)),
+first AS (SELECT *, row_number() OVER (PARTITION BY TICKER, INDEXNAME, quarter_start, month_in_quarter
+                                       ORDER BY day_of_quarter) AS rn FROM ok)
+SELECT TICKER, INDEXNAME, quarter_end, CAST(month_in_quarter AS INTEGER) AS month_in_quarter, AS_OF_DATE,
+       day_of_quarter, hybrid_forecast, quarter_total, forecast_error_pct
+FROM first WHERE rn = 1"""
+
+_QUARTER_TOTALS_CTE = f"""qt AS (
+  SELECT TICKER, INDEXNAME, quarter_start, sum(VALUE) AS quarter_total
+  FROM cal2 WHERE {_KEYED_OK} AND DAY_DATE IS NOT NULL GROUP BY TICKER, INDEXNAME, quarter_start)"""
+
+YEAR_OVER_YEAR_CHANGE = f"""{_DAILY_TL}, {_QUARTER_TOTALS_CTE}
+SELECT a.TICKER, a.INDEXNAME, a.quarter_start, a.quarter_total, b.quarter_total AS prior_total,
+       CASE WHEN b.quarter_total <> 0 THEN (a.quarter_total - b.quarter_total) / b.quarter_total END AS yoy_change
+FROM qt a LEFT JOIN qt b ON b.TICKER = a.TICKER AND b.INDEXNAME = a.INDEXNAME
+ AND b.quarter_start = CAST(a.quarter_start - INTERVAL 12 MONTH AS DATE)"""
+
+ACCURACY_BY_CADENCE = f"""{_FEED_TL}
+SELECT p.DURATION, count(DISTINCT (r.TICKER, r.INDEXNAME)) AS series, count(*) AS report_rows,
+       count(r.FORECAST_ERROR_PERCENTAGE) AS scored_rows, avg(abs(r.FORECAST_ERROR_PERCENTAGE)) AS mean_abs_error,
+       max(abs(r.FORECAST_ERROR_PERCENTAGE)) AS max_abs_error
+FROM report r JOIN pref p ON p.TICKER = r.TICKER AND p.INDEXNAME = r.INDEXNAME
+GROUP BY p.DURATION"""

@@ -24,7 +24,7 @@ def duck_views(folder: str) -> duckdb.DuckDBPyConnection:
 
 def duck_frame(con: duckdb.DuckDBPyConnection, sql: str) -> pd.DataFrame:
     """Run ``sql`` and return a pandas frame with dates as ``datetime.date`` objects."""
-    return con.execute(sql).to_arrow_table().to_pandas(date_as_object=True)
+    return con.sql(sql).to_arrow_table().to_pandas(date_as_object=True)
 
 
 def _normal(frame: pd.DataFrame) -> pd.DataFrame:

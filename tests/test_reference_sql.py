@@ -43,6 +43,19 @@ CASES = {
     "daily_feed_coverage": (catalog.daily_feed_coverage, ref.DAILY_FEED_COVERAGE),
     "daily_conversion_per_cadence": (catalog.daily_conversion_per_cadence, ref.DAILY_CONVERSION_PER_CADENCE),
     "period_value_outliers": (catalog.period_value_outliers, ref.PERIOD_VALUE_OUTLIERS),
+    "latest_official_totals": (catalog.latest_official_totals, ref.LATEST_OFFICIAL_TOTALS),
+    "official_total_reconciliation": (catalog.official_total_reconciliation, ref.OFFICIAL_TOTAL_RECONCILIATION),
+    "forecast_vs_official": (catalog.forecast_vs_official, ref.FORECAST_VS_OFFICIAL),
+    "backtest_metrics": (catalog.backtest_metrics, ref.BACKTEST_METRICS),
+    "prior_year_seasonal_curve": (catalog.prior_year_seasonal_curve, ref.PRIOR_YEAR_SEASONAL_CURVE),
+    "out_of_sample_forecast_report": (catalog.out_of_sample_forecast_report, ref.OUT_OF_SAMPLE_FORECAST_REPORT),
+    "out_of_sample_backtest": (catalog.out_of_sample_backtest, ref.OUT_OF_SAMPLE_BACKTEST),
+    "weight_sensitivity": (catalog.weight_sensitivity, ref.WEIGHT_SENSITIVITY),
+    "hybrid_weight_fit": (catalog.hybrid_weight_fit, ref.HYBRID_WEIGHT_FIT),
+    "forecast_error_bands": (catalog.forecast_error_bands, ref.FORECAST_ERROR_BANDS),
+    "monthly_snapshot_forecasts": (catalog.monthly_snapshot_forecasts, ref.MONTHLY_SNAPSHOT_FORECASTS),
+    "year_over_year_change": (catalog.year_over_year_change, ref.YEAR_OVER_YEAR_CHANGE),
+    "accuracy_by_cadence": (catalog.accuracy_by_cadence, ref.ACCURACY_BY_CADENCE),
 }
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from periodcast.operators import (
     cadence,
+    deliveries,
     evaluation,
     forecast,
     normalize,
@@ -21,7 +22,10 @@ from periodcast.operators import (
     report,
     resample,
 )
+from periodcast.plans import stores
 from periodcast.plans.jobs import quarterly_report
+from periodcast.sources.scratch import scratch_path
+from periodcast.streaming import deliveries as streaming
 from periodcast.sources.tables import read_table
 from periodcast.spec import DEFAULT_WEIGHT, SERIES_KEYS
 
@@ -353,3 +357,143 @@ def accuracy_by_cadence(spark: SparkSession, folder: str) -> DataFrame:
     return evaluation.accuracy_by_cadence(
         feed_to_forecast_report(spark, folder), cadence.preferred_cadence(_feed(spark, folder))
     )
+
+
+# --- deliveries -----------------------------------------------------------------------
+
+DEFAULT_AS_OF = "2026-10-01 00:00:00"
+
+
+def _deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "feed_deliveries")
+
+
+def delivery_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """The delivery ledger: one row per distinct record, flagged mergeable or not."""
+    return deliveries.ledger_rows(_deliveries(spark, folder))
+
+
+def feed_upsert_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """The period feed with every delivered key at its latest version."""
+    return deliveries.upsert_merge(_feed(spark, folder), _deliveries(spark, folder))
+
+
+def point_in_time_feed(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """The period feed as it was known at ``as_of`` (UTC)."""
+    return deliveries.point_in_time(_feed(spark, folder), _deliveries(spark, folder), as_of)
+
+
+def _report_of_feed(feed: DataFrame) -> DataFrame:
+    loaded = resample.converted_for_forecast(feed)
+    return report.format_report(forecast.snapshot_forecasts(loaded))
+
+
+def vintage_forecast_report(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """The forecast report as it would have been produced at ``as_of``."""
+    return _report_of_feed(point_in_time_feed(spark, folder, as_of))
+
+
+def forecast_revisions(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """How the published report changed between ``as_of`` and all deliveries."""
+    earlier = vintage_forecast_report(spark, folder, as_of)
+    final = _report_of_feed(feed_upsert_merge(spark, folder))
+    return deliveries.forecast_revisions(earlier, final)
+
+
+def restatement_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivered keys that restate a value, with versions, timing and movement."""
+    return deliveries.restatement_audit(_feed(spark, folder), _deliveries(spark, folder))
+
+
+def late_delivery_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Records and late records per UTC day of receipt."""
+    return deliveries.late_delivery_audit(_deliveries(spark, folder))
+
+
+def delivery_batch_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per delivery batch: arrival, records, copies, series and period-end span."""
+    return deliveries.delivery_batch_summary(_deliveries(spark, folder))
+
+
+def incremental_daily_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the day-level feed of the base feed, apply the deliveries to a stored feed,
+    reconvert only the series they touch, and return the stored day-level feed."""
+    root = scratch_path(spark, "daily-refresh")
+    feed_store, daily_store = f"{root}/feed", f"{root}/daily"
+    base = _feed(spark, folder)
+    stores.create_feed_store(base, feed_store)
+    stores.create_daily_store(base, daily_store)
+    touched = stores.apply_to_feed_store(spark, feed_store, _deliveries(spark, folder))
+    stores.refresh_daily_store(spark, daily_store, feed_store, touched)
+    return stores.read_store(spark, daily_store)
+
+
+# --- streaming ------------------------------------------------------------------------
+
+
+def _stream(spark: SparkSession, folder: str) -> DataFrame:
+    return streaming.read_delivery_stream(spark, folder, file_glob="feed_deliveries.parquet")
+
+
+def _run(query) -> None:
+    query.awaitTermination()
+
+
+def stream_delivery_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the deliveries into the ledger exactly once; return the final ledger."""
+    root = scratch_path(spark, "stream-ingest")
+    _run(streaming.ingest_job(spark, _stream(spark, folder), f"{root}/ledger", f"{root}/quarantine", f"{root}/cp"))
+    return spark.read.parquet(f"{root}/ledger")
+
+
+def stream_feed_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Upsert streamed deliveries into a stored copy of the period feed; return it."""
+    root = scratch_path(spark, "stream-upsert")
+    stores.create_feed_store(_feed(spark, folder), f"{root}/feed")
+    _run(streaming.upsert_job(spark, _stream(spark, folder), f"{root}/feed", f"{root}/cp"))
+    return stores.read_store(spark, f"{root}/feed")
+
+
+def stream_daily_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Keep a stored day-level feed current from the delivery stream; return it."""
+    root = scratch_path(spark, "stream-daily")
+    base = _feed(spark, folder)
+    stores.create_feed_store(base, f"{root}/feed")
+    stores.create_daily_store(base, f"{root}/daily")
+    _run(streaming.daily_refresh_job(spark, _stream(spark, folder), f"{root}/feed", f"{root}/daily", f"{root}/cp"))
+    return stores.read_store(spark, f"{root}/daily")
+
+
+def stream_forecast_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Republish the forecast report as deliveries stream in; return the last report."""
+    root = scratch_path(spark, "stream-report")
+    base = _feed(spark, folder)
+    stores.create_feed_store(base, f"{root}/feed")
+    stores.create_daily_store(base, f"{root}/daily")
+    _run(
+        streaming.forecast_report_job(
+            spark, _stream(spark, folder), f"{root}/feed", f"{root}/daily", f"{root}/report", f"{root}/cp"
+        )
+    )
+    return spark.read.parquet(f"{root}/report")
+
+
+def stream_receipt_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Records and series per hour of receipt over the delivery stream."""
+    root = scratch_path(spark, "stream-receipts")
+    _run(streaming.receipt_counts_job(spark, _stream(spark, folder), f"{root}/ledger", f"{root}/counts", f"{root}/cp"))
+    return spark.read.parquet(f"{root}/counts").drop("_day")
+
+
+def stream_series_latest(spark: SparkSession, folder: str) -> DataFrame:
+    """Latest delivered period end and its current version per series and label."""
+    root = scratch_path(spark, "stream-latest")
+    _run(streaming.series_latest_job(spark, _stream(spark, folder), f"{root}/ledger", f"{root}/latest", f"{root}/cp"))
+    return spark.read.parquet(f"{root}/latest").drop(stores.BUCKET)
+
+
+def stream_watermarked_period_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Streamed records per series and period-end week behind a period-end watermark."""
+    root = scratch_path(spark, "stream-weekly")
+    _run(streaming.watermarked_counts_job(spark, _stream(spark, folder), f"{root}/counts", f"{root}/cp"))
+    return spark.read.parquet(f"{root}/counts").drop("_month")

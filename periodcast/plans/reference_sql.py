@@ -32,21 +32,27 @@ def rank_of(x: str) -> str:
 
 LISTED = "('Day', 'Week', 'Month', 'Mid-month', 'Quarter', 'Custom Quarter', 'Year')"
 
-_PREFERRED = f"""
+def _preferred(src: str) -> str:
+    return f"""
 pref_ranked AS (
   SELECT DISTINCT TICKER, INDEXNAME, DURATION, CAST({rank_of('DURATION')} AS INTEGER) AS duration_rank
-  FROM period_feed),
+  FROM {src}),
 pref AS (
   SELECT TICKER, INDEXNAME, DURATION, duration_rank FROM (
     SELECT *, row_number() OVER (PARTITION BY TICKER, INDEXNAME
                                  ORDER BY duration_rank, DURATION NULLS FIRST) AS rn
     FROM pref_ranked) WHERE rn = 1)"""
 
-_SPANS = f"""{_PREFERRED},
+
+_PREFERRED = _preferred("period_feed")
+
+
+def _spans(src: str) -> str:
+    return f"""{_preferred(src)},
 conv_rows AS (
   SELECT f.TICKER, f.INDEXNAME, {parse_date('f.PERIODEND')} AS d,
          {parse_amount('f.VALUE')} AS v, {parse_amount('f.CUMULATIVEVALUE')} AS c
-  FROM period_feed f JOIN pref p
+  FROM {src} f JOIN pref p
     ON f.TICKER = p.TICKER AND f.INDEXNAME = p.INDEXNAME AND f.DURATION = p.DURATION),
 conv_lagged AS (
   SELECT *, lag(d) OVER w AS pd, lag(c) OVER w AS pc
@@ -69,6 +75,9 @@ converted AS (
          CAST(NULL AS DOUBLE) AS YOYCHANGE, CAST(NULL AS VARCHAR) AS INDEXHEALTH, DAY_DATE
   FROM spread)"""
 
+
+_SPANS = _spans("period_feed")
+
 CADENCE_RANK = f"""
 SELECT DISTINCT TICKER, INDEXNAME, DURATION, CAST({rank_of('DURATION')} AS INTEGER) AS duration_rank
 FROM period_feed"""
@@ -543,3 +552,122 @@ SELECT p.DURATION, count(DISTINCT (r.TICKER, r.INDEXNAME)) AS series, count(*) A
        max(abs(r.FORECAST_ERROR_PERCENTAGE)) AS max_abs_error
 FROM report r JOIN pref p ON p.TICKER = r.TICKER AND p.INDEXNAME = r.INDEXNAME
 GROUP BY p.DURATION"""
+
+
+_DISTINCT_RECORDS = "SELECT DISTINCT * FROM feed_deliveries"
+
+DELIVERY_INGEST = f"""
+SELECT *, {parse_date('PERIODEND')} AS PERIODEND_DATE,
+       TICKER IS NOT NULL AND INDEXNAME IS NOT NULL AND DURATION IS NOT NULL
+         AND {parse_date('PERIODEND')} IS NOT NULL AS mergeable
+FROM ({_DISTINCT_RECORDS})"""
+
+
+def _merged(received_filter: str = "TRUE") -> str:
+    return f"""
+WITH recs AS (SELECT *, {parse_date('PERIODEND')} AS d FROM ({_DISTINCT_RECORDS}) WHERE {received_filter}),
+keyed AS (SELECT * FROM recs WHERE TICKER IS NOT NULL AND INDEXNAME IS NOT NULL AND DURATION IS NOT NULL
+          AND d IS NOT NULL),
+win AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY TICKER, INDEXNAME, DURATION, d
+                                                    ORDER BY RECEIVED_AT DESC, RECORD_ID DESC) AS rn
+                       FROM keyed) WHERE rn = 1),
+base AS (SELECT *, {parse_date('PERIODEND')} AS d FROM period_feed)
+SELECT {_RAW} FROM base b
+WHERE NOT EXISTS (SELECT 1 FROM win w WHERE w.TICKER = b.TICKER AND w.INDEXNAME = b.INDEXNAME
+                  AND w.DURATION = b.DURATION AND w.d = b.d)
+UNION ALL
+SELECT {_RAW} FROM win"""
+
+
+_AS_OF = "RECEIVED_AT <= TIMESTAMPTZ '2026-10-01 00:00:00+00'"
+
+FEED_UPSERT_MERGE = _merged()
+POINT_IN_TIME_FEED = _merged(_AS_OF)
+
+
+def _report_over(feed_sql: str) -> str:
+    return f"""WITH src AS ({feed_sql}), {_spans('src')},{_metrics('converted')}{_timeline()}
+SELECT {_REPORT_COLS} FROM report"""
+
+
+VINTAGE_FORECAST_REPORT = _report_over(POINT_IN_TIME_FEED)
+STREAM_FORECAST_REPORT = _report_over(FEED_UPSERT_MERGE)
+
+FORECAST_REVISIONS = f"""
+WITH earlier AS ({VINTAGE_FORECAST_REPORT}),
+final AS ({STREAM_FORECAST_REPORT}),
+both_sides AS (
+  SELECT coalesce(e.TICKER, f.TICKER) AS TICKER, coalesce(e.INDEXNAME, f.INDEXNAME) AS INDEXNAME,
+         coalesce(e.PERIODEND, f.PERIODEND) AS PERIODEND, e.FORECAST_VALUE AS earlier_forecast,
+         f.FORECAST_VALUE AS final_forecast, e.PERIODEND IS NOT NULL AS in_e, f.PERIODEND IS NOT NULL AS in_f
+  FROM earlier e FULL OUTER JOIN final f
+    ON e.TICKER IS NOT DISTINCT FROM f.TICKER AND e.INDEXNAME IS NOT DISTINCT FROM f.INDEXNAME
+   AND e.PERIODEND = f.PERIODEND)
+SELECT TICKER, INDEXNAME, PERIODEND, earlier_forecast, final_forecast, final_forecast - earlier_forecast AS change,
+       CASE WHEN NOT in_e THEN 'new' WHEN NOT in_f THEN 'dropped'
+            WHEN (earlier_forecast IS NULL) <> (final_forecast IS NULL)
+              OR abs(final_forecast - earlier_forecast) > 1e-9 * greatest(abs(earlier_forecast), abs(final_forecast))
+            THEN 'changed' ELSE 'same' END AS status
+FROM both_sides"""
+
+RESTATEMENT_AUDIT = f"""
+WITH recs AS (SELECT *, {parse_date('PERIODEND')} AS d, {parse_amount('VALUE')} AS v FROM ({_DISTINCT_RECORDS})),
+keyed AS (SELECT * FROM recs WHERE TICKER IS NOT NULL AND INDEXNAME IS NOT NULL AND DURATION IS NOT NULL
+          AND d IS NOT NULL),
+per_key AS (
+  SELECT TICKER, INDEXNAME, DURATION, d, count(*) AS versions, min(RECEIVED_AT) AS first_received,
+         max(RECEIVED_AT) AS last_received,
+         arg_min_null(v, (RECEIVED_AT, RECORD_ID)) AS first_value, arg_max_null(v, (RECEIVED_AT, RECORD_ID)) AS last_value
+  FROM keyed GROUP BY TICKER, INDEXNAME, DURATION, d),
+base AS (SELECT TICKER, INDEXNAME, DURATION, {parse_date('PERIODEND')} AS d, count(*) AS base_rows
+         FROM period_feed GROUP BY ALL)
+SELECT k.TICKER, k.INDEXNAME, k.DURATION, k.d AS PERIODEND_DATE, k.versions, coalesce(b.base_rows, 0) AS base_rows,
+       k.first_received, k.last_received, k.first_value, k.last_value, k.last_value - k.first_value AS change
+FROM per_key k LEFT JOIN base b ON b.TICKER = k.TICKER AND b.INDEXNAME = k.INDEXNAME AND b.DURATION = k.DURATION
+ AND b.d = k.d
+WHERE k.versions >= 2 OR coalesce(b.base_rows, 0) >= 1"""
+
+LATE_DELIVERY_AUDIT = f"""
+WITH recs AS (SELECT CAST(RECEIVED_AT AS DATE) AS receipt_date, {parse_date('PERIODEND')} AS d
+              FROM ({_DISTINCT_RECORDS}))
+SELECT receipt_date, count(*) AS records, count(*) FILTER (WHERE d IS NULL) AS undated_records,
+       count(*) FILTER (WHERE receipt_date - d > 30) AS late_records,
+       CAST(max(receipt_date - d) AS INTEGER) AS max_lateness_days
+FROM recs GROUP BY receipt_date"""
+
+DELIVERY_BATCH_SUMMARY = f"""
+WITH raw AS (SELECT BATCH_ID, count(*) AS n FROM feed_deliveries GROUP BY BATCH_ID),
+recs AS (SELECT * FROM ({_DISTINCT_RECORDS})),
+per_batch AS (
+  SELECT BATCH_ID, max(RECEIVED_AT) AS RECEIVED_AT, count(*) AS records,
+         count(DISTINCT (TICKER, INDEXNAME)) FILTER (WHERE TICKER IS NOT NULL AND INDEXNAME IS NOT NULL) AS series,
+         min({parse_date('PERIODEND')}) AS first_end, max({parse_date('PERIODEND')}) AS last_end
+  FROM recs GROUP BY BATCH_ID)
+SELECT p.BATCH_ID, p.RECEIVED_AT, p.records, r.n - p.records AS copies, p.series, p.first_end, p.last_end
+FROM per_batch p JOIN raw r ON r.BATCH_ID = p.BATCH_ID"""
+
+INCREMENTAL_DAILY_REFRESH = f"""WITH src AS ({FEED_UPSERT_MERGE}), {_spans('src')}
+SELECT * EXCLUDE (DAY_DATE) FROM converted"""
+
+STREAM_DELIVERY_INGEST = DELIVERY_INGEST
+STREAM_FEED_UPSERT = FEED_UPSERT_MERGE
+STREAM_DAILY_REFRESH = INCREMENTAL_DAILY_REFRESH
+
+STREAM_RECEIPT_COUNTS = f"""
+SELECT time_bucket(INTERVAL 1 HOUR, RECEIVED_AT) AS window_start,
+       time_bucket(INTERVAL 1 HOUR, RECEIVED_AT) + INTERVAL 1 HOUR AS window_end, count(*) AS records,
+       count(DISTINCT (TICKER, INDEXNAME)) FILTER (WHERE TICKER IS NOT NULL AND INDEXNAME IS NOT NULL) AS series
+FROM ({_DISTINCT_RECORDS}) GROUP BY 1, 2"""
+
+STREAM_SERIES_LATEST = f"""
+WITH recs AS (SELECT *, {parse_date('PERIODEND')} AS d FROM ({_DISTINCT_RECORDS})),
+keyed AS (SELECT * FROM recs WHERE TICKER IS NOT NULL AND INDEXNAME IS NOT NULL AND DURATION IS NOT NULL
+          AND d IS NOT NULL),
+latest AS (SELECT TICKER, INDEXNAME, DURATION, max(d) AS latest_end FROM keyed GROUP BY ALL)
+SELECT l.TICKER, l.INDEXNAME, l.DURATION, l.latest_end,
+       {parse_amount('arg_max_null(k.VALUE, (k.RECEIVED_AT, k.RECORD_ID))')} AS VALUE,
+       {parse_amount('arg_max_null(k.CUMULATIVEVALUE, (k.RECEIVED_AT, k.RECORD_ID))')} AS CUMULATIVEVALUE,
+       count(*) AS versions
+FROM latest l JOIN keyed k ON k.TICKER = l.TICKER AND k.INDEXNAME = l.INDEXNAME AND k.DURATION = l.DURATION
+ AND k.d = l.latest_end
+GROUP BY l.TICKER, l.INDEXNAME, l.DURATION, l.latest_end"""

@@ -56,6 +56,21 @@ CASES = {
     "monthly_snapshot_forecasts": (catalog.monthly_snapshot_forecasts, ref.MONTHLY_SNAPSHOT_FORECASTS),
     "year_over_year_change": (catalog.year_over_year_change, ref.YEAR_OVER_YEAR_CHANGE),
     "accuracy_by_cadence": (catalog.accuracy_by_cadence, ref.ACCURACY_BY_CADENCE),
+    "delivery_ingest": (catalog.delivery_ingest, ref.DELIVERY_INGEST),
+    "feed_upsert_merge": (catalog.feed_upsert_merge, ref.FEED_UPSERT_MERGE),
+    "point_in_time_feed": (catalog.point_in_time_feed, ref.POINT_IN_TIME_FEED),
+    "vintage_forecast_report": (catalog.vintage_forecast_report, ref.VINTAGE_FORECAST_REPORT),
+    "forecast_revisions": (catalog.forecast_revisions, ref.FORECAST_REVISIONS),
+    "restatement_audit": (catalog.restatement_audit, ref.RESTATEMENT_AUDIT),
+    "late_delivery_audit": (catalog.late_delivery_audit, ref.LATE_DELIVERY_AUDIT),
+    "delivery_batch_summary": (catalog.delivery_batch_summary, ref.DELIVERY_BATCH_SUMMARY),
+    "incremental_daily_refresh": (catalog.incremental_daily_refresh, ref.INCREMENTAL_DAILY_REFRESH),
+    "stream_delivery_ingest": (catalog.stream_delivery_ingest, ref.STREAM_DELIVERY_INGEST),
+    "stream_feed_upsert": (catalog.stream_feed_upsert, ref.STREAM_FEED_UPSERT),
+    "stream_daily_refresh": (catalog.stream_daily_refresh, ref.STREAM_DAILY_REFRESH),
+    "stream_forecast_report": (catalog.stream_forecast_report, ref.STREAM_FORECAST_REPORT),
+    "stream_receipt_counts": (catalog.stream_receipt_counts, ref.STREAM_RECEIPT_COUNTS),
+    "stream_series_latest": (catalog.stream_series_latest, ref.STREAM_SERIES_LATEST),
 }
 
 

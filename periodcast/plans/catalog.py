@@ -24,10 +24,12 @@ from periodcast.operators import (
 )
 from periodcast.plans import stores
 from periodcast.plans.jobs import quarterly_report
+from periodcast.sources import csv
+from periodcast.sources.csv import empty_text_as_null
 from periodcast.sources.scratch import scratch_path
 from periodcast.streaming import deliveries as streaming
 from periodcast.sources.tables import read_table
-from periodcast.spec import DEFAULT_WEIGHT, SERIES_KEYS
+from periodcast.spec import DAILY_FEED_SCHEMA, DEFAULT_WEIGHT, PERIOD_FEED_SCHEMA, SERIES_KEYS
 
 KEYED = (*SERIES_KEYS, "quarter_start", "day_of_quarter")
 
@@ -497,3 +499,22 @@ def stream_watermarked_period_counts(spark: SparkSession, folder: str) -> DataFr
     root = scratch_path(spark, "stream-weekly")
     _run(streaming.watermarked_counts_job(spark, _stream(spark, folder), f"{root}/counts", f"{root}/cp"))
     return spark.read.parquet(f"{root}/counts").drop("_month")
+
+
+# --- CSV sources and sinks ------------------------------------------------------------
+
+
+def feed_csv_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """The period feed written as CSV with a header, read back with its declared schema."""
+    target = scratch_path(spark, "feed-csv")
+    csv.write_csv(_feed(spark, folder), target)
+    return empty_text_as_null(csv.read_feed_csv(spark, target, PERIOD_FEED_SCHEMA, multiline=True))
+
+
+def csv_sink(spark: SparkSession, folder: str) -> DataFrame:
+    """The day-level feed written as CSV (replacing the target), read back with its schema."""
+    target = scratch_path(spark, "daily-csv")
+    daily = read_table(spark, folder, "daily_feed")
+    csv.write_csv(daily, target)
+    csv.write_csv(daily, target)
+    return empty_text_as_null(csv.read_feed_csv(spark, target, DAILY_FEED_SCHEMA, multiline=True))

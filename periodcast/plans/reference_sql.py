@@ -671,3 +671,16 @@ SELECT l.TICKER, l.INDEXNAME, l.DURATION, l.latest_end,
 FROM latest l JOIN keyed k ON k.TICKER = l.TICKER AND k.INDEXNAME = l.INDEXNAME AND k.DURATION = l.DURATION
  AND k.d = l.latest_end
 GROUP BY l.TICKER, l.INDEXNAME, l.DURATION, l.latest_end"""
+
+FEED_CSV_SCAN = """
+SELECT nullif(TICKER, '') AS TICKER, nullif(DURATION, '') AS DURATION, nullif(PERIODEND, '') AS PERIODEND,
+       nullif(INDEXNAME, '') AS INDEXNAME, nullif(VALUE, '') AS VALUE, nullif(CUMULATIVEVALUE, '') AS CUMULATIVEVALUE,
+       nullif(COMMENT, '') AS COMMENT, date_trunc('millisecond', RELEASEDDATE) AS RELEASEDDATE, YOYCHANGE,
+       nullif(INDEXHEALTH, '') AS INDEXHEALTH
+FROM period_feed"""
+
+CSV_SINK = """
+SELECT nullif(TICKER, '') AS TICKER, nullif(DURATION, '') AS DURATION, nullif(PERIODEND, '') AS PERIODEND,
+       nullif(INDEXNAME, '') AS INDEXNAME, VALUE, CUMULATIVEVALUE, nullif(COMMENT, '') AS COMMENT,
+       date_trunc('millisecond', RELEASEDDATE) AS RELEASEDDATE, YOYCHANGE, nullif(INDEXHEALTH, '') AS INDEXHEALTH
+FROM daily_feed"""

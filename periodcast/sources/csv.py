@@ -8,22 +8,28 @@ Writes always replace the target's earlier contents. The writer is parallel by d
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSXXX"
 
 
-def read_feed_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+def read_feed_csv(
+    spark: SparkSession, path: str, schema: StructType | None = None, multiline: bool = False
+) -> DataFrame:
     """Read a folder or file of CSV with a header.
 
     With ``schema`` the columns take its names and types in its order; without it the
     types are inferred from the text (an extra pass over the data): integers, doubles,
-    dates and timestamps, anything else or an all-empty column as string.
+    dates and timestamps, anything else or an all-empty column as string. Blanks around
+    values are kept. ``multiline`` allows quoted values spanning lines, at the cost of
+    reading each file in one task.
     """
     reader = (
         spark.read.option("header", True)
         .option("timestampFormat", TIMESTAMP_FORMAT)
         .option("mode", "PERMISSIVE")
+        .option("multiLine", multiline)
     )
     if schema is not None:
         return reader.schema(schema).csv(path)
@@ -35,6 +41,7 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False, num_files: in
 
     The target is always a folder so the write works on any Hadoop file system. With
     ``single_file`` it holds exactly one part file; ``num_files`` repartitions to that many.
+    Blanks around values are written as they are, so labels such as 'Month ' survive.
     """
     out = df
     if single_file:
@@ -45,5 +52,15 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False, num_files: in
         out.write.mode("overwrite")
         .option("header", True)
         .option("timestampFormat", TIMESTAMP_FORMAT)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
+
+
+def empty_text_as_null(df: DataFrame) -> DataFrame:
+    """Read empty text fields as null in every string column, as CSV cannot tell them apart
+    reliably across readers."""
+    return df.withColumns(
+        {f.name: F.when(F.col(f.name) != F.lit(""), F.col(f.name)) for f in df.schema.fields if f.dataType.typeName() == "string"}
+    )

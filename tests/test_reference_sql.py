@@ -71,6 +71,8 @@ CASES = {
     "stream_forecast_report": (catalog.stream_forecast_report, ref.STREAM_FORECAST_REPORT),
     "stream_receipt_counts": (catalog.stream_receipt_counts, ref.STREAM_RECEIPT_COUNTS),
     "stream_series_latest": (catalog.stream_series_latest, ref.STREAM_SERIES_LATEST),
+    "feed_csv_scan": (catalog.feed_csv_scan, ref.FEED_CSV_SCAN),
+    "csv_sink": (catalog.csv_sink, ref.CSV_SINK),
 }
 
 

@@ -2,8 +2,8 @@
 
 Parsing is a pure per-row expression (no other row is consulted) and never raises:
 text that does not have the expected shape becomes null. The shape is checked with a
-regular expression first and the value converted with ``try_cast`` second, so the
-result does not depend on the session's ANSI setting.
+regular expression (one extraction, empty when the text does not match) and the value
+converted with ``try_cast``, so the result does not depend on the session's ANSI setting.
 """
 
 from __future__ import annotations
@@ -28,9 +28,8 @@ def parse_period_end(c) -> Column:
 
     Impossible dates such as 2025-02-30 are null, as are '1/8/2024' and 'TBD'.
     """
-    text = _col(c).cast("string")
-    date_part = F.regexp_extract(text, DATE_TEXT_PATTERN, 1)
-    return F.when(text.rlike(DATE_TEXT_PATTERN), date_part.try_cast("date"))
+    date_part = F.regexp_extract(_col(c).cast("string"), DATE_TEXT_PATTERN, 1)
+    return F.when(date_part != F.lit(""), date_part.try_cast("date"))
 
 
 def parse_amount(c) -> Column:
@@ -39,9 +38,8 @@ def parse_amount(c) -> Column:
     Thousands separators ('1,200.50'), 'n/a' and empty text are null. A column that is
     already numeric is cast to double unchanged.
     """
-    text = _col(c).cast("string")
-    number = F.regexp_extract(text, AMOUNT_TEXT_PATTERN, 1)
-    return F.when(text.rlike(AMOUNT_TEXT_PATTERN), number.try_cast("double"))
+    number = F.regexp_extract(_col(c).cast("string"), AMOUNT_TEXT_PATTERN, 1)
+    return F.when(number != F.lit(""), number.try_cast("double"))
 
 
 def series_label(ticker="TICKER", indexname="INDEXNAME") -> Column:

@@ -416,11 +416,22 @@ def distinct_series_approx(feed: DataFrame, rsd: float = 0.01) -> DataFrame:
     )
 
 
-def value_quantiles(daily_rows: DataFrame, fractions=(0.5, 0.99), accuracy: int = 10000) -> DataFrame:
-    """Per ticker (index names pooled): exact count of non-null daily values and
-    approximate quantiles whose rank lies within 1% of the target, ties respected."""
+def value_quantiles(spans: DataFrame, fractions=(0.5, 0.99), accuracy: int = 10000) -> DataFrame:
+    """Per ticker (index names pooled): exact count of non-null converted daily values and
+    approximate quantiles whose rank lies within 1% of the target, ties respected.
+
+    ``spans`` are the conversion's period spans. The sketch reads the expanded day rows;
+    the exact pass reads each span's daily value once, weighted by its number of days.
+    """
     names = [f"p{round(f * 100):02d}" for f in fractions]
-    return grouped_quantiles(daily_rows, TICKER, VALUE, fractions, names, accuracy)
+    per_span = spans.select(
+        TICKER,
+        (F.col(VALUE) / F.col("days_in_period")).alias(VALUE),
+        (F.abs(F.datediff("span_end", "span_start")) + F.lit(1)).cast("long").alias("_days"),
+    )
+    return grouped_quantiles(
+        daily_spread(spans), TICKER, VALUE, fractions, names, accuracy, weighted=per_span, weight="_days"
+    )
 
 
 def period_value_outliers(spans: DataFrame, threshold: float = 5.0) -> DataFrame:

@@ -25,25 +25,35 @@ def grouped_quantiles(
     names: Sequence[str],
     accuracy: int = 10000,
     slack: float = 0.01,
+    weighted: DataFrame | None = None,
+    weight: str | None = None,
 ) -> DataFrame:
-    """Per ``group``: ``n`` (exact count of non-null ``value``) and one column per fraction."""
+    """Per ``group``: ``n`` (exact count of non-null ``value``) and one column per fraction.
+
+    The sketch is built from ``rows``. The exact pass may instead read ``weighted``, the same
+    values stated once with a ``weight`` column counting their copies (a period's daily
+    value with its number of days, say), which is much smaller than the expanded rows.
+    """
     data = rows.where(F.col(value).isNotNull()).select(group, value)
-    sketch = data.groupBy(group).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile_approx(value, list(fractions), accuracy).alias("_q"),
-    )
-    candidates = sketch.select(group, "n", *[F.col("_q")[i].alias(f"_c{i}") for i in range(len(fractions))])
-    joined = data.join(candidates.select(group, *[f"_c{i}" for i in range(len(fractions))]), group)
+    sketch = data.groupBy(group).agg(F.percentile_approx(value, list(fractions), accuracy).alias("_q"))
+    candidates = sketch.select(group, *[F.col("_q")[i].alias(f"_c{i}") for i in range(len(fractions))])
+    if weighted is None:
+        counted, copies = data, F.lit(1)
+    else:
+        counted = weighted.where(F.col(value).isNotNull()).select(group, value, weight)
+        copies = F.col(weight)
+    joined = counted.join(candidates, group)
     counts = joined.groupBy(group).agg(
+        F.sum(copies).alias("n"),
         *[
             agg
             for i in range(len(fractions))
             for agg in (
-                F.count(F.when(F.col(value) <= F.col(f"_c{i}"), F.lit(1))).alias(f"_le{i}"),
-                F.count(F.when(F.col(value) < F.col(f"_c{i}"), F.lit(1))).alias(f"_lt{i}"),
+                F.sum(F.when(F.col(value) <= F.col(f"_c{i}"), copies).otherwise(0)).alias(f"_le{i}"),
+                F.sum(F.when(F.col(value) < F.col(f"_c{i}"), copies).otherwise(0)).alias(f"_lt{i}"),
                 F.max(F.when(F.col(value) < F.col(f"_c{i}"), F.col(value))).alias(f"_below{i}"),
             )
-        ]
+        ],
     )
     merged = candidates.join(counts, group)
     picks = []

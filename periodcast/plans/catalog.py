@@ -250,7 +250,8 @@ def distinct_series_approx(spark: SparkSession, folder: str) -> DataFrame:
 
 def daily_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate median and 99th percentile of converted daily values per ticker."""
-    return quality.value_quantiles(resample.daily_rows(_feed(spark, folder)), (0.5, 0.99))
+    spans = resample.period_spans(resample.preferred_rows(_feed(spark, folder)))
+    return quality.value_quantiles(spans, (0.5, 0.99))
 
 
 def period_value_outliers(spark: SparkSession, folder: str) -> DataFrame:
@@ -518,3 +519,32 @@ def csv_sink(spark: SparkSession, folder: str) -> DataFrame:
     csv.write_csv(daily, target)
     csv.write_csv(daily, target)
     return empty_text_as_null(csv.read_feed_csv(spark, target, DAILY_FEED_SCHEMA, multiline=True))
+
+
+# --- single steps of the quarter metrics ----------------------------------------------
+
+
+def quarter_calendar(spark: SparkSession, folder: str) -> DataFrame:
+    """Each loaded day row's calendar quarter: first day, last day and length."""
+    return quarters.with_quarter_calendar(_loaded(spark, folder)).select(
+        *SERIES_KEYS, "DAY_DATE", "quarter_start", "quarter_end", "days_in_quarter"
+    )
+
+
+def day_of_quarter(spark: SparkSession, folder: str) -> DataFrame:
+    """Each loaded day row's ordinal within its series and quarter."""
+    return quarters.quarter_metrics(_loaded(spark, folder)).select(
+        *SERIES_KEYS, "DAY_DATE", "quarter_start", "day_of_quarter"
+    )
+
+
+def mid_quarter_flag(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each loaded day row falls on or after the start of its quarter's third month."""
+    rows = quarters.with_quarter_calendar(_loaded(spark, folder))
+    return rows.select(
+        *SERIES_KEYS,
+        "DAY_DATE",
+        "quarter_start",
+        F.col("DAY_DATE").alias("AS_OF_DATE"),
+        forecast.is_mid_quarter().alias("is_mid_quarter"),
+    )

@@ -684,3 +684,14 @@ SELECT nullif(TICKER, '') AS TICKER, nullif(DURATION, '') AS DURATION, nullif(PE
        nullif(INDEXNAME, '') AS INDEXNAME, VALUE, CUMULATIVEVALUE, nullif(COMMENT, '') AS COMMENT,
        date_trunc('millisecond', RELEASEDDATE) AS RELEASEDDATE, YOYCHANGE, nullif(INDEXHEALTH, '') AS INDEXHEALTH
 FROM daily_feed"""
+
+QUARTER_CALENDAR = f"""{_DAILY_TL}
+SELECT TICKER, INDEXNAME, DAY_DATE, quarter_start, quarter_end, days_in_quarter FROM cal2"""
+
+DAY_OF_QUARTER = f"""{_DAILY_TL}
+SELECT TICKER, INDEXNAME, DAY_DATE, quarter_start, day_of_quarter FROM metrics2"""
+
+MID_QUARTER_FLAG = f"""{_DAILY_TL}
+SELECT TICKER, INDEXNAME, DAY_DATE, quarter_start, DAY_DATE AS AS_OF_DATE,
+       DAY_DATE >= CAST(quarter_start + INTERVAL 2 MONTH AS DATE) AS is_mid_quarter
+FROM cal2"""

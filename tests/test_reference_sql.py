@@ -73,6 +73,9 @@ CASES = {
     "stream_series_latest": (catalog.stream_series_latest, ref.STREAM_SERIES_LATEST),
     "feed_csv_scan": (catalog.feed_csv_scan, ref.FEED_CSV_SCAN),
     "csv_sink": (catalog.csv_sink, ref.CSV_SINK),
+    "quarter_calendar": (catalog.quarter_calendar, ref.QUARTER_CALENDAR),
+    "day_of_quarter": (catalog.day_of_quarter, ref.DAY_OF_QUARTER),
+    "mid_quarter_flag": (catalog.mid_quarter_flag, ref.MID_QUARTER_FLAG),
 }
 
 

@@ -20,9 +20,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from periodcast.functions.numeric import ratio
+from periodcast.operators.copies import COPIES
 from periodcast.operators.quarters import REPORT_TIE_BREAK, quarter_metrics
 from periodcast.spec import (
     CUMULATIVEVALUE,
+    VALUE,
     DEFAULT_WEIGHT,
     FEED_COLUMNS,
     SERIES_KEYS,
@@ -125,7 +127,8 @@ def snapshot_rows(metrics: DataFrame, months: int = SNAPSHOT_MONTHS) -> DataFram
 
 def mid_quarter_snapshot(loaded: DataFrame, months: int = SNAPSHOT_MONTHS) -> DataFrame:
     """(TICKER, INDEXNAME, quarter_start, AS_OF_DATE, day_of_quarter) of each snapshot row."""
-    snaps = snapshot_rows(quarter_metrics(loaded), months)
+    narrow = loaded.select(*SERIES_KEYS, "DAY_DATE", VALUE, CUMULATIVEVALUE)
+    snaps = snapshot_rows(quarter_metrics(narrow, tie_break=()), months)
     return snaps.select(
         *SERIES_KEYS,
         "quarter_start",
@@ -181,7 +184,14 @@ def marked_forecasts(
     their other columns along. ``curve`` is ``all_quarters`` (the in-sample curve) or
     ``prior_same_quarter`` (earlier same-quarter history only).
     """
-    metrics = quarter_metrics(loaded, tie_break=tie_break)
+    needed = [
+        *SERIES_KEYS,
+        "DAY_DATE",
+        VALUE,
+        CUMULATIVEVALUE,
+        *[c for c in (*tie_break, COPIES) if c in loaded.columns],
+    ]
+    metrics = quarter_metrics(loaded.select(*needed), tie_break=tie_break)
     whole_quarter = Window.partitionBy(*SERIES_KEYS, "quarter_start")
     firsts = {
         f"_first_{k}": F.min(

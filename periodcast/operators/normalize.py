@@ -64,14 +64,18 @@ def load_daily_feed(daily: DataFrame) -> DataFrame:
 
 
 def align_to_feed_schema(
-    daily_rows: DataFrame, feed_schema: StructType = PERIOD_FEED_SCHEMA, keep_day: bool = False
+    daily_rows: DataFrame,
+    feed_schema: StructType = PERIOD_FEED_SCHEMA,
+    keep_day: bool = False,
+    extra: tuple[str, ...] = (),
 ) -> DataFrame:
     """Lay typed daily rows (keys, DAY_DATE, VALUE, CUMULATIVEVALUE) out as a day-level feed.
 
     Columns follow ``feed_schema``'s order: DURATION is 'Day', PERIODEND is the day
     (a date if the feed's PERIODEND is a date, else 'yyyy-MM-dd' text), the measures are
     doubles, and every other column is a null of the feed's type. ``keep_day`` also keeps
-    DAY_DATE, as the forecast operators expect of loaded rows.
+    DAY_DATE, as the forecast operators expect of loaded rows; ``extra`` names further
+    columns of ``daily_rows`` to keep at the end.
     """
     present = set(daily_rows.columns)
     cols = []
@@ -93,6 +97,7 @@ def align_to_feed_schema(
         cols.append(col.alias(name))
     if keep_day:
         cols.append(F.col("DAY_DATE"))
+    cols.extend(F.col(c) for c in extra)
     return daily_rows.select(*cols)
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from periodcast.functions.calendar import days_in_quarter, quarter_start
 from periodcast.functions.parse import parse_amount, parse_period_end
 from periodcast.operators.cadence import cadence_rank_of, preferred_cadence
+from periodcast.operators.copies import COPIES, collapse_copies, expand_copies
 from periodcast.operators.normalize import normalize_feed
 from periodcast.operators.quantiles import grouped_quantiles
 from periodcast.operators.resample import daily_spread, period_spans
@@ -34,9 +35,6 @@ from periodcast.spec import (
 QUARANTINE_RULES = ("null_key", "bad_label", "bad_date", "bad_value", "bad_level", "repeat")
 SUMMARY_RULES = QUARANTINE_RULES + ("conflict",)
 
-# Rows of copies produced per task when repeated rows are expanded back into rows.
-COPIES_PER_CHUNK = 100_000
-
 
 def _keys_present() -> Column:
     return F.col(TICKER).isNotNull() & F.col(INDEXNAME).isNotNull()
@@ -66,23 +64,6 @@ def first_broken_rule(feed: DataFrame) -> Column:
     return reason
 
 
-def expand_counts(counted: DataFrame, count_col: str, columns, chunk: int = COPIES_PER_CHUNK) -> DataFrame:
-    """Turn rows carrying a copy count back into that many rows, in parallel.
-
-    A group's copies are first cut into chunks of at most ``chunk`` rows; the chunks are
-    spread over tasks and each expands its own share, so one huge group of copies is
-    produced by many tasks rather than one.
-    """
-    chunks = counted.where(F.col(count_col) > 0).select(
-        *columns,
-        F.col(count_col),
-        F.explode(F.sequence(F.lit(0), F.floor((F.col(count_col) - 1) / chunk).cast("int"))).alias("_chunk"),
-    )
-    spread = chunks.repartition(F.col("_chunk"), *[F.col(c) for c in columns[:2]])
-    size = F.least(F.lit(chunk), F.col(count_col) - F.col("_chunk") * chunk)
-    return spread.select(*columns, F.explode(F.sequence(F.lit(1), size.cast("int"))).alias("_copy")).drop("_copy")
-
-
 def quarantine_split(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split the raw feed into (clean typed rows, quarantined raw rows with their reason).
 
@@ -94,12 +75,11 @@ def quarantine_split(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
     cols = [c for c in FEED_COLUMNS]
     reasoned = feed.select(*cols, first_broken_rule(feed).alias("reason"))
     failing = reasoned.where(F.col("reason").isNotNull())
-    passing = reasoned.where(F.col("reason").isNull()).groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
-    copies = expand_counts(passing.withColumn("_extra", F.col("_n") - 1), "_extra", cols).withColumn(
-        "reason", F.lit("repeat")
-    )
+    passing = collapse_copies(reasoned.where(F.col("reason").isNull()).select(*cols), cols)
+    extra = passing.withColumn(COPIES, F.col(COPIES) - 1).where(F.col(COPIES) > 0)
+    copies = expand_copies(extra).select(*cols).withColumn("reason", F.lit("repeat"))
     quarantined = failing.unionByName(copies)
-    clean = normalize_feed(passing.drop("_n"))
+    clean = normalize_feed(passing.drop(COPIES))
     return clean, quarantined
 
 

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from periodcast.functions.calendar import days_in_quarter, quarter_end, quarter_start
 from periodcast.functions.numeric import ratio
+from periodcast.operators.copies import COPIES, COPY_INDEX, collapse_copies, expand_copies_inline
 from periodcast.spec import (
     COMMENT,
     CUMULATIVEVALUE,
@@ -66,23 +67,50 @@ def quarter_metrics(loaded: DataFrame, tie_break=TIE_BREAK) -> DataFrame:
 
     ``tie_break`` names the columns that order rows equal in date, value and level; a
     caller that outputs only some columns may pass just those.
+
+    Exact copies of a row are collapsed with a map-side aggregate first and the window runs
+    on distinct rows weighted by their copy count, so a heavily repeated day never reaches
+    one task whole; the copies are then expanded back in place, each with its own ordinal
+    and running sum, without sorting or buffering. Rows that already carry a ``_copies``
+    weight (as converted rows do) are used as they are.
     """
     rows = with_quarter_calendar(loaded)
-    ordered = quarter_window(rows, tie_break)
-    running = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    if COPIES in rows.columns:
+        distinct = rows
+    else:
+        distinct = collapse_copies(rows, rows.columns)
+    ordered = quarter_window(distinct, tie_break)
+    before = ordered.rowsBetween(Window.unboundedPreceding, -1)
     whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    weighted = F.col(VALUE) * F.col(COPIES)
     has_series = (
         F.col(TICKER).isNotNull() & F.col(INDEXNAME).isNotNull() & F.col("DAY_DATE").isNotNull()
     )
-    with_windows = rows.withColumns(
+    summed = distinct.withColumns(
+        {
+            "_rows_before": F.coalesce(F.sum(COPIES).over(before), F.lit(0)),
+            "_sum_before": F.sum(weighted).over(before),
+            "quarter_total": F.when(has_series, F.sum(weighted).over(whole)),
+        }
+    )
+    copies = expand_copies_inline(summed)
+    qtd = F.when(F.col(VALUE).isNull(), F.col("_sum_before")).otherwise(
+        F.coalesce(F.col("_sum_before"), F.lit(0.0)) + F.col(COPY_INDEX) * F.col(VALUE)
+    )
+    with_running = copies.withColumns(
         {
-            "day_of_quarter": F.row_number().over(ordered),
-            "quarter_to_date_value": F.sum(VALUE).over(running),
-            "quarter_total": F.when(has_series, F.sum(VALUE).over(whole)),
+            "day_of_quarter": (F.col("_rows_before") + F.col(COPY_INDEX)).cast("int"),
+            "quarter_to_date_value": qtd,
         }
     )
-    return with_windows.withColumn(
+    return with_running.withColumn(
         "quarter_proportion", ratio("quarter_to_date_value", "quarter_total")
+    ).select(
+        *[c for c in rows.columns if c != COPIES],
+        "day_of_quarter",
+        "quarter_to_date_value",
+        "quarter_total",
+        "quarter_proportion",
     )
 
 

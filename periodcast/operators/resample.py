@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from periodcast.operators.cadence import filter_to_preferred
+from periodcast.operators.copies import COPIES, COPY_INDEX, collapse_copies, expand_copies
 from periodcast.operators.normalize import align_to_feed_schema, normalize_feed
 from periodcast.operators.previous import with_previous_row
 from periodcast.spec import CUMULATIVEVALUE, SERIES_KEYS, VALUE
@@ -35,21 +36,20 @@ def preferred_rows(feed: DataFrame) -> DataFrame:
     return normalize_feed(filter_to_preferred(feed)).where(F.col("PERIODEND_DATE").isNotNull())
 
 
-def period_spans(rows: DataFrame, keys: Sequence[str] = SERIES_KEYS, bucket_unit: str = "year") -> DataFrame:
-    """One row per typed row that has a predecessor in its series.
-
-    Rows are ordered by period end, then VALUE, then CUMULATIVEVALUE, ascending with nulls
-    first. Output: keys, PERIODEND_DATE, span_start (previous end), span_end (own end minus
-    a day, before span_start for a repeated end), days_in_period, prev_cum, VALUE.
-    """
+def _span_parts(rows: DataFrame, keys: Sequence[str], bucket_unit: str) -> tuple[DataFrame, DataFrame]:
+    """(spans of first copies, repeated-end spans of further copies with their count)."""
+    fields = [*keys, "PERIODEND_DATE", VALUE, CUMULATIVEVALUE]
+    distinct = collapse_copies(rows.select(*fields), fields)
+    # Both branches read the copy count, so they share one aggregate and Spark reuses its
+    # shuffle instead of scanning and parsing the feed twice.
     prev = with_previous_row(
-        rows,
+        distinct.where(F.col(COPIES) >= 1),
         keys=keys,
         order=SPAN_ORDER,
         carry=("PERIODEND_DATE", CUMULATIVEVALUE),
         bucket=F.trunc("PERIODEND_DATE", bucket_unit),
     )
-    return prev.where(F.col("prev_PERIODEND_DATE").isNotNull()).select(
+    first_copies = prev.where(F.col("prev_PERIODEND_DATE").isNotNull()).select(
         *keys,
         "PERIODEND_DATE",
         F.col("prev_PERIODEND_DATE").alias("span_start"),
@@ -58,6 +58,40 @@ def period_spans(rows: DataFrame, keys: Sequence[str] = SERIES_KEYS, bucket_unit
         F.coalesce(F.col(f"prev_{CUMULATIVEVALUE}"), F.lit(0.0)).alias("prev_cum"),
         F.col(VALUE),
     )
+    further = distinct.where(F.col(COPIES) > 1).select(
+        *keys,
+        "PERIODEND_DATE",
+        F.col("PERIODEND_DATE").alias("span_start"),
+        F.date_sub("PERIODEND_DATE", 1).alias("span_end"),
+        F.lit(1).alias("days_in_period"),
+        F.coalesce(F.col(CUMULATIVEVALUE), F.lit(0.0)).alias("prev_cum"),
+        F.col(VALUE),
+        (F.col(COPIES) - 1).alias(COPIES),
+    )
+    return first_copies, further
+
+
+def period_spans(rows: DataFrame, keys: Sequence[str] = SERIES_KEYS, bucket_unit: str = "year") -> DataFrame:
+    """One row per typed row that has a predecessor in its series.
+
+    Rows are ordered by period end, then VALUE, then CUMULATIVEVALUE, ascending with nulls
+    first. Output: keys, PERIODEND_DATE, span_start (previous end), span_end (own end minus
+    a day, before span_start for a repeated end), days_in_period, prev_cum, VALUE.
+
+    Copies of a row (equal keys, end, value and level) are collapsed with a map-side
+    aggregate first, so a heavily repeated row never reaches one task whole. The first copy
+    takes its predecessor from the previous distinct row; every further copy follows a copy
+    of itself, so its span is the repeated-end span, emitted once per copy.
+    """
+    first_copies, further = _span_parts(rows, keys, bucket_unit)
+    return first_copies.unionByName(expand_copies(further).drop(COPIES, COPY_INDEX))
+
+
+def weighted_spans(rows: DataFrame, keys: Sequence[str] = SERIES_KEYS, bucket_unit: str = "year") -> DataFrame:
+    """The spans of :func:`period_spans` with copies left collapsed: ``_copies`` counts
+    how many identical spans each row stands for."""
+    first_copies, further = _span_parts(rows, keys, bucket_unit)
+    return first_copies.withColumn(COPIES, F.lit(1).cast("long")).unionByName(further)
 
 
 def daily_spread(spans: DataFrame, keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
@@ -67,6 +101,7 @@ def daily_spread(spans: DataFrame, keys: Sequence[str] = SERIES_KEYS) -> DataFra
     start - 1 and start. The level on day d is ``prev_cum + (d - span_start + 1) * daily``.
     """
     daily_value = F.col(VALUE) / F.col("days_in_period")
+    carried = [COPIES] if COPIES in spans.columns else []
     return (
         spans.select(
             *keys,
@@ -74,6 +109,7 @@ def daily_spread(spans: DataFrame, keys: Sequence[str] = SERIES_KEYS) -> DataFra
             "span_start",
             daily_value.alias("_daily"),
             "prev_cum",
+            *carried,
         )
         .select(
             *keys,
@@ -83,6 +119,7 @@ def daily_spread(spans: DataFrame, keys: Sequence[str] = SERIES_KEYS) -> DataFra
                 F.col("prev_cum")
                 + (F.datediff("DAY_DATE", "span_start") + F.lit(1)) * F.col("_daily")
             ).alias(CUMULATIVEVALUE),
+            *carried,
         )
     )
 
@@ -101,6 +138,9 @@ def converted_for_forecast(feed: DataFrame) -> DataFrame:
     """Converted day-level rows as the forecast operators load them (with DAY_DATE).
 
     Every converted row is labelled 'Day' with a valid date, so loading keeps them all;
-    the date is carried through instead of being formatted and parsed again.
+    the date is carried through instead of being formatted and parsed again. Rows keep a
+    ``_copies`` weight for repeated periods, which the quarter metrics use directly
+    instead of collapsing the day rows again.
     """
-    return align_to_feed_schema(daily_rows(feed), feed.schema, keep_day=True)
+    weighted = daily_spread(weighted_spans(preferred_rows(feed)))
+    return align_to_feed_schema(weighted, feed.schema, keep_day=True, extra=(COPIES,))

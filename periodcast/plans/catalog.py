@@ -42,6 +42,19 @@ def _loaded(spark: SparkSession, folder: str) -> DataFrame:
     return normalize.load_daily_feed(read_table(spark, folder, "daily_feed"))
 
 
+def _narrow(spark: SparkSession, folder: str) -> DataFrame:
+    """Loaded day rows with only the columns quarter metrics read.
+
+    Rows tied in date, value and level give the same metric rows whichever order they
+    take, so queries that output no other column need no further tie-breaking.
+    """
+    return _loaded(spark, folder).select(*SERIES_KEYS, "DAY_DATE", "VALUE", "CUMULATIVEVALUE")
+
+
+def _metrics(spark: SparkSession, folder: str) -> DataFrame:
+    return quarters.quarter_metrics(_narrow(spark, folder), tie_break=())
+
+
 # --- typing and cadence ---------------------------------------------------------------
 
 
@@ -110,7 +123,7 @@ def cumulative_chart_series(spark: SparkSession, folder: str) -> DataFrame:
 
 def quarter_to_date(spark: SparkSession, folder: str) -> DataFrame:
     """Ordinal and running quarter-to-date sum of every loaded day row."""
-    return quarters.quarter_metrics(_loaded(spark, folder)).select(
+    return _metrics(spark, folder).select(
         *SERIES_KEYS,
         "DAY_DATE",
         "quarter_start",
@@ -128,19 +141,17 @@ def quarter_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 def quarter_proportion(spark: SparkSession, folder: str) -> DataFrame:
     """Share of the quarter total reached by each row's quarter-to-date value."""
-    return quarters.quarter_metrics(_loaded(spark, folder)).select(
-        *KEYED, "quarter_total", "quarter_proportion"
-    )
+    return _metrics(spark, folder).select(*KEYED, "quarter_total", "quarter_proportion")
 
 
 def seasonal_curve(spark: SparkSession, folder: str) -> DataFrame:
     """Mean quarter proportion per series and ordinal."""
-    return quarters.seasonal_curve(quarters.quarter_metrics(_loaded(spark, folder)))
+    return quarters.seasonal_curve(_metrics(spark, folder))
 
 
 def run_rate_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Run-rate extrapolation of each row's quarter-to-date value."""
-    m = quarters.quarter_metrics(_loaded(spark, folder))
+    m = _metrics(spark, folder)
     return m.select(
         *KEYED,
         (F.col("quarter_to_date_value") / F.col("day_of_quarter") * F.col("days_in_quarter")).alias(
@@ -150,7 +161,7 @@ def run_rate_forecast(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _timeline(spark: SparkSession, folder: str, weight: float = DEFAULT_WEIGHT) -> DataFrame:
-    return forecast.forecast_timeline(_loaded(spark, folder), weight)
+    return forecast.forecast_timeline(_narrow(spark, folder), weight)
 
 
 def seasonal_forecast(spark: SparkSession, folder: str) -> DataFrame:
@@ -175,7 +186,7 @@ def forecast_error(spark: SparkSession, folder: str) -> DataFrame:
 
 def forecast_timeline(spark: SparkSession, folder: str) -> DataFrame:
     """Every day row with its quarter metrics, curve and forecasts."""
-    return _timeline(spark, folder)
+    return forecast.forecast_timeline(_loaded(spark, folder))
 
 
 def mid_quarter_snapshot(spark: SparkSession, folder: str) -> DataFrame:
@@ -303,7 +314,7 @@ def backtest_metrics(spark: SparkSession, folder: str) -> DataFrame:
 
 def prior_year_seasonal_curve(spark: SparkSession, folder: str) -> DataFrame:
     """Seasonal curve from earlier same-quarter history only."""
-    metrics = quarters.quarter_metrics(_loaded(spark, folder)).where(
+    metrics = _metrics(spark, folder).where(
         F.col("TICKER").isNotNull() & F.col("INDEXNAME").isNotNull() & F.col("quarter_start").isNotNull()
     )
     curved = forecast.with_prior_curve(metrics.select(*KEYED, "quarter_proportion"))
@@ -533,9 +544,7 @@ def quarter_calendar(spark: SparkSession, folder: str) -> DataFrame:
 
 def day_of_quarter(spark: SparkSession, folder: str) -> DataFrame:
     """Each loaded day row's ordinal within its series and quarter."""
-    return quarters.quarter_metrics(_loaded(spark, folder)).select(
-        *SERIES_KEYS, "DAY_DATE", "quarter_start", "day_of_quarter"
-    )
+    return _metrics(spark, folder).select(*SERIES_KEYS, "DAY_DATE", "quarter_start", "day_of_quarter")
 
 
 def mid_quarter_flag(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,11 +9,14 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_report_reads_once_and_shuffles_twice(spark, small_dir):
+def test_report_reads_once_and_shuffles_three_times(spark, small_dir):
+    # One exchange collapses exact copies after a map-side partial aggregate, one feeds the
+    # (series, quarter) window, one the narrow (series, ordinal) curve window.
     plan = _plan(catalog.quarterly_forecast_report(spark, small_dir))
     assert "Python" not in plan
     assert plan.count("FileScan parquet") == 1
-    assert plan.count("Exchange hashpartitioning") == 2
+    assert plan.count("Exchange hashpartitioning") == 3
+    assert "partial_count" in plan
     scan = next(line for line in plan.splitlines() if "FileScan parquet" in line)
     assert "COMMENT" not in scan
     assert "PushedFilters: [IsNotNull(DURATION), EqualTo(DURATION,Day)]" in scan
@@ -37,3 +40,15 @@ def test_no_python_anywhere(spark, small_dir):
         plan = _plan(getattr(catalog, name)(spark, small_dir))
         assert "Python" not in plan and "CartesianProduct" not in plan, name
         assert "BroadcastNestedLoopJoin" not in plan, name
+
+
+def test_converted_report_scans_the_feed_once_for_its_rows(spark, small_dir):
+    # The spans' branches share one aggregate; after execution the adaptive plan reads the
+    # feed's value columns once and reuses that shuffle for the other branches.
+    df = catalog.feed_to_forecast_report(spark, small_dir)
+    df.collect()
+    plan = _plan(df)
+    final = plan.split("== Initial Plan ==")[0]
+    wide = [line for line in final.splitlines() if "FileScan parquet" in line and "VALUE" in line]
+    assert len(wide) == 1
+    assert "ReusedExchange" in final

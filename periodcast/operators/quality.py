@@ -16,7 +16,7 @@ from periodcast.functions.parse import parse_amount, parse_period_end
 from periodcast.operators.cadence import cadence_rank_of, preferred_cadence
 from periodcast.operators.copies import COPIES, collapse_copies, expand_copies
 from periodcast.operators.normalize import normalize_feed
-from periodcast.operators.quantiles import grouped_quantiles
+from periodcast.operators.quantiles import exact_medians, weighted_quantiles
 from periodcast.operators.resample import daily_spread, period_spans
 from periodcast.spec import (
     CUMULATIVEVALUE,
@@ -396,12 +396,13 @@ def distinct_series_approx(feed: DataFrame, rsd: float = 0.01) -> DataFrame:
     )
 
 
-def value_quantiles(spans: DataFrame, fractions=(0.5, 0.99), accuracy: int = 10000) -> DataFrame:
-    """Per ticker (index names pooled): exact count of non-null converted daily values and
-    approximate quantiles whose rank lies within 1% of the target, ties respected.
+def value_quantiles(spans: DataFrame, fractions=(0.5, 0.99)) -> DataFrame:
+    """Per ticker (index names pooled): exact count of non-null converted daily values and,
+    per fraction, a value whose rank lies within 1% of the target, ties respected.
 
-    ``spans`` are the conversion's period spans. The sketch reads the expanded day rows;
-    the exact pass reads each span's daily value once, weighted by its number of days.
+    ``spans`` are the conversion's period spans. A span's daily value stands for each of its
+    days, so the ranking runs on spans weighted by their day counts instead of the expanded
+    day rows; it is exact and splits a heavy ticker over ordered partitions.
     """
     names = [f"p{round(f * 100):02d}" for f in fractions]
     per_span = spans.select(
@@ -409,27 +410,24 @@ def value_quantiles(spans: DataFrame, fractions=(0.5, 0.99), accuracy: int = 100
         (F.col(VALUE) / F.col("days_in_period")).alias(VALUE),
         (F.abs(F.datediff("span_end", "span_start")) + F.lit(1)).cast("long").alias("_days"),
     )
-    return grouped_quantiles(
-        daily_spread(spans), TICKER, VALUE, fractions, names, accuracy, weighted=per_span, weight="_days"
-    )
+    return weighted_quantiles(per_span, TICKER, VALUE, "_days", fractions, names)
 
 
 def period_value_outliers(spans: DataFrame, threshold: float = 5.0) -> DataFrame:
     """Periods whose daily rate is more than ``threshold`` median absolute deviations from
     the series' median rate.
 
-    Medians are exact (mean of the two middle values for an even count), from Spark's
-    ``percentile`` aggregate; it holds each series' distinct rates while merging, which
-    is bounded by the series' number of reported periods.
+    Medians are exact (mean of the two middle values for an even count) and computed by
+    ranking over range partitions, so a heavy series is never gathered into one task.
     """
     rates = spans.where(F.col(VALUE).isNotNull()).select(
         *SERIES_KEYS, "PERIODEND_DATE", (F.col(VALUE) / F.col("days_in_period")).alias("daily_rate")
     )
-    medians = rates.groupBy(*SERIES_KEYS).agg(F.percentile("daily_rate", 0.5).alias("median_rate"))
+    medians = exact_medians(rates, list(SERIES_KEYS), "daily_rate", "median_rate")
     centred = rates.join(medians, list(SERIES_KEYS)).withColumn(
         "_dev", F.abs(F.col("daily_rate") - F.col("median_rate"))
     )
-    mads = centred.groupBy(*SERIES_KEYS).agg(F.percentile("_dev", 0.5).alias("mad"))
+    mads = exact_medians(centred, list(SERIES_KEYS), "_dev", "mad")
     scored = centred.join(mads, list(SERIES_KEYS))
     return scored.where(
         (F.col("mad") > 0) & (F.col("_dev") > F.lit(threshold) * F.col("mad"))

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -63,3 +63,98 @@ def grouped_quantiles(
         step_down = (F.col(f"_le{i}") > high) & F.col(f"_below{i}").isNotNull() & (F.col(f"_lt{i}") >= low)
         picks.append(F.when(step_down, F.col(f"_below{i}")).otherwise(F.col(f"_c{i}")).alias(name))
     return merged.select(group, F.col("n").cast("long").alias("n"), *picks)
+
+
+def ranked_values(
+    rows: DataFrame, group: str | Sequence[str], value: str, weight: str | None = None
+) -> DataFrame:
+    """Exact ranks of each group's distinct non-null values, without a per-group sort.
+
+    Returns one row per (group, distinct value) with ``_w`` (its number of copies, or summed
+    ``weight``), ``cum_lt`` and ``cum_le`` (how many values lie below it and at or below it)
+    and ``n`` (the group's count). Equal values are first combined with a map-side
+    aggregate; the distinct values are then range-partitioned by (group, value), so one
+    heavy group is spread over many ordered partitions. Each partition's per-group totals
+    give offsets, and the running count runs within (group, partition) slices only.
+    """
+    keys = [group] if isinstance(group, str) else list(group)
+    copies = F.col(weight) if weight is not None else F.lit(1)
+    distinct = (
+        rows.where(F.col(value).isNotNull())
+        .groupBy(*keys, value)
+        .agg(F.sum(copies).cast("long").alias("_w"))
+    )
+    ranged = distinct.repartitionByRange(*[F.col(k) for k in keys], F.col(value)).withColumn(
+        "_part", F.spark_partition_id()
+    )
+    slices = ranged.groupBy(*keys, "_part").agg(F.sum("_w").alias("_slice"))
+    earlier = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    whole = Window.partitionBy(*keys)
+    offsets = slices.select(
+        *keys,
+        "_part",
+        F.coalesce(F.sum("_slice").over(earlier), F.lit(0)).alias("_offset"),
+        F.sum("_slice").over(whole).alias("n"),
+    )
+    within = Window.partitionBy(*keys, "_part").orderBy(value).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    running = ranged.withColumn("_run", F.sum("_w").over(within))
+    ranked = running.join(offsets, [*keys, "_part"])
+    return ranked.select(
+        *keys,
+        value,
+        "_w",
+        (F.col("_offset") + F.col("_run") - F.col("_w")).alias("cum_lt"),
+        (F.col("_offset") + F.col("_run")).alias("cum_le"),
+        F.col("n").cast("long").alias("n"),
+    )
+
+
+def _holds_rank(rank):
+    """True on the distinct value that occupies 1-based position ``rank``."""
+    return (F.col("cum_lt") < rank) & (rank <= F.col("cum_le"))
+
+
+def exact_medians(rows: DataFrame, group: str | Sequence[str], value: str, name: str = "median") -> DataFrame:
+    """Per group, the exact median of the non-null values: the middle value, or the mean of
+    the two middle values for an even count."""
+    keys = [group] if isinstance(group, str) else list(group)
+    ranked = ranked_values(rows, keys, value)
+    low_rank = F.floor((F.col("n") + 1) / 2)
+    high_rank = F.floor(F.col("n") / 2) + 1
+    picked = ranked.select(
+        *keys,
+        F.when(_holds_rank(low_rank), F.col(value)).alias("_low"),
+        F.when(_holds_rank(high_rank), F.col(value)).alias("_high"),
+    )
+    return picked.groupBy(*keys).agg(((F.max("_low") + F.max("_high")) / 2).alias(name))
+
+
+def weighted_quantiles(
+    rows: DataFrame,
+    group: str,
+    value: str,
+    weight: str,
+    fractions: Sequence[float],
+    names: Sequence[str],
+    slack: float = 0.01,
+) -> DataFrame:
+    """Per group: ``n`` (total weight) and, per fraction q, the smallest value whose count
+    at or below it reaches q * n; when a run of ties pushes that count past
+    (q + slack) * n + 1, the value just below the run is taken if it stays within slack."""
+    ranked = ranked_values(rows, group, value, weight)
+    aggs = []
+    for q, name in zip(fractions, names):
+        target = F.lit(q) * F.col("n")
+        reaches = F.col("cum_le") >= target
+        aggs.append(F.min(F.when(reaches, F.struct(F.col("cum_le"), F.col(value)))).alias(f"_at_{name}"))
+        aggs.append(F.max(F.when(~reaches, F.struct(F.col("cum_le"), F.col(value)))).alias(f"_below_{name}"))
+    per_group = ranked.groupBy(group, "n").agg(*aggs)
+    picks = []
+    for q, name in zip(fractions, names):
+        at, below = F.col(f"_at_{name}"), F.col(f"_below_{name}")
+        too_far = at["cum_le"] > F.lit(q + slack) * F.col("n") + F.lit(1)
+        below_ok = below.isNotNull() & (below["cum_le"] >= F.lit(q - slack) * F.col("n"))
+        picks.append(F.when(too_far & below_ok, below[value]).otherwise(at[value]).alias(name))
+    return per_group.select(group, "n", *picks)

@@ -66,3 +66,33 @@ def test_forecast_error_quantiles_within_rank_error(spark, small_dir):
     by_ticker = {t: g["forecast_error_pct"].to_numpy() for t, g in errors.groupby("TICKER")}
     result = catalog.forecast_error_quantiles(spark, small_dir).toPandas()
     _check_quantiles(result, by_ticker, [(0.1, "p10"), (0.5, "p50"), (0.9, "p90")])
+
+
+def test_exact_medians_and_weighted_quantiles_match_brute_force(spark):
+    from periodcast.operators.quantiles import exact_medians, weighted_quantiles
+
+    rng = np.random.default_rng(7)
+    rows = []
+    # One heavy group with many ties, a few small groups, an even-sized group and nulls.
+    rows += [("heavy", float(v), int(w)) for v, w in zip(rng.integers(0, 50, 5000), rng.integers(1, 9, 5000))]
+    rows += [("small", float(v), 1) for v in [3.0, 1.0, 2.0]]
+    rows += [("even", float(v), 2) for v in [4.0, 1.0, 3.0, 10.0]]
+    rows += [("nulls", None, 1), ("nulls", 5.0, 1)]
+    df = spark.createDataFrame(rows, "g string, v double, w long").repartition(6)
+    medians = {r["g"]: r["median"] for r in exact_medians(df, "g", "v").collect()}
+    quantiles = {r["g"]: r for r in weighted_quantiles(df, "g", "v", "w", [0.5, 0.9], ["p50", "p90"]).collect()}
+    for g in {r[0] for r in rows}:
+        values = np.array([v for k, v, _ in rows if k == g and v is not None])
+        assert medians[g] == np.median(values)
+        expanded = np.sort(np.repeat(values, [w for k, v, w in rows if k == g and v is not None]))
+        n = len(expanded)
+        assert quantiles[g]["n"] == n
+        for q, col in [(0.5, "p50"), (0.9, "p90")]:
+            got = quantiles[g][col]
+            at_most = int(np.sum(expanded <= got))
+            fits = np.searchsorted(expanded, expanded, side="right")
+            inside = ((q - 0.01) * n <= fits) & (fits <= (q + 0.01) * n + 1)
+            if inside.any():
+                assert (q - 0.01) * n <= at_most <= (q + 0.01) * n + 1, (g, col, got)
+            else:
+                assert got == expanded[max(int(np.ceil(q * n)) - 1, 0)]

@@ -209,8 +209,8 @@ def level_reconciliation(feed: DataFrame, tolerance: float = 0.02) -> DataFrame:
     """
     key = [TICKER, INDEXNAME, DURATION, "PERIODEND_DATE"]
     rows = _unique_dated_rows(feed, need_level=True)
-    held = Window.partitionBy(*key)
-    unique = rows.withColumn("_held", F.count(F.lit(1)).over(held)).where(F.col("_held") == 1)
+    single = rows.groupBy(*key).agg(F.count(F.lit(1)).alias("_held")).where(F.col("_held") == 1)
+    unique = rows.join(single.select(*key), key, "left_semi")
     ordered = Window.partitionBy(TICKER, INDEXNAME, DURATION).orderBy("PERIODEND_DATE")
     paired = unique.select(
         TICKER,

@@ -152,3 +152,16 @@ def test_stream_daily_refresh_matches_batch(spark, odd_dir, tmp_root):
     untouched_before = {r for r in before if (r[0], r[3]) not in touched}
     untouched_after = {tuple(r) for r in after.collect() if (r[0], r[3]) not in touched}
     assert untouched_before == untouched_after
+
+
+def test_command_line_jobs(spark, small_dir, tmp_root):
+    from periodcast.__main__ import main
+
+    daily, report = os.path.join(tmp_root, "daily"), os.path.join(tmp_root, "report")
+    main(["daily", "--input", table_path(small_dir, "period_feed"), "--output", daily])
+    main(["quarterly", "--input", daily, "--output", report, "--weight", "0.7"])
+    assert_same_multiset(spark.read.parquet(report), catalog.feed_to_forecast_report(spark, small_dir))
+    clean, rejects = os.path.join(tmp_root, "clean"), os.path.join(tmp_root, "rejects")
+    main(["quarantine", "--input", table_path(small_dir, "period_feed"), "--clean", clean, "--quarantine", rejects])
+    total = read_table(spark, small_dir, "period_feed").count()
+    assert spark.read.parquet(clean).count() + spark.read.parquet(rejects).count() == total

@@ -36,7 +36,8 @@ VERSION_COLUMNS = ("_received_at", "_record_id")
 def utc_date(ts) -> Column:
     """Calendar date of a timestamp in UTC, whatever the session time zone."""
     col = F.col(ts) if isinstance(ts, str) else ts
-    return F.date_from_unix_date(F.floor(F.unix_micros(col) / F.lit(86_400_000_000)).cast("int"))
+    micros = F.unix_micros(col.cast("timestamp"))
+    return F.date_from_unix_date(F.floor(micros / F.lit(86_400_000_000)).cast("int"))
 
 
 def distinct_records(deliveries: DataFrame) -> DataFrame:

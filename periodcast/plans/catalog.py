@@ -457,7 +457,7 @@ def stream_delivery_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the deliveries into the ledger exactly once; return the final ledger."""
     root = scratch_path(spark, "stream-ingest")
     _run(streaming.ingest_job(spark, _stream(spark, folder), f"{root}/ledger", f"{root}/quarantine", f"{root}/cp"))
-    return spark.read.parquet(f"{root}/ledger")
+    return streaming.read_ledger(spark, f"{root}/ledger")
 
 
 def stream_feed_upsert(spark: SparkSession, folder: str) -> DataFrame:
@@ -496,7 +496,7 @@ def stream_receipt_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Records and series per hour of receipt over the delivery stream."""
     root = scratch_path(spark, "stream-receipts")
     _run(streaming.receipt_counts_job(spark, _stream(spark, folder), f"{root}/ledger", f"{root}/counts", f"{root}/cp"))
-    return spark.read.parquet(f"{root}/counts").drop("_day")
+    return streaming.read_ledger(spark, f"{root}/counts")
 
 
 def stream_series_latest(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,7 +17,7 @@ from periodcast.plans import catalog, stores
 from periodcast.plans.jobs import run_daily_conversion, run_feed_to_report, run_quarterly_report
 from periodcast.sources.csv import read_feed_csv, write_csv
 from periodcast.sources.tables import read_table, table_path
-from periodcast.spec import DAILY_FEED_SCHEMA, FEED_COLUMNS
+from periodcast.spec import DAILY_FEED_SCHEMA, DELIVERIES_SCHEMA, FEED_COLUMNS
 from periodcast.streaming import deliveries as streaming
 from tests.compare import assert_same_rows
 
@@ -119,7 +119,7 @@ def test_stream_ingest_survives_replayed_batch(spark, odd_dir, tmp_root):
     ledger, quarantine = os.path.join(tmp_root, "ledger"), os.path.join(tmp_root, "quarantine")
     # A batch applied before a stop and applied again after the restart adds nothing twice.
     first_file = sorted(glob.glob(os.path.join(source, "*.parquet")))[0]
-    streaming.land_in_ledger(spark, spark.read.parquet(first_file), ledger, quarantine)
+    streaming.land_in_ledger(spark, spark.read.schema(DELIVERIES_SCHEMA).parquet(first_file), ledger, quarantine)
     stream = streaming.read_delivery_stream(spark, source, max_files_per_trigger=1)
     streaming.ingest_job(spark, stream, ledger, quarantine, os.path.join(tmp_root, "cp")).awaitTermination()
     got = spark.read.parquet(ledger)

@@ -165,3 +165,19 @@ def test_command_line_jobs(spark, small_dir, tmp_root):
     main(["quarantine", "--input", table_path(small_dir, "period_feed"), "--clean", clean, "--quarantine", rejects])
     total = read_table(spark, small_dir, "period_feed").count()
     assert spark.read.parquet(clean).count() + spark.read.parquet(rejects).count() == total
+
+
+def test_stream_counts_and_latest_over_many_batches(spark, odd_dir, tmp_root):
+    source = os.path.join(tmp_root, "incoming")
+    table = _split_deliveries(spark, odd_dir, source, pieces=4, order_desc=True)
+    ledger = os.path.join(tmp_root, "ledger")
+    counts_table, latest_table = os.path.join(tmp_root, "counts"), os.path.join(tmp_root, "latest")
+    stream = streaming.read_delivery_stream(spark, source, max_files_per_trigger=1)
+    streaming.receipt_counts_job(spark, stream, ledger, counts_table, os.path.join(tmp_root, "cp1")).awaitTermination()
+    stream = streaming.read_delivery_stream(spark, source, max_files_per_trigger=1)
+    streaming.series_latest_job(
+        spark, stream, os.path.join(tmp_root, "ledger2"), latest_table, os.path.join(tmp_root, "cp2")
+    ).awaitTermination()
+    records = deliveries.ledger_rows(table)
+    assert_same_multiset(streaming.read_ledger(spark, counts_table), streaming.receipt_counts(records))
+    assert_same_rows(spark.read.parquet(latest_table).drop(stores.BUCKET), streaming.series_latest(records).toPandas())

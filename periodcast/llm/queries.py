@@ -4,12 +4,25 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from periodcast.llm import byte_bpe, near_duplicates, packing, repeated_windows, token_counts
+from periodcast.llm import (
+    byte_bpe,
+    near_duplicates,
+    packing,
+    quality_classifier,
+    quality_rules,
+    repeated_windows,
+    shards,
+    surrogates,
+    token_counts,
+)
 from periodcast.sources.tables import table_path
 
+#: Stands in where SURROGATE_KEY is not set; its surrogates are no secret.
+PUBLIC_KEY = "set SURROGATE_KEY to a secret of your own"
+
 
 def read_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(sf_dir, "documents"))
@@ -54,3 +67,42 @@ def documents_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
 def near_duplicates_of_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The group of documents that share 85 % of their four-word shingles, for each document."""
     return near_duplicates.near_duplicate_groups(read_documents(spark, sf_dir), width=4, percent=85)
+
+
+def screened_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Text statistics of each document and whether the quality rules keep it."""
+    return quality_rules.screen_documents(read_documents(spark, sf_dir))
+
+
+def sharded_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All documents in eight shards of near equal bytes."""
+    placed = shards.balanced_shards(read_documents(spark, sf_dir), shards=8)
+    return placed.select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )
+
+
+def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Quality score of each document from a model fitted on four fifths of the labelled ones."""
+    documents = read_documents(spark, sf_dir).select("doc_id", "text")
+    model = quality_classifier.fit(labelled_for_training(spark, sf_dir))
+    scored = quality_classifier.score(documents, model)
+    return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def held_out() -> Column:
+    """Whether a document is kept out of training, by a checksum of its id."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+
+
+def labelled_for_training(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Labelled documents that are not held out: ``doc_id``, ``text`` and ``label``."""
+    labels = spark.read.parquet(table_path(sf_dir, "labels")).where(~held_out())
+    chosen = labels.where("quality is not null").orderBy(F.xxhash64("doc_id")).limit(quality_classifier.TRAINING_ROWS)
+    return read_documents(spark, sf_dir).select("doc_id", "text").join(chosen.select("doc_id", F.col("quality").alias("label")), "doc_id")
+
+
+def documents_with_surrogates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All documents with keyed surrogates in place of personal data."""
+    key = os.environ.get("SURROGATE_KEY", PUBLIC_KEY)
+    return surrogates.replace_personal_data(read_documents(spark, sf_dir).select("doc_id", "text"), key)

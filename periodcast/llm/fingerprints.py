@@ -7,8 +7,6 @@ the other, and how many distinct shingles there are.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column
@@ -29,10 +27,9 @@ def sketch_of(text: str | None, size: int = SKETCH_SIZE, width: int = SHINGLE_WO
 
 
 @F.pandas_udf(T.ArrayType(T.LongType()))
-def bottom_k(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+def bottom_k(texts: pd.Series) -> pd.Series:
     """Fingerprint column of a text column. A null text, or one without words, has an empty one."""
-    for batch in texts:
-        yield pd.Series([sketch_of(text) for text in batch], dtype=object)
+    return pd.Series([sketch_of(text) for text in texts], dtype=object)
 
 
 def merged(left: Column, right: Column, size: int = SKETCH_SIZE) -> Column:

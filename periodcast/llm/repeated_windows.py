@@ -2,7 +2,8 @@
 
 Every window of consecutive words has a Rabin-Karp hash. Spark deals the hashes into buckets, where
 equal ones meet and the smallest document that holds each is found. The windows of later documents
-are repeats, and overlapping ones merge into the longest intervals, which are cut out.
+are repeats. They go back to their documents, where overlapping ones merge into the longest
+intervals, which are cut out.
 """
 
 from __future__ import annotations
@@ -51,11 +52,33 @@ def _later_holders(hashes: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np
     return owners, later
 
 
-def _by_doc(hashes: np.ndarray, docs: np.ndarray) -> tuple[list[int], list[bytes]]:
-    """The documents and the packed hashes of each."""
-    order = np.argsort(docs, kind="stable")
-    keys, starts = np.unique(docs[order], return_index=True)
-    return keys.tolist(), [_pack(part) for part in np.split(hashes[order], starts[1:])] if len(keys) else []
+PACKED = "docs binary, runs binary, hashes binary"
+
+
+def _packed(by: str, numbers: np.ndarray, hashes: np.ndarray, docs: np.ndarray) -> pd.DataFrame:
+    """A row for each number in ``numbers``, with its entries: documents, entries of each, hashes."""
+    order = np.lexsort((docs, numbers))
+    numbers, hashes, docs = numbers[order], hashes[order], docs[order]
+    edges = np.flatnonzero(np.r_[True, numbers[1:] != numbers[:-1]]) if len(order) else order
+    rows = []
+    for start, end in zip(edges.tolist(), [*edges[1:].tolist(), len(order)], strict=False):
+        part = docs[start:end]
+        runs = np.flatnonzero(np.r_[True, part[1:] != part[:-1]])
+        lengths = np.diff(np.r_[runs, len(part)]).astype(np.int32)
+        rows.append((numbers[start], part[runs].tobytes(), lengths.tobytes(), _pack(hashes[start:end])))
+    return pd.DataFrame(rows, columns=[by, "docs", "runs", "hashes"])
+
+
+def _unpacked(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes and documents of packed rows."""
+    runs = np.frombuffer(b"".join(rows["runs"]), dtype=np.int32)
+    docs = np.frombuffer(b"".join(rows["docs"]), dtype=np.int64)
+    return _unpack(b"".join(rows["hashes"])), np.repeat(docs, runs)
+
+
+def _spread(values: np.ndarray, buckets: int) -> np.ndarray:
+    """The bucket of each hash, by its high bits."""
+    return ((values >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int32)
 
 
 def repeated_hashes(documents: DataFrame, key: str, text: str, width: int) -> DataFrame:
@@ -70,37 +93,28 @@ def repeated_hashes(documents: DataFrame, key: str, text: str, width: int) -> Da
             hashes = np.concatenate(each)
             # equal windows in these texts are settled here; one entry of each travels on
             owners, later = _later_holders(hashes, docs)
-            keys, packed = _by_doc(hashes[later], docs[later])
-            yield pd.DataFrame({"bucket": turn % buckets, "docs": [np.int64(k).tobytes() for k in keys], "runs": b"", "hashes": packed})
+            settled = np.full(int(later.sum()), turn % buckets, dtype=np.int32)
+            yield _packed("bucket", settled, hashes[later], docs[later]).assign(settled=True)
             hashes, docs = hashes[owners], docs[owners]
-            bucket = ((hashes >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)
-            order = np.argsort(bucket, kind="stable")
-            numbers, starts = np.unique(bucket[order], return_index=True)
-            rows = []
-            for number, part in zip(numbers.tolist(), np.split(order, starts[1:]), strict=bool(len(numbers))):
-                runs = np.flatnonzero(np.r_[True, np.diff(docs[part]) != 0])
-                lengths = np.diff(np.r_[runs, len(part)]).astype(np.int32)
-                rows.append((number, docs[part][runs].tobytes(), lengths.tobytes(), _pack(hashes[part])))
-            yield pd.DataFrame(rows, columns=["bucket", "docs", "runs", "hashes"])
+            yield _packed("bucket", _spread(hashes, buckets), hashes, docs).assign(settled=False)
 
     def judged(group: pd.DataFrame) -> pd.DataFrame:
-        settled = group["runs"].str.len() == 0
-        known, met = group[settled], group[~settled]
-        keys = [int(np.frombuffer(k, dtype=np.int64)[0]) for k in known["docs"]]
-        packed = known["hashes"].tolist()
-        if len(met):
-            runs = np.frombuffer(b"".join(met["runs"]), dtype=np.int32)
-            docs = np.repeat(np.frombuffer(b"".join(met["docs"]), dtype=np.int64), runs)
-            hashes = _unpack(b"".join(met["hashes"]))
-            _, later = _later_holders(hashes, docs)
-            more_keys, more = _by_doc(hashes[later], docs[later])
-            keys, packed = keys + more_keys, packed + more
-        return pd.DataFrame({key: keys, "repeats": packed})
+        known_hashes, known_docs = _unpacked(group[group["settled"]])
+        hashes, docs = _unpacked(group[~group["settled"]])
+        _, later = _later_holders(hashes, docs)
+        hashes, docs = np.r_[known_hashes, hashes[later]], np.r_[known_docs, docs[later]]
+        return _packed("home", _spread(mixed(docs.view(np.uint64)), buckets), hashes, docs)
+
+    def gathered(group: pd.DataFrame) -> pd.DataFrame:
+        hashes, docs = _unpacked(group)
+        order = np.argsort(docs, kind="stable")
+        keys, starts = np.unique(docs[order], return_index=True)
+        return pd.DataFrame({key: keys, "repeats": [_pack(part) for part in np.split(hashes[order], starts[1:])]})
 
     rows = documents.select(F.col(key).cast("long").alias(key), text).where(F.col(key).isNotNull() & F.col(text).isNotNull())
-    met = rows.mapInPandas(dealt, "bucket int, docs binary, runs binary, hashes binary").groupBy("bucket")
-    found = met.applyInPandas(judged, f"`{key}` long, repeats binary")
-    return found.groupBy(key).agg(F.collect_list("repeats").alias("repeats"))
+    met = rows.mapInPandas(dealt, f"bucket int, {PACKED}, settled boolean").groupBy("bucket")
+    found = met.applyInPandas(judged, f"home int, {PACKED}").groupBy("home")
+    return found.applyInPandas(gathered, f"`{key}` long, repeats binary")
 
 
 def covered_words(repeated: np.ndarray, n_words: int, width: int) -> np.ndarray:
@@ -135,7 +149,7 @@ def remove_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text"
                     texts.append(value), removals.append(0), spans.append([])
                     continue
                 hashes = mixed(window_hashes(word_hashes(words), width)) & HASH_MASK
-                gone = covered_words(np.isin(hashes, _unpack(b"".join(found))), len(words), width)
+                gone = covered_words(np.isin(hashes, _unpack(found)), len(words), width)
                 kept = np.flatnonzero(~gone).tolist()
                 pieces = _WORD_AND_SPACE_BEFORE.findall(value.encode("utf-8", "replace"))
                 texts.append(b"".join([pieces[i] for i in kept]).decode() if len(kept) < len(words) else value)

@@ -14,6 +14,8 @@ newer than the row it would replace.
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -111,8 +113,13 @@ def upsert_merge(feed: DataFrame, deliveries: DataFrame) -> DataFrame:
 
 
 def point_in_time(feed: DataFrame, deliveries: DataFrame, as_of) -> DataFrame:
-    """The period feed as known at ``as_of``: only records received at or before it apply."""
-    known = deliveries.where(F.col("RECEIVED_AT") <= F.lit(as_of).cast("timestamp"))
+    """The period feed as known at ``as_of``: only records received at or before it apply.
+
+    ``as_of`` is a datetime or ISO text; without a zone it is in UTC, whatever the session's zone.
+    """
+    moment = datetime.fromisoformat(as_of) if isinstance(as_of, str) else as_of
+    moment = moment if moment.tzinfo else moment.replace(tzinfo=UTC)
+    known = deliveries.where(F.col("RECEIVED_AT") <= F.lit(moment))
     return upsert_merge(feed, known)
 
 

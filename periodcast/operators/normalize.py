@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DateType, DoubleType, StringType, StructType
+from pyspark.sql.types import DataType, DoubleType, StringType, StructType
 
 from periodcast.functions.parse import parse_amount, parse_period_end
 from periodcast.spec import (
@@ -77,28 +77,16 @@ def align_to_feed_schema(
     DAY_DATE, as the forecast operators expect of loaded rows; ``extra`` names further
     columns of ``daily_rows`` to keep at the end.
     """
-    present = set(daily_rows.columns)
-    cols = []
-    for field in feed_schema.fields:
-        name = field.name
-        if name == PERIODEND:
-            if isinstance(field.dataType, DateType):
-                col = F.col("DAY_DATE")
-            else:
-                col = F.date_format("DAY_DATE", "yyyy-MM-dd")
-        elif name == DURATION:
-            col = F.lit(DAY_LABEL)
-        elif name in (VALUE, CUMULATIVEVALUE):
-            col = F.col(name).cast(DoubleType())
-        elif name in present:
-            col = F.col(name)
-        else:
-            col = F.lit(None).cast(field.dataType)
-        cols.append(col.alias(name))
-    if keep_day:
-        cols.append(F.col("DAY_DATE"))
-    cols.extend(F.col(c) for c in extra)
-    return daily_rows.select(*cols)
+    day_level = daily_rows.withColumns(
+        {
+            DURATION: F.lit(DAY_LABEL),
+            PERIODEND: F.col("DAY_DATE").cast(feed_schema[PERIODEND].dataType),
+            VALUE: F.col(VALUE).cast(DoubleType()),
+            CUMULATIVEVALUE: F.col(CUMULATIVEVALUE).cast(DoubleType()),
+        }
+    )
+    complete = ensure_columns(day_level, {field.name: field.dataType for field in feed_schema})
+    return complete.select(*feed_schema.names, *(["DAY_DATE"] if keep_day else []), *extra)
 
 
 def ensure_columns(df: DataFrame, columns: dict[str, DataType]) -> DataFrame:

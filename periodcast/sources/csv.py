@@ -7,9 +7,9 @@ Writes always replace the target's earlier contents. The writer is parallel by d
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSXXX"
 
@@ -19,11 +19,12 @@ def read_feed_csv(
 ) -> DataFrame:
     """Read a folder or file of CSV with a header.
 
-    With ``schema`` the columns take its names and types in its order; without it the
-    types are inferred from the text (an extra pass over the data): integers, doubles,
-    dates and timestamps, anything else or an all-empty column as string. Blanks around
-    values are kept. ``multiline`` allows quoted values spanning lines, at the cost of
-    reading each file in one task.
+    With ``schema``, columns are found by their names in the header, whatever their order, and
+    take its types; one that the header lacks is null, and further columns follow as text. Text
+    that does not fit its type is null. Without ``schema`` the types are inferred from the text
+    (an extra pass over the data): integers, doubles, dates and timestamps, anything else or an
+    all-empty column as string. Blanks around values are kept. ``multiline`` allows quoted values
+    spanning lines, at the cost of reading each file in one task.
     """
     reader = (
         spark.read.option("header", True)
@@ -31,9 +32,17 @@ def read_feed_csv(
         .option("mode", "PERMISSIVE")
         .option("multiLine", multiline)
     )
-    if schema is not None:
-        return reader.schema(schema).csv(path)
-    return reader.option("inferSchema", True).option("preferDate", True).csv(path)
+    if schema is None:
+        return reader.option("inferSchema", True).option("preferDate", True).csv(path)
+    text = reader.csv(path)
+
+    def typed(name: str, kind: DataType) -> Column:
+        if name not in text.columns:
+            return F.lit(None).cast(kind).alias(name)
+        return F.col(f"`{name}`").try_cast(kind).alias(name)
+
+    further = [F.col(f"`{name}`") for name in text.columns if name not in schema.names]
+    return text.select(*[typed(field.name, field.dataType) for field in schema], *further)
 
 
 def write_csv(df: DataFrame, path: str, single_file: bool = False, num_files: int | None = None) -> None:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from periodcast.sources.csv import read_feed_csv
 from periodcast.spec import TABLE_SCHEMAS
 
 
@@ -27,16 +28,15 @@ def read_table(spark: SparkSession, folder: str, name: str, fmt: str = "parquet"
     if fmt == "parquet":
         return spark.read.schema(schema).parquet(table_path(folder, name))
     if fmt == "csv":
-        return spark.read.schema(schema).option("header", True).csv(f"{folder.rstrip('/')}/{name}.csv")
+        return read_feed_csv(spark, f"{folder.rstrip('/')}/{name}.csv", schema)
     raise ValueError(f"unsupported format {fmt!r}")
 
 
 def read_path(spark: SparkSession, path: str, name: str, fmt: str = "parquet") -> DataFrame:
     """Read a table stored at ``path`` with the declared schema of table ``name``."""
     schema = TABLE_SCHEMAS[name]
-    reader = spark.read.schema(schema)
     if fmt == "parquet":
-        return reader.parquet(path)
+        return spark.read.schema(schema).parquet(path)
     if fmt == "csv":
-        return reader.option("header", True).csv(path)
+        return read_feed_csv(spark, path, schema)
     raise ValueError(f"unsupported format {fmt!r}")

@@ -10,7 +10,6 @@ from __future__ import annotations
 import base64
 import functools
 import heapq
-from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,8 +19,8 @@ from pyspark.sql import DataFrame
 from periodcast.llm.pieces import PartCache
 from periodcast.llm.text import in_chunks
 
-#: Between pieces, where no pair may form.
-GAP = -1
+#: Between pieces, where no pair may form, and in place of a token that a merge took.
+GAP, TAKEN = -1, -2
 
 
 def read_ranks(file_text: str) -> dict[bytes, int]:
@@ -30,44 +29,70 @@ def read_ranks(file_text: str) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in pairs}
 
 
+def byte_pairs(raw: np.ndarray, gaps: np.ndarray) -> Iterator[tuple[int, int, list[int]]]:
+    """Each pair of neighbouring bytes with its places, leaving out pairs across ``gaps``."""
+    pairs = raw[:-1].astype(np.int32) << 8 | raw[1:]
+    pairs[gaps[:-1]] = pairs[gaps[1:] - 1] = GAP
+    order = np.argsort(pairs, kind="stable")
+    found, starts = np.unique(pairs[order], return_index=True)
+    for pair, places in zip(found.tolist(), np.split(order, starts[1:]), strict=True):
+        if pair != GAP:
+            yield pair >> 8, pair & 255, places.tolist()
+
+
 def encode_pieces(pieces: list[bytes], ranks: dict[bytes, int], tokens: dict[int, bytes]) -> list[bytes]:
     """Token ids of each piece, packed as little-endian unsigned 32-bit integers."""
-    single = [ranks[bytes([b])] for b in range(256)]
-    ids: list[int] = [GAP]
-    for piece in pieces:
-        ids.extend(map(single.__getitem__, piece))
-        ids.append(GAP)
+    if not pieces:
+        return []
+    single = np.array([ranks[bytes([b])] for b in range(256)])
+    gaps = np.cumsum([0, *(len(piece) + 1 for piece in pieces)])
+    raw = np.frombuffer(b"\0".join([b"", *pieces, b""]), dtype=np.uint8)
+    first = single[raw]
+    first[gaps] = GAP
+    ids: list[int] = first.tolist()
     following = list(range(1, len(ids) + 1))
     previous = list(range(-1, len(ids) - 1))
     made: dict[tuple[int, int], int | None] = {}  # the token that a pair merges into
-    places: dict[tuple[int, int], list[int]] = defaultdict(list)
+    places: dict[tuple[int, int], list[int]] = {}
     queue: list[tuple[int, tuple[int, int]]] = []
 
+    for left, right, found in byte_pairs(raw, gaps):
+        pair = (ids[found[0]], ids[found[0] + 1])
+        made[pair] = ranks.get(bytes([left, right]))
+        if made[pair] is not None:
+            places[pair] = found
+            queue.append((made[pair], pair))
+    heapq.heapify(queue)
+
     def register(pair: tuple[int, int], place: int) -> None:
+        if pair in places:
+            places[pair].append(place)
+            return
         if pair not in made:
-            made[pair] = None if GAP in pair else ranks.get(tokens[pair[0]] + tokens[pair[1]])
+            made[pair] = ranks.get(tokens[pair[0]] + tokens[pair[1]])
         if made[pair] is not None:
-            if not places[pair]:
-                heapq.heappush(queue, (made[pair], pair))
-            places[pair].append(place)
+            places[pair] = [place]
+            heapq.heappush(queue, (made[pair], pair))
 
-    for place, pair in enumerate(zip(ids, ids[1:], strict=False)):
-        register(pair, place)
     while queue:
         token, pair = heapq.heappop(queue)
-        for place in sorted(places.pop(pair, ())):
+        left, right = pair
+        for place in sorted(places.pop(pair)):
             after = following[place]
-            if (ids[place], ids[after] if after < len(ids) else GAP) != pair:
+            if ids[place] != left or ids[after] != right:
                 continue  # an earlier merge took one of the two
-            ids[place], ids[after] = token, GAP - 1
+            ids[place], ids[after] = token, TAKEN
             following[place] = end = following[after]
             previous[end] = place
-            register((ids[previous[place]], token), previous[place])
-            register((token, ids[end]), place)
-    left = np.array(ids, dtype=np.int64)
-    left = left[left != GAP - 1]
-    cuts = np.flatnonzero(left == GAP)
-    packed, starts = left.astype("<u4").tobytes(), (cuts[:-1] + 1) * 4
+            before = previous[place]
+            if ids[before] != GAP:
+                register((ids[before], token), before)
+            if ids[end] != GAP:
+                register((token, ids[end]), place)
+    left_over = np.array(ids, dtype=np.int64)
+    left_over = left_over[left_over != TAKEN]
+    cuts = np.flatnonzero(left_over == GAP)
+    packed, starts = left_over.astype("<u4").tobytes(), (cuts[:-1] + 1) * 4
     return [packed[a:b] for a, b in zip(starts.tolist(), (cuts[1:] * 4).tolist(), strict=True)]
 
 

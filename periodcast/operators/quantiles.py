@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -25,32 +25,20 @@ def grouped_quantiles(
     names: Sequence[str],
     accuracy: int = 10000,
     slack: float = 0.01,
-    weighted: DataFrame | None = None,
-    weight: str | None = None,
 ) -> DataFrame:
-    """Per ``group``: ``n`` (exact count of non-null ``value``) and one column per fraction.
-
-    The sketch is built from ``rows``. The exact pass may instead read ``weighted``, the same
-    values stated once with a ``weight`` column counting their copies (a period's daily
-    value with its number of days, say), which is much smaller than the expanded rows.
-    """
+    """Per ``group``: ``n`` (exact count of non-null ``value``) and one column per fraction."""
     data = rows.where(F.col(value).isNotNull()).select(group, value)
     sketch = data.groupBy(group).agg(F.percentile_approx(value, list(fractions), accuracy).alias("_q"))
     candidates = sketch.select(group, *[F.col("_q")[i].alias(f"_c{i}") for i in range(len(fractions))])
-    if weighted is None:
-        counted, copies = data, F.lit(1)
-    else:
-        counted = weighted.where(F.col(value).isNotNull()).select(group, value, weight)
-        copies = F.col(weight)
-    joined = counted.join(candidates, group)
+    joined = data.join(candidates, group)
     counts = joined.groupBy(group).agg(
-        F.sum(copies).alias("n"),
+        F.count("*").alias("n"),
         *[
             agg
             for i in range(len(fractions))
             for agg in (
-                F.sum(F.when(F.col(value) <= F.col(f"_c{i}"), copies).otherwise(0)).alias(f"_le{i}"),
-                F.sum(F.when(F.col(value) < F.col(f"_c{i}"), copies).otherwise(0)).alias(f"_lt{i}"),
+                F.sum(F.when(F.col(value) <= F.col(f"_c{i}"), 1).otherwise(0)).alias(f"_le{i}"),
+                F.sum(F.when(F.col(value) < F.col(f"_c{i}"), 1).otherwise(0)).alias(f"_lt{i}"),
                 F.max(F.when(F.col(value) < F.col(f"_c{i}"), F.col(value))).alias(f"_below{i}"),
             )
         ],
@@ -65,6 +53,24 @@ def grouped_quantiles(
     return merged.select(group, F.col("n").cast("long").alias("n"), *picks)
 
 
+#: Slices of the values between a number and its double.
+SLICES_PER_DOUBLING = 64
+
+
+def value_slice(value: Column) -> Column:
+    """The number of the slice of the number line that holds ``value``, rising with it."""
+    number = value.cast("double")
+    size = F.abs(number)
+    # the smallest double is about 2 ** -1074, so sizes above zero give a number above zero
+    magnitude = F.floor((F.log2(size) + 1100) * SLICES_PER_DOUBLING)
+    return (
+        F.when(F.isnan(number) | (number == float("inf")), F.lit(2**31))
+        .when(number == float("-inf"), F.lit(-(2**31)))
+        .when(number == 0, F.lit(0))
+        .otherwise(magnitude * F.signum(number).cast("long"))
+    )
+
+
 def ranked_values(
     rows: DataFrame, group: str | Sequence[str], value: str, weight: str | None = None
 ) -> DataFrame:
@@ -73,21 +79,14 @@ def ranked_values(
     Returns one row per (group, distinct value) with ``_w`` (its number of copies, or summed
     ``weight``), ``cum_lt`` and ``cum_le`` (how many values lie below it and at or below it)
     and ``n`` (the group's count). Equal values are first combined with a map-side
-    aggregate; the distinct values are then range-partitioned by (group, value), so one
-    heavy group is spread over many ordered partitions. Each partition's per-group totals
-    give offsets, and the running count runs within (group, partition) slices only.
+    aggregate. The values of a group are then ranked slice by slice of the number line, so a
+    heavy group is spread over many tasks; the slices' totals give each slice its first rank.
     """
     keys = [group] if isinstance(group, str) else list(group)
     copies = F.col(weight) if weight is not None else F.lit(1)
-    distinct = (
-        rows.where(F.col(value).isNotNull())
-        .groupBy(*keys, value)
-        .agg(F.sum(copies).cast("long").alias("_w"))
-    )
-    ranged = distinct.repartitionByRange(*[F.col(k) for k in keys], F.col(value)).withColumn(
-        "_part", F.spark_partition_id()
-    )
-    slices = ranged.groupBy(*keys, "_part").agg(F.sum("_w").alias("_slice"))
+    stated = rows.where(F.col(value).isNotNull()).withColumn("_part", value_slice(F.col(value)))
+    distinct = stated.groupBy(*keys, "_part", value).agg(F.sum(copies).cast("long").alias("_w"))
+    slices = stated.groupBy(*keys, "_part").agg(F.sum(copies).cast("long").alias("_slice"))
     earlier = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy(*keys)
     offsets = slices.select(
@@ -99,7 +98,7 @@ def ranked_values(
     within = Window.partitionBy(*keys, "_part").orderBy(value).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    running = ranged.withColumn("_run", F.sum("_w").over(within))
+    running = distinct.withColumn("_run", F.sum("_w").over(within))
     ranked = running.join(offsets, [*keys, "_part"])
     return ranked.select(
         *keys,

@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
+import pytest
+from pyspark.sql import functions as F
 
 from periodcast.plans import catalog
 from periodcast.plans import reference_sql as ref
@@ -96,3 +100,28 @@ def test_exact_medians_and_weighted_quantiles_match_brute_force(spark):
                 assert (q - 0.01) * n <= at_most <= (q + 0.01) * n + 1, (g, col, got)
             else:
                 assert got == expanded[max(int(np.ceil(q * n)) - 1, 0)]
+
+
+@pytest.mark.parametrize("reuse", ["true", "false"])
+def test_median_of_a_million_values_does_not_depend_on_exchange_reuse(spark, reuse):
+    from periodcast.operators.quantiles import exact_medians
+
+    before = spark.conf.get("spark.sql.exchange.reuse")
+    spark.conf.set("spark.sql.exchange.reuse", reuse)
+    try:
+        shuffled = (F.col("id") * 7919) % 1_000_000
+        rows = spark.range(1_000_000).select(F.lit("g").alias("g"), ((shuffled - 400_000) / 1000).alias("v"))
+        (row,) = exact_medians(rows, "g", "v").collect()
+    finally:
+        spark.conf.set("spark.sql.exchange.reuse", before)
+    assert row["median"] == pytest.approx(99.9995, abs=1e-9)
+
+
+def test_value_slices_rise_with_the_value(spark):
+    from periodcast.operators.quantiles import value_slice
+
+    values = [-math.inf, -1e300, -2.5, -2.0, -5e-324, 0.0, 5e-324, 1e-9, 1.0, 1.5, 1e300, math.inf, math.nan]
+    rows = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, v double")
+    slices = [r["s"] for r in rows.select("i", value_slice(F.col("v")).alias("s")).orderBy("i").collect()]
+    assert slices == sorted(slices)
+    assert len(set(slices)) == len(values) - 1  # infinity and not-a-number share the last slice

@@ -8,8 +8,10 @@ from __future__ import annotations
 
 import functools
 import os
+import struct
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import accumulate, chain, pairwise
 
 import numpy as np
 import pandas as pd
@@ -92,7 +94,10 @@ class WordTokens:
         if len(self.known) + len(missing) > KNOWN_WORDS:
             self.known = {word: self.known[word] for word in wanted.difference(missing)}
         encoded = self.tokenizer.encode_batch_fast([w.decode() for w in missing], add_special_tokens=False)
-        self.known.update((w, np.array(e.ids, dtype="<u4").tobytes()) for w, e in zip(missing, encoded, strict=True))
+        id_lists = [e.ids for e in encoded]
+        packed = struct.pack(f"<{sum(map(len, id_lists))}I", *chain.from_iterable(id_lists))
+        ends = [4 * end for end in accumulate(map(len, id_lists), initial=0)]
+        self.known.update((word, packed[a:b]) for word, (a, b) in zip(missing, pairwise(ends), strict=True))
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
 

@@ -89,7 +89,7 @@ class WordTokens:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         split = [words_of(text) for text in texts]
-        wanted = {word for words in split for word in words}
+        wanted = set().union(*split)
         missing = list(wanted.difference(self.known))
         if len(self.known) + len(missing) > KNOWN_WORDS:
             self.known = {word: self.known[word] for word in wanted.difference(missing)}

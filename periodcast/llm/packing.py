@@ -7,11 +7,13 @@ shorter documents, go from long to short into the open window that they fill mos
 from __future__ import annotations
 
 import functools
+import json
 import os
+import string
 import struct
 from collections import defaultdict
 from collections.abc import Iterator
-from itertools import accumulate, chain, pairwise
+from itertools import chain, compress, pairwise
 
 import numpy as np
 import pandas as pd
@@ -24,7 +26,12 @@ from periodcast.llm.text import in_chunks, words_of
 #: Tokens that a task holds back to pack together, which bounds its memory.
 POOL_TOKENS = 6_000_000
 #: Words whose token ids a Python worker remembers.
-KNOWN_WORDS = 500_000
+KNOWN_WORDS = 1_000_000
+#: New words that reach the tokenizer in one line.
+LINE_WORDS = 100
+#: The bytes that make up the UTF-8 of letters to U+00FF, and signs that a vocabulary keeps apart from letters.
+LETTERS = string.ascii_letters.encode() + "".join(map(chr, {*range(0xC0, 0x100)} - {0xD7, 0xF7})).encode()
+SIGNS = b",.!?;:%*#$"
 
 
 class OpenWindows:
@@ -79,13 +86,50 @@ class WordTokens:
     """Packed token ids of texts under a vocabulary that drops white space.
 
     Such a vocabulary encodes each white-space separated word by itself, so the ids of a word
-    seen before are looked up and only new words reach the tokenizer.
+    seen before are looked up and only new words reach the tokenizer. Signs after the letters of a
+    word are tokens of their own, so new words that differ only in them or in case share the work.
     """
 
     def __init__(self, vocabulary: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs one task per core
         self.tokenizer = Tokenizer.from_str(vocabulary)
+        suffix = json.loads(vocabulary)["model"].get("end_of_word_suffix")
+        tokens = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(tokens.values()) + 1, dtype=bool)
+        self.ends_word[[i for token, i in tokens.items() if suffix and token.endswith(suffix)]] = True
         self.known: dict[bytes, bytes] = {}
+        self.known_parts: dict[bytes, bytes] = {}
+
+    def _encode_each(self, words: list[bytes]) -> list[bytes]:
+        encoded = self.tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)
+        return [struct.pack(f"<{len(e.ids)}I", *e.ids) for e in encoded]
+
+    def _encode_letters(self, words: list[bytes]) -> list[bytes]:
+        """Ids of words made of letters, many to a line; the tokens that end a word part them."""
+        lines = [b" ".join(words[i : i + LINE_WORDS]).decode() for i in range(0, len(words), LINE_WORDS)]
+        encoded = self.tokenizer.encode_batch_fast(lines, add_special_tokens=False)
+        ids = np.fromiter(chain.from_iterable(e.ids for e in encoded), dtype="<u4")
+        ends = 4 * (np.flatnonzero(self.ends_word[ids]) + 1)
+        if len(ends) != len(words):  # the vocabulary does not mark the ends of words
+            return self._encode_each(words)
+        packed = ids.tobytes()
+        return [packed[a:b] for a, b in pairwise([0, *ends.tolist()])]
+
+    def _learn(self, words: list[bytes]) -> None:
+        """Add the ids of new words to those known."""
+        stems = [word.rstrip(SIGNS).lower() for word in words]
+        plain = [stem != b"" and not stem.translate(None, LETTERS) for stem in stems]
+        if len(self.known_parts) > KNOWN_WORDS:
+            self.known_parts = {}
+        letters = list(set(compress(stems, plain)).difference(self.known_parts))
+        self.known_parts.update(zip(letters, self._encode_letters(letters), strict=True))
+        signs = list({word[len(stem) :] for word, stem in compress(zip(words, stems, strict=True), plain)}.difference(self.known_parts))
+        self.known_parts.update(zip(signs, self._encode_each(signs), strict=True))
+        parts = self.known_parts
+        for word, stem in compress(zip(words, stems, strict=True), plain):
+            self.known[word] = parts[stem] + parts[word[len(stem) :]]
+        others = [word for word, is_plain in zip(words, plain, strict=True) if not is_plain]
+        self.known.update(zip(others, self._encode_each(others), strict=True))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         split = [words_of(text) for text in texts]
@@ -93,11 +137,7 @@ class WordTokens:
         missing = list(wanted.difference(self.known))
         if len(self.known) + len(missing) > KNOWN_WORDS:
             self.known = {word: self.known[word] for word in wanted.difference(missing)}
-        encoded = self.tokenizer.encode_batch_fast([w.decode() for w in missing], add_special_tokens=False)
-        id_lists = [e.ids for e in encoded]
-        packed = struct.pack(f"<{sum(map(len, id_lists))}I", *chain.from_iterable(id_lists))
-        ends = [4 * end for end in accumulate(map(len, id_lists), initial=0)]
-        self.known.update((word, packed[a:b]) for word, (a, b) in zip(missing, pairwise(ends), strict=True))
+        self._learn(missing)
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
 

@@ -83,6 +83,18 @@ def test_byte_bpe_matches_the_library_and_round_trips(odd_documents):
         assert bytes(row["decoded"]).decode() == text
 
 
+def test_word_by_word_encoding_equals_the_tokenizer():
+    # texts made up from pieces that meet at the borders of words, letters, signs and special tokens
+    path = vocabulary("word_bpe_49k.json")
+    pieces = ["a", "B", "É", "×", "ß", "İ", "H", "\u0331", "\u0301", "'s", "'", "<|endoftext|>", "<|ENDOFTEXT|>", ",", ".", "#", " ", "\n", "\u2003", "1", "中", "ж", "|>", "<|"]
+    chance = random.Random(5)
+    texts = ["".join(chance.choices(pieces, k=chance.randint(0, 9))) for _ in range(5000)]
+    with open(path, encoding="utf-8") as file:
+        encoded = packing.WordTokens(file.read()).encode(texts)
+    expected = Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)
+    assert encoded == [np.array(e.ids, dtype="<u4").tobytes() for e in expected]
+
+
 def test_packing_loses_no_token(odd_documents, no_documents):
     path = vocabulary("word_bpe_49k.json")
     library = Tokenizer.from_file(path)

@@ -1,0 +1,39 @@
+"""Series whose preferred cadence changes with new deliveries, and the days that this moves."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from periodcast.operators.cadence import preferred_cadence
+from periodcast.operators.resample import daily_rows
+from periodcast.spec import DURATION, SERIES_KEYS, VALUE
+
+
+def _daily_totals(feed: DataFrame, series: DataFrame, name: str) -> DataFrame:
+    """Converted value per day of the given series, under the column ``name``."""
+    rows = daily_rows(feed.join(series.select(*SERIES_KEYS), list(SERIES_KEYS), "left_semi"))
+    return rows.where(F.col("DAY_DATE").isNotNull()).groupBy(*SERIES_KEYS, "DAY_DATE").agg(F.sum(VALUE).alias(name))
+
+
+def cadence_changes(before: DataFrame, after: DataFrame, rel_tol: float = 1e-9) -> DataFrame:
+    """Compare two states of a period feed, series by series.
+
+    A series with a complete key that is in both and prefers another label in ``after`` has a row for
+    each day whose converted value differs, a day that only one of them reaches included, or a
+    single row with a null day if none does. Only such series are converted.
+    """
+    labels = [
+        preferred_cadence(feed.dropna(subset=list(SERIES_KEYS))).select(*SERIES_KEYS, F.col(DURATION).alias(name))
+        for feed, name in ((before, "old_duration"), (after, "new_duration"))
+    ]
+    changed = labels[0].join(labels[1], list(SERIES_KEYS)).where(~F.col("old_duration").eqNullSafe(F.col("new_duration")))
+    old, new = F.col("old_value"), F.col("new_value")
+    days = _daily_totals(before, changed, "old_value").join(
+        _daily_totals(after, changed, "new_value"), [*SERIES_KEYS, "DAY_DATE"], "full_outer"
+    )
+    apart = F.abs(new - old) > rel_tol * F.greatest(F.abs(old), F.abs(new))
+    moved = days.where((old.isNull() != new.isNull()) | apart)
+    return changed.join(moved, list(SERIES_KEYS), "left").select(
+        *SERIES_KEYS, "old_duration", "new_duration", "DAY_DATE", "old_value", "new_value"
+    )

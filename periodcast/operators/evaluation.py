@@ -179,3 +179,19 @@ def accuracy_by_cadence(report: DataFrame, preferred: DataFrame) -> DataFrame:
         F.avg(err).alias("mean_abs_error"),
         F.max(err).alias("max_abs_error"),
     )
+
+
+def seasonal_stability(metrics: DataFrame) -> DataFrame:
+    """How far each quarter's path departs from that of the same quarter a year earlier.
+
+    Rows of the two quarters are matched by their ordinal where both have a proportion. A
+    quarter without a match has no row. One window over (series, quarter of year, ordinal).
+    """
+    known = metrics.dropna(subset=[*SERIES_KEYS, "quarter_start", "quarter_proportion"])
+    same_place = Window.partitionBy(*SERIES_KEYS, F.quarter("quarter_start"), "day_of_quarter").orderBy("quarter_start")
+    paired = known.withColumn("_before", F.lag(F.struct("quarter_start", "quarter_proportion")).over(same_place))
+    matched = paired.where(F.col("_before.quarter_start") == F.add_months("quarter_start", -12))
+    gap = F.abs(F.col("quarter_proportion") - F.col("_before.quarter_proportion"))
+    return matched.groupBy(*SERIES_KEYS, "quarter_start").agg(
+        F.count("*").alias("shared_days"), F.avg(gap).alias("mean_gap"), F.max(gap).alias("max_gap")
+    )

@@ -229,3 +229,32 @@ def snapshot_forecasts(
     """
     rows = marked_forecasts(loaded, weight, (months,), curve)
     return rows.drop(f"_first_{months}")
+
+
+def current_quarter_forecast(metrics: DataFrame, weight: float = DEFAULT_WEIGHT) -> DataFrame:
+    """Forecast each series' latest quarter from its newest day row.
+
+    The seasonal part rests on the same quarter of earlier years only; without it the run-rate
+    stands alone. Rows need a complete series key and a day; a null sum so far has no estimates.
+    """
+    rows = with_prior_curve(metrics.dropna(subset=[*SERIES_KEYS, "quarter_start"]))
+    fields = ["quarter_start", "day_of_quarter", "DAY_DATE", "quarter_end", "days_in_quarter"]
+    fields += ["quarter_to_date_value", "avg_cum_prop", "CUMULATIVEVALUE"]
+    newest = rows.groupBy(*SERIES_KEYS).agg(F.max(F.struct(*fields)).alias("_row")).select(*SERIES_KEYS, "_row.*")
+    so_far, run_rate, seasonal = F.col("quarter_to_date_value"), F.col("run_rate"), F.col("seasonal")
+    return (
+        newest.withColumn("run_rate", so_far / F.col("day_of_quarter") * F.col("days_in_quarter"))
+        .withColumn("seasonal", F.when(F.col("avg_cum_prop") > 0, so_far / F.col("avg_cum_prop")))
+        .withColumn("forecast", F.coalesce(weight * run_rate + (1 - weight) * seasonal, run_rate))
+        .select(
+            *SERIES_KEYS,
+            F.col("DAY_DATE").alias("AS_OF_DATE"),
+            "quarter_end",
+            F.datediff("quarter_end", "DAY_DATE").alias("days_left"),
+            "quarter_to_date_value",
+            "run_rate",
+            "seasonal",
+            "forecast",
+            (F.col("CUMULATIVEVALUE") - so_far + F.col("forecast")).alias("forecast_level"),
+        )
+    )

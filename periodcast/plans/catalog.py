@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from periodcast.operators import (
     cadence,
+    cadence_changes,
+    daily_repair,
     deliveries,
     evaluation,
     forecast,
@@ -22,8 +24,8 @@ from periodcast.operators import (
     report,
     resample,
 )
-from periodcast.plans import stores
-from periodcast.plans.jobs import quarterly_report
+from periodcast.plans import delivery_jobs, stores
+from periodcast.plans.jobs import quarterly_report, write_table
 from periodcast.sources import csv
 from periodcast.sources.csv import empty_text_as_null
 from periodcast.sources.scratch import scratch_path
@@ -557,3 +559,51 @@ def mid_quarter_flag(spark: SparkSession, folder: str) -> DataFrame:
         F.col("DAY_DATE").alias("AS_OF_DATE"),
         forecast.is_mid_quarter().alias("is_mid_quarter"),
     )
+
+
+# --- feeds kept current and in repair --------------------------------------------------
+
+
+def delivery_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Apply the deliveries to a stored period feed; return what became of each record."""
+    root = scratch_path(spark, "delivery-run")
+    stores.create_feed_store(_feed(spark, folder), f"{root}/feed")
+    delivery_jobs.run_deliveries(spark, f"{root}/feed", _deliveries(spark, folder), f"{root}/quarantine", f"{root}/log")
+    return spark.read.parquet(f"{root}/log").select("RECORD_ID", "BATCH_ID", "outcome", "replaced_rows")
+
+
+def daily_report_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Apply day-level deliveries to a stored day-level feed; return its forecast report."""
+    root = scratch_path(spark, "daily-report")
+    stores.create_feed_store(read_table(spark, folder, "daily_feed"), f"{root}/feed")
+    arrived = read_table(spark, folder, "daily_deliveries")
+    delivery_jobs.run_deliveries(spark, f"{root}/feed", arrived, f"{root}/quarantine", f"{root}/log", label="Day")
+    write_table(quarterly_report(stores.read_store(spark, f"{root}/feed")), f"{root}/report")
+    return spark.read.parquet(f"{root}/report")
+
+
+def current_quarter_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Each series' quarter in progress, forecast from its newest delivered day."""
+    arrived = read_table(spark, folder, "daily_deliveries").where(F.col("DURATION") == "Day")
+    merged = normalize.load_daily_feed(deliveries.upsert_merge(read_table(spark, folder, "daily_feed"), arrived))
+    narrow = merged.select(*SERIES_KEYS, "DAY_DATE", "VALUE", "CUMULATIVEVALUE")
+    return forecast.current_quarter_forecast(quarters.quarter_metrics(narrow, tie_break=()))
+
+
+def daily_feed_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """The day-level feed with one row per series and day, gaps filled from the levels."""
+    return daily_repair.repair_days(_loaded(spark, folder))
+
+
+def seasonal_stability(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each quarter's path departs from the same quarter a year earlier."""
+    return evaluation.seasonal_stability(_metrics(spark, folder))
+
+
+def cadence_change_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Series whose preferred cadence changes with the deliveries and backfills, and the days that move."""
+    feed = _feed(spark, folder)
+    # the two tables number their records separately: even and odd ids keep them apart
+    late = read_table(spark, folder, "cadence_backfills").withColumn("RECORD_ID", F.col("RECORD_ID") * 2 + 1)
+    arrived = _deliveries(spark, folder).withColumn("RECORD_ID", F.col("RECORD_ID") * 2).unionByName(late)
+    return cadence_changes.cadence_changes(feed, deliveries.upsert_merge(feed, arrived))

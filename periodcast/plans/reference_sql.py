@@ -563,15 +563,15 @@ SELECT *, {parse_date('PERIODEND')} AS PERIODEND_DATE,
 FROM ({_DISTINCT_RECORDS})"""
 
 
-def _merged(received_filter: str = "TRUE") -> str:
+def _merged(received_filter: str = "TRUE", feed: str = "period_feed", records: str = _DISTINCT_RECORDS) -> str:
     return f"""
-WITH recs AS (SELECT *, {parse_date('PERIODEND')} AS d FROM ({_DISTINCT_RECORDS}) WHERE {received_filter}),
+WITH recs AS (SELECT *, {parse_date('PERIODEND')} AS d FROM ({records}) WHERE {received_filter}),
 keyed AS (SELECT * FROM recs WHERE TICKER IS NOT NULL AND INDEXNAME IS NOT NULL AND DURATION IS NOT NULL
           AND d IS NOT NULL),
 win AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY TICKER, INDEXNAME, DURATION, d
                                                     ORDER BY RECEIVED_AT DESC, RECORD_ID DESC) AS rn
                        FROM keyed) WHERE rn = 1),
-base AS (SELECT *, {parse_date('PERIODEND')} AS d FROM period_feed)
+base AS (SELECT *, {parse_date('PERIODEND')} AS d FROM {feed})
 SELECT {_RAW} FROM base b
 WHERE NOT EXISTS (SELECT 1 FROM win w WHERE w.TICKER = b.TICKER AND w.INDEXNAME = b.INDEXNAME
                   AND w.DURATION = b.DURATION AND w.d = b.d)
@@ -695,3 +695,96 @@ MID_QUARTER_FLAG = f"""{_DAILY_TL}
 SELECT TICKER, INDEXNAME, DAY_DATE, quarter_start, DAY_DATE AS AS_OF_DATE,
        DAY_DATE >= CAST(quarter_start + INTERVAL 2 MONTH AS DATE) AS is_mid_quarter
 FROM cal2"""
+
+DELIVERY_RUN = f"""
+WITH ledger AS ({DELIVERY_INGEST}),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY mergeable, TICKER, INDEXNAME, DURATION, PERIODEND_DATE
+                                        ORDER BY RECEIVED_AT DESC, RECORD_ID DESC) AS rn FROM ledger),
+base AS (SELECT TICKER, INDEXNAME, DURATION, {parse_date('PERIODEND')} AS d, count(*) AS n FROM period_feed GROUP BY ALL)
+SELECT RECORD_ID, BATCH_ID,
+       CASE WHEN NOT mergeable THEN 'set_aside' WHEN rn > 1 THEN 'superseded' WHEN n IS NULL THEN 'inserted'
+            ELSE 'updated' END AS outcome,
+       CASE WHEN mergeable AND rn = 1 THEN coalesce(n, 0) ELSE 0 END AS replaced_rows
+FROM ranked r LEFT JOIN base b
+  ON b.TICKER = r.TICKER AND b.INDEXNAME = r.INDEXNAME AND b.DURATION = r.DURATION AND b.d = r.PERIODEND_DATE"""
+
+_DAILY_MERGED = _merged("DURATION = 'Day'", "daily_feed", "SELECT DISTINCT * FROM daily_deliveries")
+_LOADED_MERGED = f"""merged AS ({_DAILY_MERGED}),
+loaded AS (SELECT *, {parse_date('PERIODEND')} AS DAY_DATE FROM merged WHERE DURATION = 'Day'),"""
+
+DAILY_REPORT_REFRESH = f"""WITH {_LOADED_MERGED}{_metrics('loaded')}{_timeline()}
+SELECT {_REPORT_COLS} FROM report"""
+
+CURRENT_QUARTER_FORECAST = f"""WITH {_LOADED_MERGED}{_metrics('loaded')}{_PRIOR_CURVE},
+newest AS (
+  SELECT m.*, c.avg_cum_prop AS prop FROM metrics2 m
+  JOIN pcurve c USING (TICKER, INDEXNAME, quarter_start, day_of_quarter)
+  QUALIFY row_number() OVER (PARTITION BY TICKER, INDEXNAME ORDER BY quarter_start DESC, day_of_quarter DESC) = 1),
+estimated AS (
+  SELECT *, quarter_to_date_value / day_of_quarter * days_in_quarter AS run_rate,
+         CASE WHEN prop > 0 THEN quarter_to_date_value / prop END AS seasonal FROM newest),
+blended AS (SELECT *, coalesce(0.7 * run_rate + 0.3 * seasonal, run_rate) AS forecast FROM estimated)
+SELECT TICKER, INDEXNAME, DAY_DATE AS AS_OF_DATE, quarter_end, date_diff('day', DAY_DATE, quarter_end) AS days_left,
+       quarter_to_date_value, run_rate, seasonal, forecast,
+       CUMULATIVEVALUE - quarter_to_date_value + forecast AS forecast_level
+FROM blended"""
+
+DAILY_FEED_REPAIR = f"""WITH {_LOADED}
+kept AS (
+  SELECT TICKER, INDEXNAME, DAY_DATE, VALUE AS v, CUMULATIVEVALUE AS c FROM loaded
+  WHERE {_KEYS_OK} AND DAY_DATE IS NOT NULL AND VALUE IS NOT NULL AND CUMULATIVEVALUE IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY TICKER, INDEXNAME, DAY_DATE
+                             ORDER BY RELEASEDDATE DESC NULLS LAST, VALUE DESC, CUMULATIVEVALUE DESC) = 1),
+calendar AS (
+  SELECT TICKER, INDEXNAME, CAST(unnest(generate_series(min(DAY_DATE), max(DAY_DATE), INTERVAL 1 DAY)) AS DATE) AS DAY_DATE
+  FROM kept GROUP BY TICKER, INDEXNAME),
+around AS (
+  SELECT k.DAY_DATE AS day, d.TICKER, d.INDEXNAME, d.DAY_DATE, a.DAY_DATE AS a_day, a.c AS a_c, b.DAY_DATE AS b_day, b.v AS b_v, b.c AS b_c
+  FROM calendar d
+  LEFT JOIN kept k ON k.TICKER = d.TICKER AND k.INDEXNAME = d.INDEXNAME AND k.DAY_DATE = d.DAY_DATE
+  ASOF JOIN kept a ON a.TICKER = d.TICKER AND a.INDEXNAME = d.INDEXNAME AND a.DAY_DATE <= d.DAY_DATE
+  ASOF JOIN kept b ON b.TICKER = d.TICKER AND b.INDEXNAME = d.INDEXNAME AND b.DAY_DATE >= d.DAY_DATE),
+shared AS (SELECT *, (b_c - b_v - a_c) / (date_diff('day', a_day, b_day) - 1) AS share FROM around)
+SELECT TICKER, INDEXNAME, DAY_DATE, CASE WHEN day IS NULL THEN share ELSE b_v END AS VALUE,
+       CASE WHEN day IS NULL THEN a_c + date_diff('day', a_day, DAY_DATE) * share ELSE b_c END AS CUMULATIVEVALUE,
+       day IS NULL AS filled
+FROM shared"""
+
+SEASONAL_STABILITY = f"""{_DAILY_TL}
+SELECT a.TICKER, a.INDEXNAME, a.quarter_start, count(*) AS shared_days,
+       avg(abs(a.quarter_proportion - b.quarter_proportion)) AS mean_gap,
+       max(abs(a.quarter_proportion - b.quarter_proportion)) AS max_gap
+FROM metrics2 a JOIN metrics2 b
+  ON b.TICKER = a.TICKER AND b.INDEXNAME = a.INDEXNAME AND b.day_of_quarter = a.day_of_quarter
+ AND b.quarter_start = CAST(a.quarter_start - INTERVAL 12 MONTH AS DATE)
+WHERE a.quarter_proportion IS NOT NULL AND b.quarter_proportion IS NOT NULL
+GROUP BY a.TICKER, a.INDEXNAME, a.quarter_start"""
+
+_ALL_RECORDS = """SELECT DISTINCT * REPLACE (RECORD_ID * 2 AS RECORD_ID) FROM feed_deliveries
+UNION ALL SELECT DISTINCT * REPLACE (RECORD_ID * 2 + 1 AS RECORD_ID) FROM cadence_backfills"""
+
+
+def _labelled_days(feed: str) -> str:
+    """Preferred label and converted value per day of each series; a null day for the label alone."""
+    return f"""
+SELECT TICKER, INDEXNAME, DURATION, NULL::DATE AS DAY_DATE, NULL::DOUBLE AS total FROM (
+  WITH {_preferred(feed)} SELECT * FROM pref)
+UNION ALL
+SELECT TICKER, INDEXNAME, NULL, DAY_DATE, total FROM (
+  WITH {_spans(feed)} SELECT TICKER, INDEXNAME, DAY_DATE, sum(VALUE) AS total FROM converted GROUP BY ALL)"""
+
+
+CADENCE_CHANGE_AUDIT = f"""
+WITH after_feed AS ({_merged(records=_ALL_RECORDS)}),
+old AS ({_labelled_days('period_feed')}), new AS ({_labelled_days('after_feed')}),
+changed AS (
+  SELECT o.TICKER, o.INDEXNAME, o.DURATION AS old_duration, n.DURATION AS new_duration
+  FROM old o JOIN new n ON n.TICKER = o.TICKER AND n.INDEXNAME = o.INDEXNAME
+  WHERE o.DAY_DATE IS NULL AND n.DAY_DATE IS NULL AND o.DURATION IS DISTINCT FROM n.DURATION),
+moved AS (
+  SELECT TICKER, INDEXNAME, DAY_DATE, o.total AS old_value, n.total AS new_value
+  FROM (SELECT * FROM old WHERE DAY_DATE IS NOT NULL) o
+  FULL JOIN (SELECT * FROM new WHERE DAY_DATE IS NOT NULL) n USING (TICKER, INDEXNAME, DAY_DATE)
+  WHERE (o.total IS NULL) <> (n.total IS NULL) OR abs(n.total - o.total) > 1e-9 * greatest(abs(o.total), abs(n.total)))
+SELECT c.TICKER, c.INDEXNAME, old_duration, new_duration, DAY_DATE, old_value, new_value
+FROM changed c LEFT JOIN moved m ON m.TICKER = c.TICKER AND m.INDEXNAME = c.INDEXNAME"""

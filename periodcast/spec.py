@@ -146,6 +146,9 @@ DELIVERIES_SCHEMA = StructType(
     + list(PERIOD_FEED_SCHEMA.fields)
 )
 
+# Deliveries after the day-level feed, with typed measures.
+DAILY_DELIVERIES_SCHEMA = StructType(DELIVERIES_SCHEMA.fields[: len(DELIVERY_FIELDS)] + list(DAILY_FEED_SCHEMA.fields))
+
 # Official quarter totals with revisions.
 QUARTER_ACTUALS_SCHEMA = _fields(
     ("ACTUAL_ID", LongType()),
@@ -161,5 +164,7 @@ TABLE_SCHEMAS = {
     "period_feed": PERIOD_FEED_SCHEMA,
     "daily_feed": DAILY_FEED_SCHEMA,
     "feed_deliveries": DELIVERIES_SCHEMA,
+    "cadence_backfills": DELIVERIES_SCHEMA,
+    "daily_deliveries": DAILY_DELIVERIES_SCHEMA,
     "quarter_actuals": QUARTER_ACTUALS_SCHEMA,
 }

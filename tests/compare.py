@@ -9,7 +9,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-TABLES = ("period_feed", "daily_feed", "feed_deliveries", "quarter_actuals")
+TABLES = ("period_feed", "daily_feed", "feed_deliveries", "quarter_actuals", "daily_deliveries", "cadence_backfills")
 
 
 def duck_views(folder: str) -> duckdb.DuckDBPyConnection:

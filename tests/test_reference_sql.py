@@ -76,6 +76,12 @@ CASES = {
     "quarter_calendar": (catalog.quarter_calendar, ref.QUARTER_CALENDAR),
     "day_of_quarter": (catalog.day_of_quarter, ref.DAY_OF_QUARTER),
     "mid_quarter_flag": (catalog.mid_quarter_flag, ref.MID_QUARTER_FLAG),
+    "delivery_run": (catalog.delivery_run, ref.DELIVERY_RUN),
+    "daily_report_refresh": (catalog.daily_report_refresh, ref.DAILY_REPORT_REFRESH),
+    "current_quarter_forecast": (catalog.current_quarter_forecast, ref.CURRENT_QUARTER_FORECAST),
+    "daily_feed_repair": (catalog.daily_feed_repair, ref.DAILY_FEED_REPAIR),
+    "seasonal_stability": (catalog.seasonal_stability, ref.SEASONAL_STABILITY),
+    "cadence_change_audit": (catalog.cadence_change_audit, ref.CADENCE_CHANGE_AUDIT),
 }
 
 

@@ -4,6 +4,9 @@
     python -m periodcast quarterly --input DAILY --output REPORT [--timeline TIMELINE] [--weight 0.7]
     python -m periodcast feed-to-report --input FEED --daily-output DAILY --output REPORT [--weight 0.7]
     python -m periodcast quarantine --input FEED --clean CLEAN --quarantine REJECTS
+    python -m periodcast repair --input DAILY --output REPAIRED
+    python -m periodcast store --input FEED --store STORE [--buckets 64]
+    python -m periodcast deliver --store STORE --input DELIVERIES --quarantine REJECTS --log LOG
 
 The session comes from ``SparkSession.builder.getOrCreate()``, so master and resources are
 whatever ``spark-submit`` or the environment configures. Inputs are Parquet unless
@@ -16,7 +19,8 @@ import argparse
 
 from pyspark.sql import SparkSession
 
-from periodcast.plans import jobs
+from periodcast.plans import delivery_jobs, jobs, stores
+from periodcast.sources.tables import read_path
 from periodcast.spec import DEFAULT_WEIGHT
 
 
@@ -50,6 +54,24 @@ def parse(argv=None) -> argparse.Namespace:
     quarantine.add_argument("--clean", required=True)
     quarantine.add_argument("--quarantine", required=True)
     quarantine.add_argument("--input-format", default="parquet", choices=["parquet", "csv"])
+
+    repair = sub.add_parser("repair", help="day-level feed with one complete row per series and day")
+    repair.add_argument("--input", required=True)
+    repair.add_argument("--output", required=True)
+    repair.add_argument("--input-format", default="parquet", choices=["parquet", "csv"])
+
+    store = sub.add_parser("store", help="store a period feed so that deliveries can be applied to it")
+    store.add_argument("--input", required=True)
+    store.add_argument("--store", required=True)
+    store.add_argument("--buckets", type=int, default=stores.DEFAULT_BUCKETS)
+    store.add_argument("--input-format", default="parquet", choices=["parquet", "csv"])
+
+    deliver = sub.add_parser("deliver", help="apply deliveries to a stored period feed")
+    deliver.add_argument("--store", required=True)
+    deliver.add_argument("--input", required=True)
+    deliver.add_argument("--quarantine", required=True)
+    deliver.add_argument("--log", required=True)
+    deliver.add_argument("--input-format", default="parquet", choices=["parquet", "csv"])
     return parser.parse_args(argv)
 
 
@@ -64,6 +86,13 @@ def main(argv=None) -> None:
         )
     elif args.job == "feed-to-report":
         jobs.run_feed_to_report(spark, args.input, args.daily_output, args.output, args.weight, args.input_format)
+    elif args.job == "repair":
+        jobs.run_daily_repair(spark, args.input, args.output, args.input_format)
+    elif args.job == "store":
+        stores.create_feed_store(read_path(spark, args.input, "period_feed", args.input_format), args.store, args.buckets)
+    elif args.job == "deliver":
+        arrived = read_path(spark, args.input, "feed_deliveries", args.input_format)
+        delivery_jobs.run_deliveries(spark, args.store, arrived, args.quarantine, args.log)
     else:
         jobs.run_feed_quarantine(spark, args.input, args.clean, args.quarantine, args.input_format)
 

@@ -13,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -81,13 +82,13 @@ def _spread(values: np.ndarray, buckets: int) -> np.ndarray:
     return ((values >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int32)
 
 
-def repeated_hashes(documents: DataFrame, key: str, text: str, width: int) -> DataFrame:
-    """For each document with repeats, the hashes of its windows that a smaller key holds too."""
-    size = documents.agg(F.sum(F.octet_length(text))).first()[0] or 0
-    buckets = max(1, -(-size // BUCKET_BYTES))
+def dealt_windows(rows: DataFrame, key: str, text: str, width: int, buckets: int) -> DataFrame:
+    """Packed window hashes by bucket; ``settled`` ones are known to repeat a smaller key."""
 
     def dealt(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for turn, batch in enumerate(in_chunks(batches, text)):
+        # each task starts at a bucket of its own, so that settled repeats fill all buckets alike
+        start = int(mixed(np.array([TaskContext.get().partitionId() + 1], dtype=np.uint64))[0] % np.uint64(buckets))
+        for turn, batch in enumerate(in_chunks(batches, text), start):
             each = [_hashes(t, width) for t in batch[text]]
             docs = np.repeat(batch[key].to_numpy(dtype=np.int64), [len(h) for h in each])
             hashes = np.concatenate(each)
@@ -98,6 +99,14 @@ def repeated_hashes(documents: DataFrame, key: str, text: str, width: int) -> Da
             hashes, docs = hashes[owners], docs[owners]
             yield _packed("bucket", _spread(hashes, buckets), hashes, docs).assign(settled=False)
 
+    return rows.mapInPandas(dealt, f"bucket int, {PACKED}, settled boolean")
+
+
+def repeated_hashes(documents: DataFrame, key: str, text: str, width: int) -> DataFrame:
+    """For each document with repeats, the hashes of its windows that a smaller key holds too."""
+    size = documents.agg(F.sum(F.octet_length(text))).first()[0] or 0
+    buckets = max(1, -(-size // BUCKET_BYTES))
+
     def judged(group: pd.DataFrame) -> pd.DataFrame:
         known_hashes, known_docs = _unpacked(group[group["settled"]])
         hashes, docs = _unpacked(group[~group["settled"]])
@@ -112,7 +121,7 @@ def repeated_hashes(documents: DataFrame, key: str, text: str, width: int) -> Da
         return pd.DataFrame({key: keys, "repeats": [_pack(part) for part in np.split(hashes[order], starts[1:])]})
 
     rows = documents.select(F.col(key).cast("long").alias(key), text).where(F.col(key).isNotNull() & F.col(text).isNotNull())
-    met = rows.mapInPandas(dealt, f"bucket int, {PACKED}, settled boolean").groupBy("bucket")
+    met = dealt_windows(rows, key, text, width, buckets).groupBy("bucket")
     found = met.applyInPandas(judged, f"home int, {PACKED}").groupBy("home")
     return found.applyInPandas(gathered, f"`{key}` long, repeats binary")
 

@@ -137,6 +137,13 @@ def test_repeats_match_brute_force(odd_documents, no_documents):
     assert repeated_windows.remove_repeats(no_documents).count() == 0
 
 
+def test_repeats_settled_in_a_task_spread_over_all_buckets(spark):
+    copies = spark.range(0, 128, numPartitions=64).select(F.col("id").alias("doc_id"), F.lit("a b c d e f").alias("text"))
+    settled = repeated_windows.dealt_windows(copies, "doc_id", "text", width=5, buckets=16).where("settled")
+    rows = [r["count"] for r in settled.groupBy("bucket").count().collect()]
+    assert sum(rows) == 64 and len(rows) > 12 and max(rows) < 16
+
+
 @pytest.mark.parametrize(("width", "percent"), [(4, 85), (5, 80), (1, 60)])
 def test_similarity_join_matches_brute_force(odd_documents, no_documents, width, percent):
     sets = {}

@@ -18,6 +18,19 @@ FEMALE_TITLES = "Mrs|Ms|Miss|Frau|Madame|Mme|Mlle|Señora|Sra|госпожа"
 OTHER_TITLES = "Dr|Prof"
 TITLE = rf"(?<!\p{{L}})(?:{MALE_TITLES}|{FEMALE_TITLES}|{OTHER_TITLES})\.?\s"
 SECRET_LABEL = r"(?<!\p{L})(?i:token|secret|password|passwd|api[_-]?key)\s{0,3}[=:]\s{0,3}[\"']?"
+#: Country codes as they are given out: +1 and +7, then those of two digits, then the others.
+COUNTRY = r"\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{1,3})"
+#: Telephone numbers, with or without signs between the digits. Numbers have 15 digits at most, those under +1 have 11.
+PHONE = "|".join([
+    r"\+1(?:[ .-]?\(?\d\)?){10}(?!\d)",
+    r"(?<!\d)(?:\([2-9]\d\d\)[ .-]{0,3}|[2-9]\d\d[ .-])\d{3}[ .-]\d{4}(?!\d)",
+    r"\+\d(?:[ ./-]?\(?\d\)?){6,14}(?!\d)",
+    r"(?<!\d)\(\d{2,5}\)(?:[ ./-]{0,3}\d){5,10}(?!\d)",
+    r"(?<!\d)\(\d{2,4}\)(?:[ .-]\d{2}){2}(?!\d)",
+    r"(?<![\d.,])0[1-9](?:(?: \d\d){4}|(?:\.\d\d){4}|(?:-\d\d){4})(?!\d)",
+    r"(?<![\d.,])0\d{2,4}[ /-](?=(?:[ -]?\d){5,9}(?!\d))\d{3,9}(?:[ -]\d{2,6}){0,3}(?!\d)",
+    r"(?<!\d)\d{3}(?:[ .-]\d{2,4}){2,4}(?!\d)",
+])
 #: What is replaced, in the order in which the kinds are tried at each place.
 KINDS = {
     "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)+",
@@ -26,14 +39,14 @@ KINDS = {
     "account": r"(?<![\p{L}\p{N}])[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?![\p{L}\p{N}])",
     "address": r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d)",
     "card": r"(?<!\d)\d(?:[ -]?\d){12,18}(?!\d)",
-    "phone": r"(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})|(?<!\d)\(\d{2,4}\)|(?<!\d)\d{3})(?:[ .-]\d{2,4}){2,4}(?!\d)",
+    "phone": PHONE,
     "name": TITLE + r"\p{Lu}[\p{L}'-]++(?:\s\p{Lu}[\p{L}'-]++){0,2}",
 }
 ANY_KIND = "|".join(f"(?:{pattern})" for pattern in KINDS.values())
 #: A text without this has nothing to replace; it is much quicker to look for.
 HINT = rf"[0-9@]|[=:]|{TITLE}"
 #: The part of a match that stays: a title, a label or a country code.
-HEAD = rf"^(?:{TITLE}|{SECRET_LABEL}|\+\d{{1,3}})"
+HEAD = rf"^(?:{TITLE}|{SECRET_LABEL}|{COUNTRY})"
 #: Attempts at a free surrogate of the same length.
 SAME_LENGTH_ATTEMPTS = 4
 LETTERS = {"latin": ("bdfgklmnprstvz", "aeiou", "a"), "cyrillic": ("бвгдклмнпрстз", "еиоу", "а")}

@@ -233,6 +233,22 @@ def test_surrogates_keep_kind_and_form(spark, no_documents):
     assert surrogates.replace_personal_data(no_documents, "secret").count() == 0
 
 
+def test_telephone_numbers_in_common_forms_are_replaced(spark):
+    # invented numbers
+    numbers = [
+        "+14155552671", "+1 4155552671", "+1 (017) 555-7713", "(415)555-2671", "(415) 555-2671", "415-555-2671", "06 12 34 56 78",
+        "+33 6 12 34 56 78", "+49 30 1234567", "+49 (0)30 1234567", "+4915123456789", "030 1234567", "020 7946 0958", "(030) 12 34",
+    ]
+    others = ["01.02.2024 12:30", "2024-01-02", "(2019) 1500", "4155552671", "+12345", "0.25 1234567", "1 000 000"]
+    texts = [f"Call {value} now" for value in [*numbers, *others]]
+    rows = spark.createDataFrame([*enumerate(texts), (99, "(415)555-2671 12 times")], "doc_id long, text string")
+    new = {r["doc_id"]: r["text"] for r in surrogates.replace_personal_data(rows, "secret").collect()}
+    assert [text for i, text in enumerate(texts) if new[i] == text] == texts[len(numbers) :]
+    for i, text in enumerate(texts):
+        assert [c for c in new[i] if not c.isdigit()] == [c for c in text if not c.isdigit()]
+    assert new[0].startswith("Call +1") and new[8].startswith("Call +49 ") and new[99].endswith(" 12 times")
+
+
 def test_surrogates_stay_distinct_where_few_are_free(spark):
     names = [f"Mr. {a}{b}" for a in "ABCDEFGHIJ" for b in "abcdefghijklmnopqrst"]
     rows = spark.createDataFrame(list(enumerate(names)), "doc_id long, text string")

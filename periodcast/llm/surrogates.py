@@ -3,6 +3,9 @@
 The same value gets the same surrogate in every document, and two values never share one: clashes
 are found over all distinct values and drawn again. A surrogate keeps the length and the punctuation
 of its value; card numbers keep a valid checksum, and names their script and gender.
+
+Names are found by the title before them and replaced word by word, also where a document has one
+of these words alone. So a person stays the same one under a full name, a title and a bare surname.
 """
 
 from __future__ import annotations
@@ -42,7 +45,13 @@ KINDS = {
     "phone": PHONE,
     "name": TITLE + r"\p{Lu}[\p{L}'-]++(?:\s\p{Lu}[\p{L}'-]++){0,2}",
 }
-ANY_KIND = "|".join(f"(?:{pattern})" for pattern in KINDS.values())
+#: Names are looked for by their words, which differ from document to document.
+NAMELESS = "|".join(f"(?:{pattern})" for kind, pattern in KINDS.items() if kind != "name")
+#: A word of a name, without a genitive ending.
+NAME_WORD = r"\p{Lu}(?:'\p{Lu})?\p{L}+(?:['-]\p{Ll}\p{L}{2,})*"
+#: Before a word of a name, to tell its gender like a title of the text.
+MAN, WOMAN = "Mr. ", "Ms. "
+MARK = r"^M[rs]\. "
 #: A text without this has nothing to replace; it is much quicker to look for.
 HINT = rf"[0-9@]|[=:]|{TITLE}"
 #: The part of a match that stays: a title, a label or a country code.
@@ -129,8 +138,45 @@ def surrogate(match: Column, key: str, attempt: Column) -> Column:
     return F.concat(head, new, F.substring(signs, F.lit(1), F.greatest(attempt - SAME_LENGTH_ATTEMPTS, F.lit(0))))
 
 
-def _matches(text: Column) -> Column:
-    return F.when(text.rlike(HINT), F.regexp_extract_all(text, F.lit(ANY_KIND), F.lit(0)))
+def _words_of_names(names: Column) -> Column:
+    """The distinct words of names with titles."""
+    return F.array_distinct(F.flatten(F.transform(names, lambda name: F.regexp_extract_all(F.regexp_replace(name, f"^{TITLE}", ""), F.lit(NAME_WORD), F.lit(0)))))
+
+
+def with_matches(documents: DataFrame, text: str) -> DataFrame:
+    """Add ``pattern``, what is replaced in each text, and ``matches``, with marks before the words of names.
+
+    A word of a name is replaced wherever it stands with a capital. If the text also has it in lower
+    case and it never follows a title, it is replaced only within a sentence: it may be a common
+    word that begins the next one.
+    """
+    whole = F.col(text)
+    named = documents.withColumn("names", F.when(whole.rlike(TITLE), F.regexp_extract_all(whole, F.lit(KINDS["name"]), F.lit(0))))
+
+    def titled(titles: str) -> Column:
+        return _words_of_names(F.filter("names", lambda name: name.rlike(rf"^(?:{titles})\b")))
+
+    first = F.transform("names", lambda name: F.regexp_extract(name, f"^{TITLE}({NAME_WORD})", 1))
+    parted = named.withColumns({"words": _words_of_names(F.col("names")), "first": first, "men": titled(MALE_TITLES), "women": titled(FEMALE_TITLES)})
+    common = F.filter("words", lambda word: ~F.array_contains("first", word) & F.rlike(whole, F.concat(F.lit(r"(?<!\p{L})"), F.lower(word), F.lit(r"(?!\p{L})"))))
+    female = F.array_union("women", F.filter("words", lambda word: word.rlike("[aая]$")))
+    judged = parted.withColumns({"common": common, "women": F.array_except(female, "men")})
+
+    def any_of(words: Column) -> Column:
+        longest_first = F.array_join(F.sort_array(words, asc=False), "|")
+        return F.when(F.size(words) > 0, F.concat(F.lit(r"(?<![\p{L}\p{N}])(?:"), longest_first, F.lit(r")(?![\p{L}\p{N}])")))
+
+    within = F.concat(F.lit(r"(?<=[\p{L},;][\s-])"), any_of(F.col("common")))
+    pattern = F.concat_ws("|", F.lit(NAMELESS), any_of(F.array_except("words", "common")), within)
+    found = F.when(whole.rlike(HINT), F.regexp_extract_all(whole, F.col("pattern"), F.lit(0)))
+
+    def marked(match: Column) -> Column:
+        mark = F.when(F.array_contains("women", match), F.lit(WOMAN)).otherwise(F.lit(MAN))
+        return F.when(F.array_contains("words", match), F.concat(mark, match)).otherwise(match)
+
+    matched = judged.withColumn("pattern", pattern).withColumn("matches", found)
+    with_marks = F.when(F.col("names").isNull(), F.col("matches")).otherwise(F.transform("matches", marked))
+    return matched.withColumn("matches", with_marks).drop("names", "words", "first", "men", "women", "common")
 
 
 def redrawn_surrogates(matches: DataFrame, key: str) -> DataFrame | None:
@@ -159,26 +205,36 @@ def redrawn_surrogates(matches: DataFrame, key: str) -> DataFrame | None:
 def replace_personal_data(documents: DataFrame, key: str, row_key: str = "doc_id", text: str = "text") -> DataFrame:
     """Replace personal data in each whole text; adds ``n_replaced``, replacing a column of that name.
 
+    A name of several words counts once in ``n_replaced``.
+
     ``key`` is a secret: whoever has it can tell whether a guessed value belongs to a surrogate. A
     null text stays null, and a text without personal data is unchanged.
     """
     checkpoint_root(documents.sparkSession)
     documents = documents.drop("n_replaced")
-    found = documents.select(F.col(row_key).alias("row"), F.explode(_matches(F.col(text))).alias("match")).checkpoint()
+    searched = with_matches(documents.select(F.col(row_key).alias("row"), F.col(text).alias("text")), "text")
+    found = searched.select("row", F.explode("matches").alias("match")).checkpoint()
     redrawn = redrawn_surrogates(found.select("match"), key)
     first = F.transform("matches", lambda match: surrogate(match, key, F.lit(0)))
-    marked = documents.withColumn("matches", _matches(F.col(text)))
+    others = F.struct(*[F.col(f"`{name}`") for name in documents.columns if name != text])
+    marked = with_matches(documents.select(F.col(row_key).alias("id"), F.col(text).alias("text"), others.alias("others")), "text")
     if redrawn is None:
         chosen = marked.withColumn("surrogates", first)
     else:
         pairs = found.join(redrawn, "match").distinct().groupBy("row").agg(
             F.map_from_entries(F.collect_list(F.struct("match", "surrogate"))).alias("redrawn"))
-        joined = marked.join(pairs, F.col(row_key) == F.col("row"), "left").drop("row")
+        joined = marked.join(pairs, F.col("id") == F.col("row"), "left").drop("row")
         second = F.zip_with("matches", first, lambda match, new: F.coalesce(F.element_at("redrawn", match), new))
         chosen = joined.withColumn("surrogates", F.when(F.col("redrawn").isNull(), first).otherwise(second)).drop("redrawn")
-    between = F.split(F.col(text), ANY_KIND)
-    rebuilt = F.array_join(F.zip_with(between, "surrogates", lambda kept, new: F.concat(kept, F.coalesce(new, F.lit("")))), "")
-    count = F.coalesce(F.size("matches"), F.lit(0))
-    replaced = F.when(count > 0, rebuilt).otherwise(F.col(text))
-    columns = [replaced.alias(text) if name == text else F.col(f"`{name}`") for name in documents.columns]
-    return chosen.select(*columns, F.greatest(count, F.lit(0)).alias("n_replaced"))
+    parted = chosen.withColumn("between", F.when(F.size("matches") > 0, F.split("text", F.col("pattern"))))
+    unmarked = F.transform("surrogates", lambda new: F.regexp_replace(new, MARK, ""))
+    rebuilt = F.array_join(F.zip_with("between", unmarked, lambda kept, new: F.concat(kept, F.coalesce(new, F.lit("")))), "")
+
+    def goes_on(kept: Column, i: Column) -> Column:
+        """Whether a name goes on after the white space or hyphen ``kept``."""
+        return kept.rlike(r"^[\s-]$") & F.get("matches", i - 1).rlike(MARK) & F.get("matches", i).rlike(MARK)
+
+    count = F.size("matches") - F.size(F.filter("between", goes_on))
+    new_text = F.coalesce(rebuilt, F.col("text"))
+    columns = [new_text.alias(text) if name == text else F.col(f"others.`{name}`") for name in documents.columns]
+    return parted.select(*columns, F.coalesce(count, F.lit(0)).alias("n_replaced"))

@@ -249,6 +249,26 @@ def test_telephone_numbers_in_common_forms_are_replaced(spark):
     assert new[0].startswith("Call +1") and new[8].startswith("Call +49 ") and new[99].endswith(" 12 times")
 
 
+def test_a_person_keeps_one_surrogate_under_all_forms_of_the_name(spark):
+    # invented people
+    texts = [
+        "Mr. John Smith came. Mr. Smith's car, said Smith, is John's. Smithfield stays.",
+        "Smith met Mrs. Anna-Maria Brown\nThe brown dog saw the man. The end, Anna Brown.",
+        "Dr. O'Brien wrote to господин Иванов; O'Brien and Иванов agreed.",
+    ]
+    rows = spark.createDataFrame([(i, text, "kept") for i, text in enumerate(texts)], "doc_id long, text string, words string")
+    new = {r["doc_id"]: r for r in surrogates.replace_personal_data(rows, "secret").collect()}
+    john, smith = new[0]["text"].split()[1:3]
+    assert john != "John" and smith != "Smith" and new[0]["words"] == "kept"
+    assert new[0]["text"] == texts[0].replace("Smithfield", "*").replace("Smith", smith).replace("John", john).replace("*", "Smithfield")
+    anna, maria, brown = new[1]["text"].replace("-", " ").split()[3:6]
+    assert anna[-1] == maria[-1] == "a" and not {anna, maria, brown} & {"Anna", "Maria", "Brown"}
+    assert new[1]["text"].endswith(f" brown dog saw the man. The end, {anna} {brown}.")
+    brien, ivanov = new[2]["text"].split()[1], new[2]["text"].split()[5].strip(";")
+    assert new[2]["text"] == texts[2].replace("O'Brien", brien).replace("Иванов", ivanov) and brien != "O'Brien" and ivanov != "Иванов"
+    assert [new[i]["n_replaced"] for i in range(3)] == [4, 2, 4]
+
+
 def test_surrogates_stay_distinct_where_few_are_free(spark):
     names = [f"Mr. {a}{b}" for a in "ABCDEFGHIJ" for b in "abcdefghijklmnopqrst"]
     rows = spark.createDataFrame(list(enumerate(names)), "doc_id long, text string")

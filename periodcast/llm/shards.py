@@ -1,13 +1,15 @@
 """Sharding of documents by size, keeping equal texts together.
 
 Groups of texts stand in a fixed order and are cut into contiguous shards. A binary search finds the
-smallest capacity with which a greedy pass needs no more than the wanted number of shards.
+smallest capacity with which a greedy pass needs no more than the wanted number of shards. A group
+that sets this capacity by itself has a shard of its own, and what is left is cut anew in the same
+way, so all shards are in use and the others stay even.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_right
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import Window as W
@@ -22,24 +24,45 @@ PARTS = 1024
 
 
 def shard_ends(sizes: list[int], shards: int) -> list[int]:
-    """Ends (excluded) of the contiguous shards whose largest size is as small as possible."""
-    sums = [0, *accumulate(sizes)]
+    """Ends (excluded) of the contiguous shards whose largest size is as small as possible.
 
-    def cut(capacity: int) -> list[int]:
-        ends, end = [], 0
-        while end < len(sizes) and len(ends) <= shards:
-            end = bisect_right(sums, sums[end] + capacity) - 1
-            ends.append(end)
+    There are as many shards as wanted, or one for each group with a size if those are fewer.
+    """
+    filled = [i for i, size in enumerate(sizes) if size]
+    sums = [0, *accumulate(sizes[i] for i in filled)]
+
+    def cut(ranges: list[tuple[int, int]], capacity: int, most: int) -> list[int]:
+        ends: list[int] = []
+        for end, stop in ranges:
+            while end < stop and len(ends) <= most:
+                end = min(stop, bisect_right(sums, sums[end] + capacity) - 1)
+                ends.append(end)
         return ends
 
-    low, high = max(sizes, default=0), sums[-1]
-    while low < high:
-        capacity = (low + high) // 2
-        if len(cut(capacity)) <= shards:
-            high = capacity
-        else:
-            low = capacity + 1
-    return cut(low)
+    ranges, alone = [(0, len(filled))] if filled else [], []
+    ends: list[int] = []
+    while ranges:
+        left = shards - len(alone)
+        largest, place = max((sums[i + 1] - sums[i], i) for start, stop in ranges for i in range(start, stop))
+        low, high = largest, sums[-1]
+        while low < high:
+            capacity = (low + high) // 2
+            if len(cut(ranges, capacity, left)) <= left:
+                high = capacity
+            else:
+                low = capacity + 1
+        if low > largest:
+            ends = cut(ranges, low, left)
+            break
+        alone.append(place)
+        parts = [part for start, stop in ranges for part in ([(start, place), (place + 1, stop)] if start <= place < stop else [(start, stop)])]
+        ranges = [(start, stop) for start, stop in parts if start < stop]
+    ends = sorted({*ends, *(place + 1 for place in alone), *(place for place in alone if place)})
+    while len(ends) < min(shards, len(filled)):
+        start, stop = max(((a, b) for a, b in pairwise([0, *ends]) if b - a > 1), key=lambda part: sums[part[1]] - sums[part[0]])
+        middle = min(range(start + 1, stop), key=lambda i: max(sums[i] - sums[start], sums[stop] - sums[i]))
+        ends = sorted([*ends, middle])
+    return [*(filled[end - 1] + 1 for end in ends[:-1]), len(sizes)] if ends else []
 
 
 def balanced_shards(documents: DataFrame, shards: int = 8, key: str = "doc_id", text: str = "text") -> DataFrame:

@@ -177,6 +177,8 @@ def test_components_of_a_long_path(spark):
 
 def test_shards_are_minimax_and_gapless(odd_documents, no_documents):
     assert shards.shard_ends([7, 2, 5, 10, 8], 2) == [3, 5]
+    # one group with a third of all bytes leaves the other shards even
+    assert shards.shard_ends([1] * 4 + [4] + [1] * 4, 5) == [2, 4, 5, 7, 9]
     placed = shards.balanced_shards(odd_documents, shards=4).collect()
     slots = defaultdict(list)
     for row in placed:

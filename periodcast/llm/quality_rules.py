@@ -2,7 +2,8 @@
 
 For each language and source, the minimum covariance determinant method estimates the centre and
 covariance of the documents' statistics from the part of them that lies closest together.
-Documents too far from that centre, by Mahalanobis distance, are rejected.
+Documents too far from that centre, by Mahalanobis distance, are rejected. Few documents tell little
+about their source, so its estimate is blended with that of the language, the less the more there are.
 """
 
 from __future__ import annotations
@@ -19,8 +20,8 @@ WINDOW = 5
 #: Share of a group's documents that the estimates rest on.
 CORE_SHARE = 0.6
 CONCENTRATION_STEPS = 4
-#: Groups with fewer documents are estimated together, by language.
-LEAST_GROUP = 200
+#: With so many documents, a group's own estimate and that of its language count alike.
+EVEN_GROUP = 100
 #: Words of an average text that are added to each one, so that short texts do not stand out.
 STEADYING_WORDS = 30
 #: Least standard deviation of each transformed statistic; some are the same for nearly all texts.
@@ -30,6 +31,8 @@ MEDIAN_DISTANCE = 3.357
 LARGEST_DISTANCE = 60.0
 AXES = list(LEAST_SPREAD)
 PAIRS = [(i, j) for i in range(len(AXES)) for j in range(i + 1)]
+#: Names of the sums of the statistics and of their products.
+SUMS = [*[f"s{i}" for i in range(len(AXES))], *[f"s{i}{j}" for i, j in PAIRS]]
 
 
 def text_statistics(documents: DataFrame, text: str = "text") -> DataFrame:
@@ -105,7 +108,7 @@ def _factored(moments: DataFrame) -> DataFrame:
         else:
             value = value / F.col(f"l{j}{j}")
         moments = moments.withColumn(f"l{i}{j}", value)
-    return moments.select("group", *[f"m{i}" for i in range(len(AXES))], *[f"l{i}{j}" for i, j in PAIRS])
+    return moments.select("group", "n", *SUMS, *[f"m{i}" for i in range(len(AXES))], *[f"l{i}{j}" for i, j in PAIRS])
 
 
 def robust_estimates(rows: DataFrame) -> DataFrame:
@@ -131,15 +134,24 @@ def robust_estimates(rows: DataFrame) -> DataFrame:
     so_far = W.partitionBy("group").orderBy("band").rowsBetween(W.unboundedPreceding, -1)
     for _ in range(CONCENTRATION_STEPS):
         band = F.floor(8 * F.log(F.col("distance") + 0.01)).alias("band")
-        bands = _distance(rows.join(estimates, "group")).groupBy("group", band).agg(F.count("*").alias("n"), *sums)
+        bands = _distance(rows.join(estimates.drop("n", *SUMS), "group")).groupBy("group", band).agg(F.count("*").alias("n"), *sums)
         closer = F.coalesce(F.sum("n").over(so_far), F.lit(0))
         core = bands.withColumn("closer", closer).withColumn("all", F.sum("n").over(W.partitionBy("group")))
         core = core.where(F.col("closer") < CORE_SHARE * F.col("all")).groupBy("group")
-        names = ["n", *[f"s{i}" for i in range(len(AXES))], *[f"s{i}{j}" for i, j in PAIRS]]
-        estimates = _factored(core.agg(*[F.sum(name).alias(name) for name in names])).checkpoint()
+        estimates = _factored(core.agg(*[F.sum(name).alias(name) for name in ["n", *SUMS]])).checkpoint()
     return estimates
 
 
+def blended_estimates(groups: DataFrame, estimates: DataFrame) -> DataFrame:
+    """Estimates for each ``own`` group, its mean moments blended with those of its ``shared`` one by ``weight``."""
+    means = [(F.col(name) / F.col("n")).alias(name) for name in SUMS]
+    own = estimates.select(F.col("group").alias("own"), F.struct(*means).alias("of_own"))
+    shared = estimates.select(F.col("group").alias("shared"), F.struct(*means).alias("of_shared"))
+    blended = [(F.col("weight") * F.col(f"of_own.{name}") + (1 - F.col("weight")) * F.col(f"of_shared.{name}")).alias(name) for name in SUMS]
+    both = groups.join(own, "own").join(shared, "shared")
+    return _factored(both.select(F.col("own").alias("group"), F.lit(1).alias("n"), *blended)).drop("n", *SUMS).checkpoint()
+
+
 def screen_documents(
     documents: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "lang", source: str = "source"
 ) -> DataFrame:
@@ -147,23 +159,28 @@ def screen_documents(
 
     ``base_failed`` holds for fewer than 10 words or more than a fifth of them in repeated windows;
     such documents are not kept and take no part in the estimates. Null languages and sources are
-    values of their own. A document is kept while its distance stays within ``LARGEST_DISTANCE``.
+    values of their own. Each language and source is judged by its own estimate, blended smoothly with
+    that of the language by its number of documents. A document is kept while its distance stays within ``LARGEST_DISTANCE``.
     """
     checkpoint_root(documents.sparkSession)
     named = documents.select(F.col(key), F.col(text), F.struct(F.col(lang).alias("lang"), F.col(source).alias("source")).alias("origin"))
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     rows = text_statistics(named, text).withColumn("base_failed", failed).checkpoint()
-    own, shared = F.to_json("origin"), F.to_json(F.struct("origin.lang"))
-    placed = rows.select("*", own.alias("own"), *[x.alias(axis) for x, axis in zip(_axes(), AXES, strict=True)]).drop("origin")
-    sizes = rows.where(~F.col("base_failed")).groupBy("origin").agg(F.count("*").alias("n"))
-    groups = sizes.select(own.alias("own"), F.when(F.col("n") >= LEAST_GROUP, own).otherwise(shared).alias("group"))
-    located = placed.join(groups, "own", "left").drop("own")
-    judged = located.where(~F.col("base_failed")).select("group", *AXES)
-    estimates = robust_estimates(judged)
-    median = F.percentile_approx("distance", 0.5, 1000)
-    scale = _distance(judged.join(estimates, "group")).groupBy("group").agg((median / MEDIAN_DISTANCE).alias("scale"))
-    apart = _distance(located.join(estimates.join(scale, "group"), "group", "left"))
-    relative = F.col("distance") / F.greatest("scale", F.lit(1.0))
+    own, shared = F.to_json("origin"), F.concat(F.lit("all "), F.to_json(F.struct("origin.lang")))
+    axes = [x.alias(axis) for x, axis in zip(_axes(), AXES, strict=True)]
+    located = rows.select("*", own.alias("group"), shared.alias("shared"), *axes).drop("origin")
+    usable = located.where(~F.col("base_failed")).select("group", "shared", *AXES)
+    share = F.count("*") ** 2 / (F.count("*") ** 2 + EVEN_GROUP**2)
+    groups = usable.groupBy(F.col("group").alias("own"), "shared").agg(share.alias("weight")).checkpoint()
+    either = F.explode(F.array("group", "shared")).alias("group")
+    estimates = blended_estimates(groups, robust_estimates(usable.select(either, *AXES)))
+    medians = _distance(usable.join(estimates, "group")).select(either, "distance").groupBy("group")
+    scales = medians.agg((F.percentile_approx("distance", 0.5, 1000) / MEDIAN_DISTANCE).alias("scale")).checkpoint()
+    of_own, of_shared = (scales.select(F.col("group").alias(name), F.greatest("scale", F.lit(1.0)).alias(f"of_{name}")) for name in ("own", "shared"))
+    scale = F.col("of_own") ** F.col("weight") * F.col("of_shared") ** (1 - F.col("weight"))
+    scaled = groups.join(of_own, "own").join(of_shared, "shared").select(F.col("own").alias("group"), scale.alias("scale"))
+    apart = _distance(located.join(estimates.join(scaled, "group"), "group", "left"))
+    relative = F.col("distance") / F.col("scale")
     near = F.coalesce(relative <= LARGEST_DISTANCE, F.lit(True))
     return apart.select(
         key, "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",

@@ -208,6 +208,20 @@ def test_quality_rules_part_clean_from_junk(spark, mid_dir, odd_documents, no_do
     assert quality_rules.screen_documents(no_documents).count() == 0
 
 
+@pytest.mark.parametrize("size", [150, 250])
+def test_a_clean_source_with_its_own_style_is_kept_at_any_size(spark, size):
+    draw = random.Random(size)
+    words = ["".join(draw.choices("abcdefghij", k=draw.randint(3, 8))) for _ in range(2000)]
+    plain = [(" ".join(draw.choices(words, k=80)), f"plain {i % 6}") for i in range(1000)]
+    marked = [(" ".join(f"#{word}*" if draw.random() < 0.9 else word for word in draw.choices(words, k=80)), "marked") for _ in range(size)]
+    stray = [(" ".join(f"#{word}*" for word in draw.choices(words, k=80)), "plain 0") for _ in range(5)]
+    rows = [(i, text, "en", source) for i, (text, source) in enumerate([*plain, *marked, *stray])]
+    judged = quality_rules.screen_documents(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"))
+    kept = {r["doc_id"] for r in judged.where("kept").collect()}
+    assert len(kept & set(range(1000))) > 970 and len(kept & set(range(1000, 1000 + size))) > 0.97 * size
+    assert not kept & set(range(1000 + size, len(rows)))
+
+
 def test_classifier_on_held_out_labels(spark, mid_dir, odd_documents):
     documents = spark.read.parquet(f"{mid_dir}/documents.parquet").select("doc_id", "text")
     labelled = documents.join(spark.read.parquet(f"{mid_dir}/labels.parquet"), "doc_id").withColumnRenamed("quality", "label")

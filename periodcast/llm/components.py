@@ -2,12 +2,25 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from periodcast.sources.scratch import checkpoint_root
 
 
+def smallest_reached(count: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For each of ``count`` numbers, the smallest that links lead to."""
+    label = np.arange(count)
+    while True:
+        before = label.copy()
+        np.minimum.at(label, left, before[right])
+        np.minimum.at(label, right, label[left])
+        label = label[label]
+        if np.array_equal(label, before):
+            return label
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Rows (``node``, ``component``): each node of ``edges`` (``a``, ``b``) and the smallest it reaches.
 

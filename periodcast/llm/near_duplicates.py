@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from periodcast.llm.components import connected_components
+from periodcast.llm.components import connected_components, smallest_reached
 from periodcast.llm.text import BASE, in_chunks, mixed, shingle_set
 from periodcast.sources.scratch import checkpoint_root
 
@@ -97,18 +97,6 @@ class SignatureTree:
                 stack.append((level - 1, left[there], right[there]))
 
 
-def smallest_reached(count: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """For each of ``count`` numbers, the smallest that links lead to."""
-    label = np.arange(count)
-    while True:
-        before = label.copy()
-        np.minimum.at(label, left, before[right])
-        np.minimum.at(label, right, label[left])
-        label = label[label]
-        if np.array_equal(label, before):
-            return label
-
-
 def _sketches(documents: DataFrame, key: str, text: str, width: int, keys: int) -> DataFrame:
     def sketched(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in in_chunks(batches, text):

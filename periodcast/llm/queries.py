@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 
 from periodcast.llm import (
     byte_bpe,
+    collocations,
     near_duplicates,
     packing,
     quality_classifier,
     quality_rules,
     repeated_windows,
     shards,
+    simhash,
     surrogates,
     token_counts,
 )
@@ -106,3 +108,13 @@ def documents_with_surrogates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All documents with keyed surrogates in place of personal data."""
     key = os.environ.get("SURROGATE_KEY", PUBLIC_KEY)
     return surrogates.replace_personal_data(read_documents(spark, sf_dir).select("doc_id", "text"), key)
+
+
+def fingerprint_groups_of_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's fingerprint and the group of documents linked by at most four differing bits."""
+    return simhash.fingerprint_groups(read_documents(spark, sf_dir), width=4, radius=2)
+
+
+def phrases_of_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 2,000 firmest phrases of each language that occur a hundred times or more."""
+    return collocations.collocations(read_documents(spark, sf_dir), least=100, top=2000)

@@ -10,6 +10,8 @@ from __future__ import annotations
 import base64
 import functools
 import heapq
+import itertools
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,6 +23,10 @@ from periodcast.llm.text import in_chunks
 
 #: Between pieces, where no pair may form, and in place of a token that a merge took.
 GAP, TAKEN = -1, -2
+#: Bytes of new pieces that are encoded at once; the index over them takes some 60 times as much.
+STEP_BYTES = 500_000
+#: Characters of the parts that a worker remembers.
+KEPT_CHARS = 3_000_000
 
 
 def read_ranks(file_text: str) -> dict[bytes, int]:
@@ -49,9 +55,9 @@ def encode_pieces(pieces: list[bytes], ranks: dict[bytes, int], tokens: dict[int
     raw = np.frombuffer(b"\0".join([b"", *pieces, b""]), dtype=np.uint8)
     first = single[raw]
     first[gaps] = GAP
-    ids: list[int] = first.tolist()
-    following = list(range(1, len(ids) + 1))
-    previous = list(range(-1, len(ids) - 1))
+    ids = array("i", first.astype(np.int32).tobytes())
+    following = array("i", np.arange(1, len(ids) + 1, dtype=np.int32).tobytes())
+    previous = array("i", np.arange(-1, len(ids) - 1, dtype=np.int32).tobytes())
     made: dict[tuple[int, int], int | None] = {}  # the token that a pair merges into
     places: dict[tuple[int, int], list[int]] = {}
     queue: list[tuple[int, tuple[int, int]]] = []
@@ -89,7 +95,7 @@ def encode_pieces(pieces: list[bytes], ranks: dict[bytes, int], tokens: dict[int
                 register((ids[before], token), before)
             if ids[end] != GAP:
                 register((token, ids[end]), place)
-    left_over = np.array(ids, dtype=np.int64)
+    left_over = np.frombuffer(ids, dtype=np.int32)
     left_over = left_over[left_over != TAKEN]
     cuts = np.flatnonzero(left_over == GAP)
     packed, starts = left_over.astype("<u4").tobytes(), (cuts[:-1] + 1) * 4
@@ -102,10 +108,16 @@ class ByteBpe:
     def __init__(self, rank_file: str):
         self.ranks = read_ranks(rank_file)
         self.tokens = {rank: token for token, rank in self.ranks.items()}
-        self.parts = PartCache(self._encode, b"".join)
+        self.parts = PartCache(self._encode, b"".join, most_chars=KEPT_CHARS)
 
     def _encode(self, pieces: list[str]) -> list[bytes]:
-        return encode_pieces([piece.encode() for piece in pieces], self.ranks, self.tokens)
+        raw = [piece.encode() for piece in pieces]
+        step = np.cumsum([len(piece) for piece in raw], dtype=np.int64) // STEP_BYTES
+        cuts = [0, *(np.flatnonzero(np.diff(step)) + 1).tolist(), len(raw)]
+        packed: list[bytes] = []
+        for start, end in itertools.pairwise(cuts):
+            packed += encode_pieces(raw[start:end], self.ranks, self.tokens)
+        return packed
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Packed token ids of each text."""
@@ -127,23 +139,26 @@ def _with_column(frame: DataFrame, name: str, kind: str) -> str:
     return ", ".join([*fields, f"`{name}` {kind}"])
 
 
-def encode(documents: DataFrame, rank_path: str, text: str = "text", ids: str = "token_ids") -> DataFrame:
+def encode(
+    documents: DataFrame, rank_path: str, text: str = "text", ids: str = "token_ids", keep_text: bool = True
+) -> DataFrame:
     """Add the token ids of each whole text, packed as little-endian unsigned 32-bit integers.
 
     ``rank_path`` names a rank file, read on the driver (its size is that of the vocabulary).
     Special tokens are ordinary text, and a null text has no ids. ``ids`` replaces a column of
-    that name.
+    that name, and the text goes unless ``keep_text`` is set.
     """
     with open(rank_path, encoding="ascii") as file:
         rank_file = file.read()
+    gone = [ids] if keep_text else [ids, text]
 
     def encoded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         bpe = vocabulary(rank_file)
         for batch in in_chunks(batches, text):
             packed = bpe.encode(batch[text].fillna("").tolist())
-            yield batch.drop(columns=ids, errors="ignore").assign(**{ids: packed})
+            yield batch.drop(columns=gone, errors="ignore").assign(**{ids: packed})
 
-    return documents.mapInPandas(encoded, _with_column(documents, ids, "binary"))
+    return documents.mapInPandas(encoded, _with_column(documents.drop(*gone), ids, "binary"))
 
 
 def decode(encoded: DataFrame, rank_path: str, ids: str = "token_ids", to: str = "decoded") -> DataFrame:
@@ -153,7 +168,7 @@ def decode(encoded: DataFrame, rank_path: str, ids: str = "token_ids", to: str =
 
     def decoded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         bpe = vocabulary(rank_file)
-        for batch in batches:
+        for batch in in_chunks(batches, ids):
             texts = [bpe.decode(packed or b"") for packed in batch[ids]]
             yield batch.drop(columns=to, errors="ignore").assign(**{to: texts})
 

@@ -45,18 +45,21 @@ class PartCache:
 
     ``encode`` turns a list of distinct pieces into one value for each, and ``total`` adds up
     the values of a part's pieces. Once it would hold more than ``limit``
-    parts, only those of the current texts stay.
+    parts, or holds ``most_chars`` characters, only those of the current texts stay.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list], total: Callable[[Iterable], object], limit: int = 500_000):
-        self.encode, self.total, self.limit = encode, total, limit
+    def __init__(
+        self, encode: Callable[[list[str]], list], total: Callable[[Iterable], object], limit: int = 500_000, most_chars: int | None = None
+    ):
+        self.encode, self.total, self.limit, self.most_chars = encode, total, limit, most_chars
         self.known: dict[str, object] = {}
 
     def learn(self, parts: Iterable[str]) -> None:
         """Make sure that each of ``parts`` is known; a part stands for a blank and itself."""
         wanted = set(parts)
         missing = wanted.difference(self.known)
-        if len(self.known) + len(missing) > self.limit:
+        full = len(self.known) + len(missing) > self.limit
+        if full or (self.most_chars and sum(map(len, self.known)) > self.most_chars):
             self.known = {part: self.known[part] for part in wanted.difference(missing)}
         plain = [part for part in missing if part.isalpha() and max(part) < "\u0530"]
         self.known.update(zip(plain, self.encode([" " + part for part in plain]), strict=True))

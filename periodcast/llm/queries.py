@@ -44,7 +44,7 @@ def token_counts_of_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document encoded to token ids and decoded again, as digests of both."""
     path = tokenizer_file("byte_bpe_multi_50k.tiktoken")
-    encoded = byte_bpe.encode(read_documents(spark, sf_dir).select("doc_id", "text"), path).drop("text")
+    encoded = byte_bpe.encode(read_documents(spark, sf_dir).select("doc_id", "text"), path, keep_text=False)
     return byte_bpe.decode(encoded, path).select(
         "doc_id",
         (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),

@@ -19,3 +19,9 @@ def ratio(numerator, denominator) -> Column:
 def round_half_away(c, scale: int) -> Column:
     """Round a double to ``scale`` decimals, halves away from zero (Spark's HALF_UP)."""
     return F.round(_col(c), scale)
+
+
+def differs(old: Column, new: Column, rel_tol: float) -> Column:
+    """Whether two measures are more than ``rel_tol`` of the larger one apart, or just one is null."""
+    apart = F.abs(new - old) > rel_tol * F.greatest(F.abs(old), F.abs(new))
+    return (old.isNull() != new.isNull()) | F.coalesce(apart, F.lit(False))

@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 
 from periodcast.functions.parse import parse_amount, parse_period_end
 from periodcast.spec import (
-    DELIVERY_FIELDS,
     DURATION,
     FEED_COLUMNS,
     INDEXNAME,
@@ -198,31 +197,3 @@ def delivery_batch_summary(deliveries: DataFrame) -> DataFrame:
         "first_end",
         "last_end",
     )
-
-
-def forecast_revisions(earlier: DataFrame, final: DataFrame, rel_tol: float = 1e-9) -> DataFrame:
-    """Earlier against final report rows per (series, PERIODEND): both forecasts, the
-    change and a status of new, dropped, changed or same."""
-    key = [TICKER, INDEXNAME, PERIODEND]
-    a = earlier.select(*key, F.col("FORECAST_VALUE").alias("earlier_forecast"), F.lit(True).alias("_in_a"))
-    b = final.select(*key, F.col("FORECAST_VALUE").alias("final_forecast"), F.lit(True).alias("_in_b"))
-    both = a.join(b, [a[k].eqNullSafe(b[k]) for k in key], "full_outer").select(
-        *[F.coalesce(a[k], b[k]).alias(k) for k in key],
-        "earlier_forecast",
-        "final_forecast",
-        F.coalesce("_in_a", F.lit(False)).alias("_in_a"),
-        F.coalesce("_in_b", F.lit(False)).alias("_in_b"),
-    )
-    change = F.col("final_forecast") - F.col("earlier_forecast")
-    one_null = F.col("earlier_forecast").isNull() != F.col("final_forecast").isNull()
-    moved = F.abs(change) > F.lit(rel_tol) * F.greatest(F.abs("earlier_forecast"), F.abs("final_forecast"))
-    status = (
-        F.when(~F.col("_in_a"), F.lit("new"))
-        .when(~F.col("_in_b"), F.lit("dropped"))
-        .when(one_null | F.coalesce(moved, F.lit(False)), F.lit("changed"))
-        .otherwise(F.lit("same"))
-    )
-    return both.select(*key, "earlier_forecast", "final_forecast", change.alias("change"), status.alias("status"))
-
-
-DELIVERY_COLUMNS = (*DELIVERY_FIELDS, *FEED_COLUMNS)

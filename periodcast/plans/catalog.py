@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from periodcast.operators import (
     cadence,
-    cadence_changes,
     daily_repair,
     deliveries,
     evaluation,
+    feed_states,
     forecast,
     normalize,
     official,
@@ -411,9 +411,12 @@ def vintage_forecast_report(spark: SparkSession, folder: str, as_of: str = DEFAU
 
 def forecast_revisions(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """How the published report changed between ``as_of`` and all deliveries."""
-    earlier = vintage_forecast_report(spark, folder, as_of)
-    final = _report_of_feed(feed_upsert_merge(spark, folder))
-    return deliveries.forecast_revisions(earlier, final)
+    return feed_states.forecast_revisions(_feed(spark, folder), _deliveries(spark, folder), as_of)
+
+
+def report_changes_by_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows of the forecast report that each delivery batch adds, drops or changes."""
+    return feed_states.report_changes_by_batch(_feed(spark, folder), _deliveries(spark, folder))
 
 
 def restatement_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -606,4 +609,4 @@ def cadence_change_audit(spark: SparkSession, folder: str) -> DataFrame:
     # the two tables number their records separately: even and odd ids keep them apart
     late = read_table(spark, folder, "cadence_backfills").withColumn("RECORD_ID", F.col("RECORD_ID") * 2 + 1)
     arrived = _deliveries(spark, folder).withColumn("RECORD_ID", F.col("RECORD_ID") * 2).unionByName(late)
-    return cadence_changes.cadence_changes(feed, deliveries.upsert_merge(feed, arrived))
+    return feed_states.cadence_changes(feed, arrived)

@@ -41,6 +41,7 @@ def parse(argv=None) -> argparse.Namespace:
     quarterly.add_argument("--weight", type=float, default=DEFAULT_WEIGHT)
     quarterly.add_argument("--input-format", default="parquet", choices=["parquet", "csv"])
     quarterly.add_argument("--output-format", default="parquet", choices=["parquet", "csv"])
+    quarterly.add_argument("--timeline-format", default="parquet", choices=["parquet", "csv"])
 
     end_to_end = sub.add_parser("feed-to-report", help="both jobs through a stored day-level feed")
     end_to_end.add_argument("--input", required=True)
@@ -82,7 +83,7 @@ def main(argv=None) -> None:
         jobs.run_daily_conversion(spark, args.input, args.output, args.input_format, args.output_format)
     elif args.job == "quarterly":
         jobs.run_quarterly_report(
-            spark, args.input, args.output, args.timeline, args.weight, args.input_format, args.output_format
+            spark, args.input, args.output, args.timeline, args.weight, args.input_format, args.output_format, args.timeline_format
         )
     elif args.job == "feed-to-report":
         jobs.run_feed_to_report(spark, args.input, args.daily_output, args.output, args.weight, args.input_format)

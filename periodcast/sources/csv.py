@@ -1,6 +1,7 @@
 """CSV reader and writer for feed tables.
 
-Files carry a header row; nulls are empty fields and timestamps ISO text with zone.
+Files carry a header row; nulls are empty fields, timestamps ISO text with zone, and quotes
+within quoted values doubled.
 Writes always replace the target's earlier contents. The writer is parallel by default;
 ``single_file=True`` coalesces to one task so the target holds one data file.
 """
@@ -12,6 +13,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSXXX"
+#: A quote within a quoted value is doubled, and a backslash is an ordinary sign.
+QUOTING = {"quote": '"', "escape": '"'}
+
+
+def quoted(name: str) -> Column:
+    """The column of exactly this name, whatever signs are in it."""
+    return F.col("`" + name.replace("`", "``") + "`")
 
 
 def read_feed_csv(
@@ -27,7 +35,7 @@ def read_feed_csv(
     spanning lines, at the cost of reading each file in one task.
     """
     reader = (
-        spark.read.option("header", True)
+        spark.read.options(header=True, **QUOTING)
         .option("timestampFormat", TIMESTAMP_FORMAT)
         .option("mode", "PERMISSIVE")
         .option("multiLine", multiline)
@@ -39,12 +47,17 @@ def read_feed_csv(
     def typed(name: str, kind: DataType) -> Column:
         if name not in text.columns:
             return F.lit(None).cast(kind).alias(name)
-        return F.col(f"`{name}`").try_cast(kind).alias(name)
+        return quoted(name).try_cast(kind).alias(name)
 
-    further = [F.col(f"`{name}`") for name in text.columns if name not in schema.names]
+    further = [quoted(name) for name in text.columns if name not in schema.names]
     return text.select(*[typed(field.name, field.dataType) for field in schema], *further)
 
 
+def csv_header(spark: SparkSession, path: str) -> list[str]:
+    """Column names of a CSV file or folder in the order of its header."""
+    return spark.read.options(header=True, **QUOTING).csv(path).columns
+
+
 def write_csv(df: DataFrame, path: str, single_file: bool = False, num_files: int | None = None) -> None:
     """Write ``df`` as CSV with a header to folder ``path``, replacing earlier contents.
 
@@ -59,7 +72,7 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False, num_files: in
         out = df.repartition(num_files)
     (
         out.write.mode("overwrite")
-        .option("header", True)
+        .options(header=True, **QUOTING)
         .option("timestampFormat", TIMESTAMP_FORMAT)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
@@ -67,9 +80,19 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False, num_files: in
     )
 
 
+def in_single_lines(df: DataFrame) -> DataFrame:
+    """Write each line break in a text column as a blank, so that every row is one line of CSV.
+
+    Such files are read in parallel, without ``multiline``.
+    """
+    return df.withColumns(
+        {f.name: F.translate(quoted(f.name), "\n\r", "  ") for f in df.schema if f.dataType.typeName() == "string"}
+    )
+
+
 def empty_text_as_null(df: DataFrame) -> DataFrame:
     """Read empty text fields as null in every string column, as CSV cannot tell them apart
     reliably across readers."""
     return df.withColumns(
-        {f.name: F.when(F.col(f.name) != F.lit(""), F.col(f.name)) for f in df.schema.fields if f.dataType.typeName() == "string"}
+        {f.name: F.when(quoted(f.name) != F.lit(""), quoted(f.name)) for f in df.schema.fields if f.dataType.typeName() == "string"}
     )

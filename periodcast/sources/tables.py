@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from periodcast.sources.csv import read_feed_csv
+from periodcast.sources.csv import empty_text_as_null, read_feed_csv
 from periodcast.spec import TABLE_SCHEMAS
 
 
@@ -33,10 +33,12 @@ def read_table(spark: SparkSession, folder: str, name: str, fmt: str = "parquet"
 
 
 def read_path(spark: SparkSession, path: str, name: str, fmt: str = "parquet") -> DataFrame:
-    """Read a table stored at ``path`` with the declared schema of table ``name``."""
+    """Read a table stored at ``path`` with the declared schema of table ``name``.
+
+    From CSV, empty text is null, and columns beyond the schema follow as text."""
     schema = TABLE_SCHEMAS[name]
     if fmt == "parquet":
         return spark.read.schema(schema).parquet(path)
     if fmt == "csv":
-        return read_feed_csv(spark, path, schema)
+        return empty_text_as_null(read_feed_csv(spark, path, schema))
     raise ValueError(f"unsupported format {fmt!r}")

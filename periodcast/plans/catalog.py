@@ -494,7 +494,7 @@ def stream_forecast_report(spark: SparkSession, folder: str) -> DataFrame:
             spark, _stream(spark, folder), f"{root}/feed", f"{root}/daily", f"{root}/report", f"{root}/cp"
         )
     )
-    return spark.read.parquet(f"{root}/report")
+    return stores.read_versions(spark, f"{root}/report")
 
 
 def stream_receipt_counts(spark: SparkSession, folder: str) -> DataFrame:

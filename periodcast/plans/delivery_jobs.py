@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from periodcast.operators.deliveries import MERGE_KEY, ledger_rows
 from periodcast.plans import stores
+from periodcast.spec import SERIES_KEYS
 from periodcast.streaming.deliveries import append_new_records
 
 
@@ -46,5 +47,6 @@ def run_deliveries(
     fits = F.lit(True) if label is None else F.coalesce(F.col("DURATION") == label, F.lit(False))
     records = ledger_rows(deliveries).withColumn("mergeable", F.col("mergeable") & fits)
     append_new_records(spark, records.where("not mergeable").select(*deliveries.columns), quarantine)
-    append_new_records(spark, delivery_outcomes(stores.read_versions(spark, feed_store), records), log)
+    series = records.where("mergeable").select(*SERIES_KEYS).distinct()
+    append_new_records(spark, delivery_outcomes(stores.read_series(spark, feed_store, series), records), log)
     stores.apply_to_feed_store(spark, feed_store, deliveries.where(fits))

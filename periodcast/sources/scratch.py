@@ -37,3 +37,9 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unused location under the checkpoint folder for a table called ``name``."""
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/periodcast-{name}-{uuid.uuid4().hex}"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there, in whatever store the path names."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)

@@ -26,6 +26,8 @@ def test_each_record_is_accounted_for_once(spark, tmp_root):
     # the first delivery has nothing to set aside, so the quarantine starts empty
     spark.createDataFrame([record(1, 1, "2024-02-01", "11")] * 2, DELIVERIES_SCHEMA).write.parquet(paths["first"])
     later = [record(2, 2, "2024-03-01", "12"), record(3, 3, "2024-03-01", "13"), record(4, 3, "soon", "1")]
+    undated = record(5, 3, "soon", "1")
+    later.append((*undated[:2], None, *undated[3:]))  # arrived at an unknown time
     spark.createDataFrame(later, DELIVERIES_SCHEMA).write.parquet(paths["second"])
 
     main(["store", "--input", paths["input"], "--store", paths["store"], "--buckets", "4"])
@@ -37,11 +39,11 @@ def test_each_record_is_accounted_for_once(spark, tmp_root):
 
     assert states[1] == (
         [("2024-01-01", "10"), ("2024-02-01", "11"), ("2024-03-01", "13")],
-        [(1, "updated", 2), (2, "superseded", 0), (3, "inserted", 0), (4, "set_aside", 0)],
+        [(1, "updated", 2), (2, "superseded", 0), (3, "inserted", 0), (4, "set_aside", 0), (5, "set_aside", 0)],
     )
     assert states[1] == states[2] == states[3]  # a rerun changes no table
     set_aside = spark.read.parquet(paths["quarantine"]).select(DELIVERIES_SCHEMA.names)
-    assert [(row.RECORD_ID, row.PERIODEND) for row in set_aside.collect()] == [(4, "soon")]
+    assert [(row.RECORD_ID, row.PERIODEND) for row in set_aside.orderBy("RECORD_ID").collect()] == [(4, "soon"), (5, "soon")]
 
 
 def test_repair_fills_a_gap_from_the_levels(spark, tmp_root):

@@ -60,6 +60,61 @@ def test_a_write_stopped_before_its_manifest_is_not_seen(spark, tmp_root, weekly
     assert stores.read_store(spark, tmp_root + "/feed").count() == 3
 
 
+@pytest.mark.parametrize("buckets", [4, 7])
+def test_creating_a_store_again_replaces_its_rows(spark, tmp_root, weekly_record, buckets):
+    path = f"{tmp_root}/feed"
+    for turn in range(3):
+        feed = table(spark, [feed_row("Month", "2024-01-01", str(turn))], PERIOD_FEED_SCHEMA)
+        stores.create_feed_store(feed, path, buckets if turn else 4)
+        assert [row.VALUE for row in stores.read_store(spark, path).collect()] == [str(turn)]
+        stores.apply_to_feed_store(spark, path, weekly_record)
+        assert stores.read_store(spark, path).count() == 2
+
+
+def test_of_two_writers_only_one_wins(spark, tmp_root, weekly_record, monkeypatch):
+    path = f"{tmp_root}/feed"
+    stores.create_feed_store(table(spark, [feed_row("Month", "2024-01-01")], PERIOD_FEED_SCHEMA), path)
+    merge = stores.merge_deliveries
+
+    def overtaken(stored, records):
+        monkeypatch.setattr(stores, "merge_deliveries", merge)
+        stores.apply_to_feed_store(spark, path, weekly_record)
+        return merge(stored, records)
+
+    monkeypatch.setattr(stores, "merge_deliveries", overtaken)
+    restated = weekly_record.selectExpr("* except (VALUE, RECORD_ID)", "'99' as VALUE", "2L as RECORD_ID")
+    with pytest.raises(stores.StoreChanged):
+        stores.apply_to_feed_store(spark, path, restated)
+    assert sorted(row.VALUE for row in stores.read_store(spark, path).collect()) == ["10", "10"]
+    stores.apply_to_feed_store(spark, path, restated)
+    assert sorted(row.VALUE for row in stores.read_store(spark, path).collect()) == ["10", "99"]
+
+
+def test_the_stored_report_follows_the_touched_series_only(spark, tmp_root, monkeypatch):
+    ends = [f"{year}-{month:02}-01" for year in (2022, 2023) for month in range(1, 13)]
+    rows = [feed_row("Month", end, str(i)) | {"TICKER": ticker} for i, end in enumerate(ends) for ticker in ("AAA", "BBB", "CCC")]
+    feed, days, report = (f"{tmp_root}/{name}" for name in ("feed", "days", "report"))
+    base = table(spark, rows, PERIOD_FEED_SCHEMA)
+    stores.create_feed_store(base, feed)
+    stores.create_daily_store(base, days)
+    stores.create_report_store(spark, report, days)
+    record = feed_row("Month", "2023-09-01", "500") | {"RECORD_ID": 1, "BATCH_ID": 1}
+    touched = stores.apply_to_feed_store(spark, feed, table(spark, [record], DELIVERIES_SCHEMA))
+    stores.refresh_daily_store(spark, days, feed, touched)
+    forecast, seen = stores.quarterly_report, []
+
+    def watched(daily):
+        seen.extend(row.TICKER for row in daily.select("TICKER").distinct().collect())
+        return forecast(daily)
+
+    monkeypatch.setattr(stores, "quarterly_report", watched)
+    stores.refresh_report_store(spark, report, days, touched)
+    assert seen == ["AAA"]
+    expected = forecast(stores.read_store(spark, days))
+    stored = stores.read_versions(spark, report)
+    assert stored.count() == expected.count() and stored.select(expected.columns).exceptAll(expected).isEmpty()
+
+
 def test_deliveries_stream_from_a_folder_of_part_files(spark, small_dir, tmp_root):
     records = spark.read.parquet(f"{small_dir}/feed_deliveries.parquet")
     records.repartition(3).write.parquet(f"{tmp_root}/feed_deliveries.parquet")

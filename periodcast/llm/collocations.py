@@ -11,11 +11,12 @@ in one partition, where the runs are merged.
 from __future__ import annotations
 
 import string
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
 import xxhash
+import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,8 +24,8 @@ from periodcast.llm.text import BASE, in_chunks, mixed
 from periodcast.sources.scratch import checkpoint_root
 
 LONGEST = 5
-#: Text whose windows make up one partition.
-BUCKET_BYTES = 12 << 20
+#: Text whose windows make up one partition; word pairs take less room than longer windows.
+BUCKET_BYTES, PAIR_BUCKET_BYTES = 12 << 20, 24 << 20
 #: Windows in a container before it bursts, and in the whole trie before subtrees leave it.
 BURST, ENTRIES = 20_000, 600_000
 #: Words numbered in a task before the trie is emptied and numbering starts anew.
@@ -34,6 +35,8 @@ BITS_EACH, MOST_BITS = 16, 1 << 27
 #: Signs that end a piece of text; no phrase reaches across one.
 PIECE_ENDS = ".,;:!?\n\v\f\r"
 _PIECE_ENDS = bytes.maketrans(PIECE_ENDS.encode(), b"\n" * len(PIECE_ENDS))
+#: Words whose windows are made at once.
+STEP_WORDS = 500_000
 _ID_BYTES = 4
 UNKNOWN_LANG = "und"
 
@@ -73,13 +76,18 @@ class Numbering(dict):
         slot = found & self.last
         if not self.bits[slot >> 3] >> (slot & 7) & 1:
             return 0
-        return self.number(word, found)
+        return self._number(word, found)
 
-    def number(self, word: bytes, found: int) -> int:
+    def _number(self, word: bytes, found: int) -> int:
         self.hashes.append(found)
         self[word] = number = len(self.hashes) - 1
         return number
 
+    def of_language(self, name: str) -> int:
+        """A language's number. It starts with a blank, as no word of a text does."""
+        word = b" " + name.encode("unicode_escape")
+        return self[word] if word in self else self._number(word, xxhash.xxh64_intdigest(word, 42))
+
 
 def pair_hashes(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Hash of two neighbouring words from theirs."""
@@ -132,38 +140,53 @@ class HatTrie:
         return rows.reshape(-1, self.columns), np.array([n for counts in taken for n in counts.values()], dtype=np.int64)
 
 
-def windows_of(text: str, lang: int, numbers: Numbering, least: int, most: int, pairs: PhraseFilter | None) -> list[bytes]:
-    """The language and up to ``most`` words from each word on, as packed ids, zeros after the end.
+def windows_of(
+    texts: Iterable[tuple[str, int]], numbers: Numbering, least: int, most: int, pairs: PhraseFilter | None = None
+) -> Iterator[list[bytes]]:
+    """For each word of the ``texts`` (with the number of their language), up to ``most`` words from it on.
 
-    A window ends with its piece of the text, before a rare word, and within a rare pair, if frequent
-    ``pairs`` are given. Those with fewer than ``least`` words are left out.
+    A window is the language and the words as packed ids, with zeros after the end. It ends with its
+    piece of the text, before a rare word, and within a rare pair, if frequent ``pairs`` are given.
+    Windows with fewer than ``least`` words are left out.
     """
     ids: list[int] = []
-    gap = [0] * (most - 1)
-    for piece in text.encode("utf-8", "replace").lower().translate(_PIECE_ENDS).split(b"\n"):
-        words = piece.split()
-        if len(words) >= least:
-            ids += map(numbers.__getitem__, words)
-            ids += gap
-    if not ids:
-        return []
+    langs: list[tuple[int, int]] = []
+    gap, before = [0] * most, 0
+    for text, lang in texts:
+        for piece in text.encode("utf-8", "replace").lower().translate(_PIECE_ENDS).split(b"\n"):
+            words = piece.split()
+            if len(words) >= least:
+                ids += map(numbers.__getitem__, words)
+                ids += gap
+                if len(ids) > STEP_WORDS:
+                    yield _packed_windows(ids, [*langs, (lang, len(ids) - before)], numbers, least, most, pairs)
+                    ids, langs, before = [], [], 0
+        langs.append((lang, len(ids) - before))
+        before = len(ids)
+    if ids:
+        yield _packed_windows(ids, langs, numbers, least, most, pairs)
+
+
+def _packed_windows(
+    ids: list[int], langs: list[tuple[int, int]], numbers: Numbering, least: int, most: int, pairs: PhraseFilter | None
+) -> list[bytes]:
     row = np.array(ids, dtype=np.int32)
     linked = (row[:-1] > 0) & (row[1:] > 0)
     if pairs:
         at = np.flatnonzero(linked)
-        hashes = np.array([numbers.hashes[i] for i in row.tolist()], dtype=np.uint64) if len(at) else np.empty(0, np.uint64)
-        linked[at] = pairs.may_hold(pair_hashes(hashes[at], hashes[at + 1]))
-    starts = np.ones(len(linked) - least + 2, dtype=bool)
+        hashes = np.array(numbers.hashes, dtype=np.uint64)
+        linked[at] = pairs.may_hold(pair_hashes(hashes[row[at]], hashes[row[at + 1]]))
+    starts = row[: len(row) - most] > 0  # each piece has ``most`` zeros behind it
     for word in range(least - 1):
-        starts &= linked[word : len(linked) - least + 2 + word]
+        starts &= linked[word : len(starts) + word]
     starts = np.flatnonzero(starts)
     table = np.zeros((len(starts), most + 1), dtype=np.int32)
-    table[:, 0], table[:, 1] = lang, row[starts]
-    open_end = np.ones(len(starts), dtype=bool)
+    table[:, 0] = np.repeat(*np.array(langs).T)[starts]
+    table[:, 1] = row[starts]
+    goes_on = np.ones(len(starts), dtype=bool)
     for word in range(1, most):
-        at = np.minimum(starts + word, len(row) - 1)
-        open_end &= linked[at - 1] & (at == starts + word)
-        table[:, word + 1] = np.where(open_end, row[at], 0)
+        goes_on &= linked[starts + word - 1]
+        table[:, word + 1] = row[starts + word] * goes_on
     packed, size = table.tobytes(), (most + 1) * _ID_BYTES
     return [packed[at : at + size] for at in range(0, len(packed), size)]
 
@@ -177,23 +200,26 @@ def sorted_runs(rows: np.ndarray, counts: np.ndarray, numbers: Numbering, least:
         dealt = dealt * BASE + hashes[rows[:, column]]
     bucket = (mixed(dealt) % np.uint64(buckets)).astype(np.int32)
     order = np.lexsort([*rows.T[::-1], bucket])
-    runs = []
+    runs, pack = [], zstandard.ZstdCompressor(level=1).compress
     for part in np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1) if len(order) else []:
         used, local = np.unique(rows[part], return_inverse=True)
         packed = np.vstack([local.reshape(len(part), -1).T, counts[part]])
         width = np.uint16 if packed.max() < 1 << 16 else np.int64
-        runs.append((bucket[part[0]], b"\n".join(names[used]), len(part), packed.astype(width).tobytes()))
+        # first the low bytes of all numbers, then the next ones, which compress well
+        planes = packed.astype(width).reshape(-1, 1).view(np.uint8).T.tobytes()
+        runs.append((bucket[part[0]], pack(b"\n".join(names[used])), len(part), pack(planes)))
     return pd.DataFrame(runs, columns=["bucket", "words", "size", "windows"])
 
 
 def merged_runs(runs: pd.DataFrame, shortest: int, columns: int, least: int) -> pd.DataFrame:
     """Phrases of ``shortest`` words or more that occur ``least`` times or more in the runs."""
     numbers: dict[bytes, int] = {b"": 0}
-    opened = []
+    opened, unpack = [], zstandard.ZstdDecompressor().decompress
     for run in runs.itertuples():
-        ids = np.array([numbers.setdefault(name, len(numbers)) for name in run.words.split(b"\n")])
-        width = np.uint16 if len(run.windows) == 2 * (columns + 1) * run.size else np.int64
-        packed = np.frombuffer(run.windows, dtype=width).reshape(columns + 1, run.size)
+        ids = np.array([numbers.setdefault(name, len(numbers)) for name in unpack(run.words).split(b"\n")])
+        planes = np.frombuffer(unpack(run.windows), dtype=np.uint8).reshape(-1, (columns + 1) * run.size)
+        width = np.uint16 if len(planes) == 2 else np.int64
+        packed = np.ascontiguousarray(planes.T).view(width).reshape(columns + 1, run.size)
         opened.append(np.vstack([ids[packed[:-1]], packed[-1:]]))
     rows = np.concatenate(opened, axis=1)
     names = np.array(list(numbers), dtype=object)
@@ -239,10 +265,9 @@ def longer_counts(
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         trie, numbers = HatTrie(longest + 1), Numbering(words)
         for batch in in_chunks(batches, "text"):
-            for value, name in zip(batch["text"], batch["lang"], strict=True):
-                lang = b" " + name.encode("unicode_escape")  # no word of a text starts with a blank
-                number = numbers[lang] if lang in numbers else numbers.number(lang, xxhash.xxh64_intdigest(lang, 42))
-                trie.add(windows_of(value, number, numbers, shortest, longest, pairs))
+            langs = [numbers.of_language(name) for name in batch["lang"]]
+            for windows in windows_of(zip(batch["text"], langs, strict=True), numbers, shortest, longest, pairs):
+                trie.add(windows)
             trie.burst()
             full = len(numbers) > VOCABULARY
             if full or len(trie) > ENTRIES:
@@ -260,11 +285,11 @@ def phrase_counts(documents: DataFrame, text: str, lang: str, least: int) -> tup
     texts = documents.select(F.col(text).alias("text"), F.coalesce(F.col(lang).cast("string"), F.lit(UNKNOWN_LANG)).alias("lang"))
     texts = texts.where("text is not null")
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = max(1, -(-size // BUCKET_BYTES))
+    buckets, pair_buckets = (max(1, -(-size // each)) for each in (BUCKET_BYTES, PAIR_BUCKET_BYTES))
     all_words = word_counts(texts, least).checkpoint()
     words = all_words.where("phrase is not null")
     known_words = PhraseFilter(words.select(F.xxhash64("phrase").alias("hash")), words.count())
-    pairs = longer_counts(texts, 2, 2, least, buckets, known_words, None).checkpoint()
+    pairs = longer_counts(texts, 2, 2, least, pair_buckets, known_words, None).checkpoint()
     left, right = F.xxhash64(F.substring_index("phrase", " ", 1)), F.xxhash64(F.substring_index("phrase", " ", -1))
     pair_hash = left.bitwiseXOR(F.shiftrightunsigned(right, 1))
     known_pairs = PhraseFilter(pairs.select(pair_hash.alias("hash")), pairs.count())

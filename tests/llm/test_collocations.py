@@ -58,13 +58,14 @@ def test_matches_brute_force(spark, rows, monkeypatch, entries):
     """With a trie that bursts and empties all the time, and with one that holds everything."""
     table = spark.createDataFrame([(i, *row, "taken", "taken", "taken") for i, row in enumerate(rows)], SCHEMA)
     monkeypatch.setattr(collocations, "BUCKET_BYTES", 20_000)
+    monkeypatch.setattr(collocations, "PAIR_BUCKET_BYTES", 20_000)
     got = collocations.collocations(table, least=8, top=40)
     assert sorted(map(tuple, got.collect())) == slow_collocations(rows, 8, 40)
     merged, expected = Counter(), Counter()
     trie, numbers = collocations.HatTrie(6), collocations.Numbering()
     monkeypatch.setattr(collocations, "BURST", entries // 10)
     for text, _ in rows:
-        windows = collocations.windows_of(text or "", 1, numbers, 1, 5, None)
+        windows = [w for some in collocations.windows_of([(text or "", 1)], numbers, 1, 5) for w in some]
         expected.update(windows)
         trie.add(windows)
         trie.burst()

@@ -25,10 +25,12 @@ HASHES_PER_KEY = 6
 #: Chance that a pair just alike enough shares no key, per pair.
 MISS_CHANCE = 1e-13
 #: Shingles that one task compares; families beyond that are split into blocks.
-BLOCK_SHINGLES = 2_000_000
+BLOCK_SHINGLES = 1_000_000
+#: Keys that one bucket compares.
+BUCKET_KEYS = 1_000_000
 FANOUT = 8
-#: Machine words of bitmaps compared at once.
-STEP_WORDS = 2_000_000
+#: Machine words of bitmaps compared at once, and node pairs whose children are.
+STEP_WORDS, OPENED_PAIRS = 2_000_000, 5_000
 
 
 def key_count(percent: int) -> int:
@@ -69,32 +71,51 @@ class SignatureTree:
             self.levels.append((bits, np.minimum.reduceat(low, starts), np.maximum.reduceat(high, starts)))
 
     def links(self, percent: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Pairs of set numbers whose overlap is at least ``percent`` of their union."""
+        """Pairs of set numbers whose overlap is at least ``percent`` of their union, some at a time."""
         top = len(self.levels) - 1
-        left, right = np.triu_indices(len(self.levels[top][0]))
-        stack = [(top, left, right)]
-        while stack:
-            level, left, right = stack.pop()
-            bits, low, high = self.levels[level]
-            step = max(1, STEP_WORDS // bits.shape[1])
-            if len(left) > step:
-                stack += [(level, left[i : i + step], right[i : i + step]) for i in range(0, len(left), step)]
-                continue
-            overlap = np.bitwise_count(bits[left] & bits[right]).sum(axis=1, dtype=np.int64)
-            most = np.minimum(overlap, np.minimum(high[left], high[right]))
+        yield from self._below(top, *np.triu_indices(len(self.levels[top][0])), percent)
+
+    def _below(self, level: int, left: np.ndarray, right: np.ndarray, percent: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Linked sets under these pairs of nodes. Depth first, so that few pairs are held at once."""
+        bits, low, high = self.levels[level]
+        step = max(1, STEP_WORDS // bits.shape[1])
+        for start in range(0, len(left), step):
+            a, b = left[start : start + step], right[start : start + step]
+            overlap = np.bitwise_count(bits[a] & bits[b]).sum(axis=1, dtype=np.int64)
+            most = np.minimum(overlap, np.minimum(high[a], high[b]))
             # overlap / (a + b - overlap) >= p  is the same as  overlap * (1 + p) >= p * (a + b)
-            fits = most * (100 + percent) >= percent * (low[left] + low[right])
-            left, right = left[fits], right[fits]
+            fits = most * (100 + percent) >= percent * (low[a] + low[b])
+            a, b = a[fits], b[fits]
             if level == 0:
-                apart = left < right
-                yield left[apart], right[apart]
-            elif len(left):
-                below = len(self.levels[level - 1][0])
-                step_left, step_right = np.divmod(np.arange(FANOUT * FANOUT), FANOUT)
-                left = (left[:, None] * FANOUT + step_left).ravel()
-                right = (right[:, None] * FANOUT + step_right).ravel()
-                there = (left <= right) & (right < below)
-                stack.append((level - 1, left[there], right[there]))
+                apart = a < b
+                yield a[apart], b[apart]
+                continue
+            below = len(self.levels[level - 1][0])
+            step_a, step_b = np.divmod(np.arange(FANOUT * FANOUT), FANOUT)
+            for at in range(0, len(a), OPENED_PAIRS):
+                inner_a = (a[at : at + OPENED_PAIRS, None] * FANOUT + step_a).ravel()
+                inner_b = (b[at : at + OPENED_PAIRS, None] * FANOUT + step_b).ravel()
+                there = (inner_a <= inner_b) & (inner_b < below)
+                yield from self._below(level - 1, inner_a[there], inner_b[there], percent)
+
+
+def linked_sets(sets: list[np.ndarray], copies: np.ndarray, apart: np.ndarray | None, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """The smallest set number that each set's links lead to, and how many documents it links with.
+
+    ``copies`` says how many documents each set stands for. With ``apart``, only links between sets
+    of different ``apart`` count. Links are added up as they are found and not kept.
+    """
+    numbers = reached = np.arange(len(sets))
+    links = np.zeros(len(sets), dtype=np.int64)
+    for left, right in SignatureTree(sets).links(percent) if len(sets) > 1 else ():
+        if apart is not None:
+            across = apart[left] != apart[right]
+            left, right = left[across], right[across]
+        np.add.at(links, left, copies[right])
+        np.add.at(links, right, copies[left])
+        moved = np.flatnonzero(reached != numbers)
+        reached = smallest_reached(len(sets), np.r_[left, moved], np.r_[right, reached[moved]])
+    return reached, links
 
 
 def _sketches(documents: DataFrame, key: str, text: str, width: int, keys: int) -> DataFrame:
@@ -112,12 +133,46 @@ def _sketches(documents: DataFrame, key: str, text: str, width: int, keys: int)
     return rows.mapInPandas(sketched, "id long, n_shingles long, set_id binary, keys array<long>")
 
 
-def _families(sets: DataFrame) -> DataFrame:
-    """Rows (``node``, ``component``) for the sets that share a key with another one."""
-    keyed = sets.select("id", F.explode("keys").alias("shared"))
-    hubs = keyed.groupBy("shared").agg(F.min("id").alias("hub"), F.max("id").alias("last")).where("hub <> last")
-    edges = keyed.join(hubs.select("shared", "hub"), "shared").where("id <> hub")
-    return connected_components(edges.select(F.col("id").alias("a"), F.col("hub").alias("b")))
+def sharing_keys(keys: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, pd.DataFrame]:
+    """The distinct keys, the first id of each, and rows (``a``, ``b``) that connect all ids with a common key."""
+    order = np.lexsort((ids, keys))
+    keys, ids = keys[order], ids[order]
+    first = np.r_[True, keys[1:] != keys[:-1]][: len(keys)]
+    known, numbers = np.unique(ids, return_inverse=True)
+    again = np.flatnonzero(~first)
+    reached = smallest_reached(len(known), numbers[again], numbers[again - 1])
+    moved = np.flatnonzero(reached != np.arange(len(known)))
+    return keys[first], ids[first], pd.DataFrame({"a": known[moved], "b": known[reached[moved]]})
+
+
+def _families(sets: DataFrame, buckets: int) -> DataFrame:
+    """Rows (``node``, ``component``) for the sets that share a key with another one.
+
+    Keys meet in buckets, to which they travel packed, many to a row. What shares a key within a
+    batch is connected there, and one of them goes on for all, so no key fills a bucket.
+    """
+
+    def dealt(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            ids = np.repeat(batch["id"].to_numpy(dtype=np.int64), [len(keys) for keys in batch["keys"]])
+            keys, ids, found = sharing_keys(np.concatenate([*batch["keys"], np.empty(0, np.int64)]).astype(np.int64), ids)
+            bucket = (mixed(keys.view(np.uint64)) % np.uint64(buckets)).astype(np.int32)
+            order = np.argsort(bucket, kind="stable")
+            parts = np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1) if len(order) else []
+            rows = [(int(bucket[part[0]]), keys[part].tobytes(), ids[part].tobytes(), False) for part in parts]
+            if len(found):
+                rows.append((int(found["a"].iloc[0] % buckets), found["a"].to_numpy().tobytes(), found["b"].to_numpy().tobytes(), True))
+            yield pd.DataFrame(rows, columns=["bucket", "keys", "ids", "settled"])
+
+    def met(group: pd.DataFrame) -> pd.DataFrame:
+        settled, others = group[group["settled"]], group[~group["settled"]]
+        keys, ids, known_a, known_b = (
+            np.frombuffer(b"".join(packed), dtype=np.int64) for packed in (others["keys"], others["ids"], settled["keys"], settled["ids"])
+        )
+        return pd.concat([sharing_keys(keys, ids)[2], pd.DataFrame({"a": known_a, "b": known_b})])
+
+    packed = sets.select("id", "keys").mapInPandas(dealt, "bucket int, keys binary, ids binary, settled boolean")
+    return connected_components(packed.groupBy("bucket").applyInPandas(met, "a long, b long"))
 
 
 def _blocks(members: DataFrame) -> DataFrame:
@@ -158,7 +213,7 @@ def near_duplicate_groups(
     sets = named.groupBy("set_id").agg(
         F.min("id").alias("id"), F.count("*").alias("copies"), F.first("n_shingles").alias("n_shingles"), F.first("keys").alias("keys")
     )
-    families = _families(sets)
+    families = _families(sets, -(-named.count() * key_count(percent) // BUCKET_KEYS) or 1)
     members = sets.select("id", "n_shingles", "copies").join(families.withColumnRenamed("node", "id"), "id").checkpoint()
     texts = documents.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
     dealt = _blocks(members).join(members.select("id", "copies"), "id").join(texts, "id")
@@ -171,16 +226,9 @@ def near_duplicate_groups(
             order = order[[len(shingles[i]) > 0 for i in order]]
             ids, copies = family["id"].to_numpy()[order], family["copies"].to_numpy()[order]
             own, other = family["own"].to_numpy()[order], family["other"].to_numpy()[order]
-            found = [np.empty((2, 0), dtype=np.int64)]
-            if len(order) > 1:
-                found += [np.stack(pair) for pair in SignatureTree([shingles[i] for i in order]).links(percent)]
-            left, right = np.concatenate(found, axis=1)
-            if (own != other).any():  # two blocks: pairs within one belong to that block's own task
-                across = own[left] != own[right]
-                left, right = left[across], right[across]
-            links = np.bincount(left, copies[right], len(ids)) + np.bincount(right, copies[left], len(ids))
-            reached = ids[smallest_reached(len(ids), left, right)]
-            results.append(pd.DataFrame({"id": ids, "reached": reached, "links": links.astype(np.int64)}))
+            # in a task for two blocks, pairs within one belong to that block's own task
+            reached, links = linked_sets([shingles[i] for i in order], copies, own if (own != other).any() else None, percent)
+            results.append(pd.DataFrame({"id": ids, "reached": ids[reached], "links": links}))
         return pd.concat(results)
 
     links = dealt.groupBy("task").applyInPandas(joined, "id long, reached long, links long").where("links > 0").checkpoint()

@@ -31,10 +31,17 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    groups = near_duplicates.near_duplicate_groups(docs)
-    others = groups.where("component_id <> doc_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(COLUMNS)
+    """Keep the first row of each group of near duplicates.
+
+    Rows are numbered and stored first, so that a row counts by itself even if its ``doc_id`` is
+    null or stands for other texts too. Texts without words are no duplicates and stay.
+    """
+    path = scratch_path(spark, "numbered")
+    docs.select(COLUMNS).withColumn("row", F.monotonically_increasing_id()).write.parquet(path)
+    rows = spark.read.parquet(path)
+    groups = near_duplicates.near_duplicate_groups(rows, key="row")
+    others = groups.where("component_id <> row").select("row")
+    return rows.join(others, "row", "left_anti").select(COLUMNS)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -25,6 +25,8 @@ NGRAM_BYTES = (3, 4)
 #: Counts as a word where a word equals the one before it.
 AGAIN = b"<again>"
 KNOWN_WORDS = 400_000
+#: Words whose n-grams are hashed at once.
+STEP_WORDS = 10_000
 
 
 def word_features(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -120,9 +122,11 @@ def score(documents: DataFrame, model: Model, text: str = "text", to: str = "sco
             missing = list(wanted.difference(known))
             if len(known) + len(missing) > KNOWN_WORDS:
                 known = {word: known[word] for word in wanted.difference(missing)}
-            rows, owner = word_features(missing)
-            sums = np.bincount(owner, row_scores[rows], len(missing)) + 1j * np.bincount(owner, minlength=len(missing))
-            known.update(zip(missing, sums.tolist(), strict=True))
+            for start in range(0, len(missing), STEP_WORDS):
+                new = missing[start : start + STEP_WORDS]
+                rows, owner = word_features(new)
+                sums = np.bincount(owner, row_scores[rows], len(new)) + 1j * np.bincount(owner, minlength=len(new))
+                known.update(zip(new, sums.tolist(), strict=True))
             totals = np.array([sum(map(known.__getitem__, words)) for words in split], dtype=complex)
             margin = totals.real / np.maximum(totals.imag, 1) + bias
             yield batch.assign(**{to: 1 / (1 + np.exp(-margin))})

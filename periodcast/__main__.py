@@ -7,6 +7,11 @@
     python -m periodcast repair --input DAILY --output REPAIRED
     python -m periodcast store --input FEED --store STORE [--buckets 64]
     python -m periodcast deliver --store STORE --input DELIVERIES --quarantine REJECTS --log LOG
+    python -m periodcast deliver-by-month --store STORE --input DELIVERIES [--keep 3]
+    python -m periodcast withdraw --store STORE --daily-store DAYS --feed FEED --input DELIVERIES --start TIME --end TIME --log LOG
+    python -m periodcast full-history --input FEED --output DAILY
+    python -m periodcast align --input FEED --official TOTALS --output DAILY
+    python -m periodcast repair-periods --input FEED --output REPAIRED --quarantine REJECTS
 
 The session comes from ``SparkSession.builder.getOrCreate()``, so master and resources are
 whatever ``spark-submit`` or the environment configures. Inputs are Parquet unless
@@ -16,6 +21,7 @@ whatever ``spark-submit`` or the environment configures. Inputs are Parquet unle
 from __future__ import annotations
 
 import argparse
+from datetime import datetime
 
 from pyspark.sql import SparkSession
 
@@ -73,6 +79,24 @@ def parse(argv=None) -> argparse.Namespace:
     deliver.add_argument("--quarantine", required=True)
     deliver.add_argument("--log", required=True)
     deliver.add_argument("--input-format", default="parquet", choices=["parquet", "csv"])
+
+    monthly = sub.add_parser("deliver-by-month", help="apply deliveries month by month, a version each, and expire old versions")
+    withdraw = sub.add_parser("withdraw", help="take the records received in a span of time back out of a stored feed")
+    history = sub.add_parser("full-history", help="day-level feed from the best cadence that reaches each day")
+    align = sub.add_parser("align", help="day-level feed whose quarters add up to the official totals")
+    periods = sub.add_parser("repair-periods", help="period feed with one spelling per series and one row per period")
+    further = {
+        monthly: ("--store", "--input"),
+        withdraw: ("--store", "--daily-store", "--feed", "--input", "--start", "--end", "--log"),
+        history: ("--input", "--output"),
+        align: ("--input", "--official", "--output"),
+        periods: ("--input", "--output", "--quarantine"),
+    }
+    for job, names in further.items():
+        for name in names:
+            job.add_argument(name, required=True)
+        job.add_argument("--input-format", default="parquet", choices=["parquet", "csv"])
+    monthly.add_argument("--keep", type=int, default=3)
     return parser.parse_args(argv)
 
 
@@ -94,6 +118,21 @@ def main(argv=None) -> None:
     elif args.job == "deliver":
         arrived = read_path(spark, args.input, "feed_deliveries", args.input_format)
         delivery_jobs.run_deliveries(spark, args.store, arrived, args.quarantine, args.log)
+    elif args.job == "deliver-by-month":
+        delivery_jobs.apply_by_month(spark, args.store, read_path(spark, args.input, "feed_deliveries", args.input_format))
+        for folder in stores.expire_versions(spark, args.store, args.keep):
+            print(f"no longer used, may be deleted: {folder}")
+    elif args.job == "withdraw":
+        arrived = read_path(spark, args.input, "feed_deliveries", args.input_format)
+        base = read_path(spark, args.feed, "period_feed", args.input_format)
+        span = datetime.fromisoformat(args.start), datetime.fromisoformat(args.end)
+        delivery_jobs.withdraw_deliveries(spark, args.store, args.daily_store, base, arrived, *span, args.log)
+    elif args.job == "full-history":
+        jobs.run_full_history_conversion(spark, args.input, args.output, args.input_format)
+    elif args.job == "align":
+        jobs.run_official_alignment(spark, args.input, args.official, args.output, args.input_format)
+    elif args.job == "repair-periods":
+        jobs.run_period_repair(spark, args.input, args.output, args.quarantine, args.input_format)
     else:
         jobs.run_feed_quarantine(spark, args.input, args.clean, args.quarantine, args.input_format)
 

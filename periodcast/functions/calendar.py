@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import UTC, datetime, timedelta
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -23,3 +25,8 @@ def quarter_end(day) -> Column:
 def days_in_quarter(day) -> Column:
     """Number of days, 90 to 92, in the calendar quarter holding ``day``."""
     return F.datediff(quarter_end(day), quarter_start(day)) + F.lit(1)
+
+
+def utc_moment(micros: int | None) -> datetime | None:
+    """The time that lies so many microseconds after 1970 began in UTC."""
+    return None if micros is None else datetime.fromtimestamp(0, UTC) + timedelta(microseconds=micros)

@@ -16,14 +16,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from periodcast.operators.cadence import filter_to_preferred
-from periodcast.operators.copies import COPIES, COPY_INDEX, collapse_copies, expand_copies
+from periodcast.operators.cadence import cadence_rank_of, filter_to_preferred
+from periodcast.operators.copies import COPIES, COPY_INDEX, collapse_copies, expand_copies, expand_copies_inline
 from periodcast.operators.normalize import align_to_feed_schema, normalize_feed
 from periodcast.operators.previous import with_previous_row
-from periodcast.spec import CUMULATIVEVALUE, SERIES_KEYS, VALUE
+from periodcast.spec import CUMULATIVEVALUE, DURATION, SERIES_KEYS, VALUE
 
 SPAN_ORDER = ("PERIODEND_DATE", VALUE, CUMULATIVEVALUE)
 
@@ -129,6 +129,22 @@ def daily_rows(feed: DataFrame) -> DataFrame:
     return daily_spread(period_spans(preferred_rows(feed)))
 
 
+def full_history_days(feed: DataFrame) -> DataFrame:
+    """Typed daily rows from the best label that reaches each day, not from one label for a whole series.
+
+    Each label of a series is converted by itself, and days without a value are left out. Of the
+    others, a day keeps those of its best label, which SOURCE_DURATION names, so no day that some label
+    reaches is lost. Rows without a key or a label are left out.
+    """
+    keys = (*SERIES_KEYS, DURATION)
+    rows = normalize_feed(feed.dropna(subset=list(keys))).where(F.col("PERIODEND_DATE").isNotNull())
+    days = daily_spread(weighted_spans(rows, keys=keys), keys=keys).where(F.col(VALUE).isNotNull())
+    choice = F.struct(cadence_rank_of(DURATION).alias("rank"), F.col(DURATION).alias("label"))
+    best = F.min(choice).over(Window.partitionBy(*SERIES_KEYS, "DAY_DATE"))
+    kept = days.withColumn("_best", best).where(F.col("_best.label") == F.col(DURATION))
+    return expand_copies_inline(kept).select(*SERIES_KEYS, F.col(DURATION).alias("SOURCE_DURATION"), "DAY_DATE", VALUE, CUMULATIVEVALUE)
+
+
 def daily_conversion(feed: DataFrame) -> DataFrame:
     """The raw mixed-cadence feed converted to a day-level feed in the feed's own columns."""
     return align_to_feed_schema(daily_rows(feed), feed.schema)

@@ -7,6 +7,8 @@ query's DataFrame without running it. They are thin: the work is in the operator
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,11 +16,13 @@ from periodcast.operators import (
     cadence,
     daily_repair,
     deliveries,
+    dry_run,
     evaluation,
     feed_states,
     forecast,
     normalize,
     official,
+    period_repair,
     quality,
     quarters,
     report,
@@ -605,8 +609,53 @@ def seasonal_stability(spark: SparkSession, folder: str) -> DataFrame:
 
 def cadence_change_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Series whose preferred cadence changes with the deliveries and backfills, and the days that move."""
-    feed = _feed(spark, folder)
+    return feed_states.cadence_changes(_feed(spark, folder), _deliveries_and_backfills(spark, folder))
+
+
+def _deliveries_and_backfills(spark: SparkSession, folder: str) -> DataFrame:
     # the two tables number their records separately: even and odd ids keep them apart
     late = read_table(spark, folder, "cadence_backfills").withColumn("RECORD_ID", F.col("RECORD_ID") * 2 + 1)
-    arrived = _deliveries(spark, folder).withColumn("RECORD_ID", F.col("RECORD_ID") * 2).unionByName(late)
-    return feed_states.cadence_changes(feed, arrived)
+    return _deliveries(spark, folder).withColumn("RECORD_ID", F.col("RECORD_ID") * 2).unionByName(late)
+
+
+def full_history_conversion(spark: SparkSession, folder: str) -> DataFrame:
+    """The merged feed as days, each from the best cadence that reaches it."""
+    merged = deliveries.upsert_merge(_feed(spark, folder), _deliveries_and_backfills(spark, folder))
+    return resample.full_history_days(merged)
+
+
+def official_total_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """The converted feed with its quarters corrected to the official totals."""
+    return official.align_to_official_totals(resample.daily_rows(_feed(spark, folder)), _latest(spark, folder))
+
+
+def period_feed_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """The period feed with one spelling per series, one row per period, and missing figures filled in."""
+    return period_repair.repair_periods(_feed(spark, folder))
+
+
+def job_dry_run(spark: SparkSession, folder: str) -> DataFrame:
+    """What the conversion and the forecast job would do with each input row."""
+    return dry_run.dry_run(_feed(spark, folder), read_table(spark, folder, "daily_feed"))
+
+
+def feed_store_upkeep(spark: SparkSession, folder: str, keep: int = 3) -> DataFrame:
+    """Store the feed, merge the deliveries month by month, expire old versions; sum up those that are left."""
+    store = scratch_path(spark, "upkeep")
+    stores.create_feed_store(_feed(spark, folder), store)
+    delivery_jobs.apply_by_month(spark, store, _deliveries(spark, folder))
+    stores.expire_versions(spark, store, keep)
+    return delivery_jobs.version_summary(spark, store)
+
+
+def delivery_withdrawal(
+    spark: SparkSession, folder: str, start: datetime = datetime(2026, 9, 1, tzinfo=UTC), end: datetime = datetime(2026, 10, 1, tzinfo=UTC)
+) -> DataFrame:
+    """Take the records of a month back out of a stored feed; return what each key that they had won holds now."""
+    root = scratch_path(spark, "withdrawal")
+    base, arrived = _feed(spark, folder), _deliveries(spark, folder)
+    stores.create_feed_store(base, f"{root}/feed")
+    stores.apply_to_feed_store(spark, f"{root}/feed", arrived)
+    stores.create_daily_store(stores.read_store(spark, f"{root}/feed"), f"{root}/days")
+    delivery_jobs.withdraw_deliveries(spark, f"{root}/feed", f"{root}/days", base, arrived, start, end, f"{root}/log")
+    return spark.read.parquet(f"{root}/log")

@@ -409,11 +409,12 @@ SELECT TICKER, INDEXNAME, quarter_start,
        max(DAY_DATE >= CAST(quarter_start + INTERVAL 2 MONTH AS DATE)) AS has_snapshot
 FROM days GROUP BY TICKER, INDEXNAME, quarter_start"""
 
-DAILY_CONVERSION_PER_CADENCE = f"""
+def _days_per_label(feed: str, labels: str) -> str:
+    return f"""
 WITH pc_rows AS (
   SELECT TICKER, INDEXNAME, DURATION, {parse_date('PERIODEND')} AS d,
          {parse_amount('VALUE')} AS v, {parse_amount('CUMULATIVEVALUE')} AS c
-  FROM period_feed WHERE {_KEYS_OK} AND DURATION IN {LISTED}),
+  FROM {feed} WHERE {_KEYS_OK} AND DURATION {labels}),
 pc_lagged AS (
   SELECT *, lag(d) OVER w AS pd, lag(c) OVER w AS pc FROM pc_rows WHERE d IS NOT NULL
   WINDOW w AS (PARTITION BY TICKER, INDEXNAME, DURATION ORDER BY d, v NULLS FIRST, c NULLS FIRST)),
@@ -428,6 +429,9 @@ FROM (SELECT *, CAST(unnest(generate_series(CAST(least(span_start, span_end) AS
                                             INTERVAL 1 DAY)) AS DATE) AS DAY_DATE
       FROM pc_spans)"""
 
+
+DAILY_CONVERSION_PER_CADENCE = _days_per_label("period_feed", f"IN {LISTED}")
+
 PERIOD_VALUE_OUTLIERS = f"""WITH {_SPANS},
 rates AS (SELECT TICKER, INDEXNAME, PERIODEND_DATE, VALUE / days_in_period AS daily_rate FROM spans
           WHERE VALUE IS NOT NULL),
@@ -788,3 +792,127 @@ moved AS (
   WHERE (o.total IS NULL) <> (n.total IS NULL) OR abs(n.total - o.total) > 1e-9 * greatest(abs(o.total), abs(n.total)))
 SELECT c.TICKER, c.INDEXNAME, old_duration, new_duration, DAY_DATE, old_value, new_value
 FROM changed c LEFT JOIN moved m ON m.TICKER = c.TICKER AND m.INDEXNAME = c.INDEXNAME"""
+
+
+FULL_HISTORY_CONVERSION = f"""
+WITH after_feed AS ({_merged(records=_ALL_RECORDS)}),
+days AS ({_days_per_label('after_feed', 'IS NOT NULL')})
+SELECT * EXCLUDE (place) FROM (
+  SELECT *, rank() OVER (PARTITION BY TICKER, INDEXNAME, DAY_DATE ORDER BY {rank_of('SOURCE_DURATION')}, SOURCE_DURATION) AS place
+  FROM days WHERE VALUE IS NOT NULL) WHERE place = 1"""
+
+OFFICIAL_TOTAL_ALIGNMENT = f"""WITH {_SPANS}, {_LATEST},
+days AS (SELECT *, CAST(date_trunc('quarter', DAY_DATE) AS DATE) AS q FROM converted),
+totals AS (
+  SELECT TICKER, INDEXNAME, q, count(VALUE) AS n, sum(VALUE) AS s, count(DISTINCT DAY_DATE) FILTER (WHERE VALUE IS NOT NULL) AS covered
+  FROM days GROUP BY ALL),
+shares AS (
+  SELECT t.TICKER, t.INDEXNAME, t.q, (l.OFFICIAL_TOTAL - s) / n AS share
+  FROM totals t JOIN latest l ON l.TICKER = t.TICKER AND l.INDEXNAME = t.INDEXNAME
+    AND l.QUARTER_END = CAST(t.q + INTERVAL 3 MONTH - INTERVAL 1 DAY AS DATE)
+  WHERE l.OFFICIAL_TOTAL IS NOT NULL AND covered = CAST(t.q + INTERVAL 3 MONTH AS DATE) - t.q),
+corrected AS (
+  SELECT d.*, share, CASE WHEN VALUE IS NULL THEN 0 ELSE coalesce(share, 0) END AS correction FROM days d LEFT JOIN shares USING (TICKER, INDEXNAME, q))
+SELECT TICKER, INDEXNAME, DAY_DATE, VALUE + correction AS VALUE,
+       CUMULATIVEVALUE + sum(correction) OVER (PARTITION BY TICKER, INDEXNAME ORDER BY DAY_DATE RANGE UNBOUNDED PRECEDING) AS CUMULATIVEVALUE,
+       share IS NOT NULL AS aligned
+FROM corrected"""
+
+_VERSIONS = """versions AS (
+  SELECT 0 AS version, NULL AS last_received
+  UNION ALL SELECT row_number() OVER (ORDER BY last), last FROM (
+    SELECT max(RECEIVED_AT) AS last FROM feed_deliveries GROUP BY date_trunc('month', RECEIVED_AT)))"""
+
+FEED_STORE_UPKEEP = f"""
+WITH {_VERSIONS},
+kept AS (SELECT * FROM versions ORDER BY version DESC LIMIT 3),
+keyed AS (SELECT *, PERIODEND_DATE AS d FROM ({DELIVERY_INGEST}) WHERE mergeable),
+win AS (SELECT * FROM (
+  SELECT version, k.*, row_number() OVER (PARTITION BY version, TICKER, INDEXNAME, DURATION, d ORDER BY RECEIVED_AT DESC, RECORD_ID DESC) AS rn
+  FROM kept JOIN keyed k ON RECEIVED_AT <= last_received) WHERE rn = 1),
+held AS (
+  SELECT version, VALUE FROM kept CROSS JOIN (SELECT *, {parse_date('PERIODEND')} AS d FROM period_feed) b
+  WHERE NOT EXISTS (SELECT 1 FROM win w WHERE w.version = kept.version AND w.TICKER = b.TICKER AND w.INDEXNAME = b.INDEXNAME
+                    AND w.DURATION = b.DURATION AND w.d = b.d)
+  UNION ALL SELECT version, VALUE FROM win)
+SELECT CAST(version AS INTEGER) AS version, any_value(last_received) AS last_received, count(*) AS feed_rows,
+       sum({parse_amount('VALUE')}) AS value_total
+FROM held JOIN kept USING (version) GROUP BY version"""
+
+DELIVERY_WITHDRAWAL = f"""
+WITH keyed AS (
+  SELECT *, RECEIVED_AT >= TIMESTAMPTZ '2026-09-01 00:00:00+00' AND RECEIVED_AT < TIMESTAMPTZ '2026-10-01 00:00:00+00' AS withdrawn
+  FROM ({DELIVERY_INGEST}) WHERE mergeable),
+placed AS (
+  SELECT *, row_number() OVER (PARTITION BY TICKER, INDEXNAME, DURATION, PERIODEND_DATE ORDER BY RECEIVED_AT DESC, RECORD_ID DESC) AS before,
+         row_number() OVER (PARTITION BY TICKER, INDEXNAME, DURATION, PERIODEND_DATE, withdrawn ORDER BY RECEIVED_AT DESC, RECORD_ID DESC) AS after
+  FROM keyed),
+base AS (
+  SELECT TICKER, INDEXNAME, DURATION, {parse_date('PERIODEND')} AS PERIODEND_DATE, count(*) AS n FROM period_feed GROUP BY ALL)
+SELECT l.TICKER, l.INDEXNAME, l.DURATION, l.PERIODEND_DATE, l.RECORD_ID AS withdrawn_id,
+       CASE WHEN o.RECORD_ID IS NOT NULL THEN 'other_version' WHEN n IS NOT NULL THEN 'base_rows' ELSE 'removed' END AS outcome,
+       o.RECORD_ID AS restored_id, CASE WHEN o.RECORD_ID IS NOT NULL THEN 1 ELSE coalesce(n, 0) END AS restored_rows
+FROM (SELECT * FROM placed WHERE before = 1 AND withdrawn) l
+LEFT JOIN (SELECT * FROM placed WHERE after = 1 AND NOT withdrawn) o USING (TICKER, INDEXNAME, DURATION, PERIODEND_DATE)
+LEFT JOIN base USING (TICKER, INDEXNAME, DURATION, PERIODEND_DATE)"""
+
+_PLAIN_TEXT = "lower(trim({}))"
+_PLAIN_PAIR = f"{_PLAIN_TEXT.format('TICKER')} AS t, {_PLAIN_TEXT.format('INDEXNAME')} AS i"
+_MONTH_FIRST = r"^\s*(\d{1,2})/(\d{1,2})/(\d{4})\s*$"
+_THOUSANDS = r"^\s*[+-]?\d{1,3}(,\d{3})+(\.\d*)?([eE][+-]?\d+)?\s*$"
+
+
+def _any_amount(name: str) -> str:
+    return parse_amount(f"(CASE WHEN regexp_matches({name}, '{_THOUSANDS}') THEN replace({name}, ',', '') ELSE {name} END)")
+
+
+# levels are repaired row by row, each from the row before it
+PERIOD_FEED_REPAIR = f"""
+WITH RECURSIVE spellings AS (
+  SELECT t, i, TICKER, INDEXNAME FROM (
+    SELECT *, row_number() OVER (PARTITION BY t, i ORDER BY n DESC, TICKER, INDEXNAME) AS rn FROM (
+      SELECT {_PLAIN_PAIR}, TICKER, INDEXNAME, count(*) AS n FROM period_feed WHERE {_KEYS_OK} GROUP BY ALL)) WHERE rn = 1),
+labels AS (SELECT unnest({LISTED.replace('(', '[').replace(')', ']')}) AS label),
+typed AS (
+  SELECT s.TICKER, s.INDEXNAME, coalesce(label, DURATION) AS DURATION,
+         {parse_date(f"regexp_replace(PERIODEND, '{_MONTH_FIRST}', '" + chr(92) + "3-" + chr(92) + "1-" + chr(92) + "2')")} AS d,
+         {_any_amount('VALUE')} AS v, {_any_amount('CUMULATIVEVALUE')} AS c, RELEASEDDATE
+  FROM (SELECT *, {_PLAIN_PAIR} FROM period_feed WHERE {_KEYS_OK}) f JOIN spellings s ON s.t = f.t AND s.i = f.i
+  LEFT JOIN labels ON lower(label) = {_PLAIN_TEXT.format('DURATION')}),
+kept AS (
+  SELECT *, row_number() OVER (PARTITION BY TICKER, INDEXNAME, DURATION ORDER BY d) AS place FROM (
+    SELECT *, row_number() OVER (PARTITION BY TICKER, INDEXNAME, DURATION, d
+                                 ORDER BY RELEASEDDATE DESC NULLS LAST, v DESC NULLS LAST, c DESC NULLS LAST) AS rn
+    FROM typed WHERE d IS NOT NULL AND DURATION IS NOT NULL) WHERE rn = 1),
+repaired AS (
+  SELECT TICKER, INDEXNAME, DURATION, d, v, c, place FROM kept WHERE place = 1
+  UNION ALL
+  SELECT k.TICKER, k.INDEXNAME, k.DURATION, k.d, coalesce(k.v, k.c - p.c), coalesce(k.c, p.c + k.v), k.place
+  FROM repaired p JOIN kept k ON k.TICKER = p.TICKER AND k.INDEXNAME = p.INDEXNAME AND k.DURATION = p.DURATION AND k.place = p.place + 1)
+SELECT TICKER, INDEXNAME, DURATION, d AS PERIODEND_DATE, v AS VALUE, c AS CUMULATIVEVALUE FROM repaired"""
+
+JOB_DRY_RUN = f"""
+WITH {_SPANS},
+by_day AS ({QUARTERLY_FORECAST_REPORT}),
+daily_rows AS (
+  SELECT 'daily' AS job, f.TICKER, f.INDEXNAME, CASE
+    WHEN f.TICKER IS NULL OR f.INDEXNAME IS NULL THEN 'null_key'
+    WHEN f.DURATION IS NULL OR f.DURATION IS DISTINCT FROM p.DURATION THEN 'other_cadence'
+    WHEN {parse_date('PERIODEND')} IS NULL THEN 'no_date'
+    WHEN row_number() OVER (PARTITION BY f.TICKER, f.INDEXNAME, f.DURATION ORDER BY {parse_date('PERIODEND')} NULLS LAST) = 1 THEN 'anchor'
+    ELSE 'converted' END AS outcome
+  FROM period_feed f LEFT JOIN pref p ON p.TICKER = f.TICKER AND p.INDEXNAME = f.INDEXNAME),
+quarterly_rows AS (
+  SELECT 'quarterly' AS job, TICKER, INDEXNAME, CASE
+    WHEN DURATION IS DISTINCT FROM 'Day' THEN 'not_day'
+    WHEN {parse_date('PERIODEND')} IS NULL THEN 'no_date'
+    WHEN EXISTS (SELECT 1 FROM by_day r WHERE r.TICKER IS NOT DISTINCT FROM f.TICKER AND r.INDEXNAME IS NOT DISTINCT FROM f.INDEXNAME
+                 AND date_trunc('quarter', CAST(r.PERIODEND AS DATE)) = date_trunc('quarter', {parse_date('f.PERIODEND')})) THEN 'reported'
+    ELSE 'no_snapshot' END AS outcome
+  FROM daily_feed f),
+names AS (
+  SELECT 'daily' AS job, unnest(['null_key', 'other_cadence', 'no_date', 'anchor', 'converted']) AS outcome
+  UNION ALL SELECT 'quarterly', unnest(['not_day', 'no_date', 'no_snapshot', 'reported']))
+SELECT job, outcome, count(r.job) AS input_rows, count(DISTINCT (r.TICKER, r.INDEXNAME)) FILTER (WHERE r.job IS NOT NULL) AS series,
+       CASE outcome WHEN 'converted' THEN (SELECT count(*) FROM converted) WHEN 'reported' THEN (SELECT count(*) FROM by_day) ELSE 0 END AS output_rows
+FROM names n LEFT JOIN (SELECT * FROM daily_rows UNION ALL SELECT * FROM quarterly_rows) r USING (job, outcome) GROUP BY job, outcome"""

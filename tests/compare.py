@@ -65,7 +65,8 @@ def _scalar(v):
 def _key_column(series: pd.Series, is_float: bool) -> pd.Series:
     if is_float:
         values = pd.to_numeric(series, errors="coerce").astype(float)
-        text = values.map(lambda v: "" if v is None or math.isnan(v) else f"{v:.6g}")
+        # amounts like 10.5 lie on a border of rounding, where the last bit would decide; move them off it
+        text = values.map(lambda v: "" if v is None or math.isnan(v) else f"{v * 1.0000003:.6g}")
     else:
         text = series.map(lambda v: "" if v is None else repr(v))
     nulls = series.isna() if is_float else series.map(lambda v: v is None)

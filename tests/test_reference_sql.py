@@ -82,6 +82,12 @@ CASES = {
     "daily_feed_repair": (catalog.daily_feed_repair, ref.DAILY_FEED_REPAIR),
     "seasonal_stability": (catalog.seasonal_stability, ref.SEASONAL_STABILITY),
     "cadence_change_audit": (catalog.cadence_change_audit, ref.CADENCE_CHANGE_AUDIT),
+    "full_history_conversion": (catalog.full_history_conversion, ref.FULL_HISTORY_CONVERSION),
+    "official_total_alignment": (catalog.official_total_alignment, ref.OFFICIAL_TOTAL_ALIGNMENT),
+    "period_feed_repair": (catalog.period_feed_repair, ref.PERIOD_FEED_REPAIR),
+    "job_dry_run": (catalog.job_dry_run, ref.JOB_DRY_RUN),
+    "feed_store_upkeep": (catalog.feed_store_upkeep, ref.FEED_STORE_UPKEEP),
+    "delivery_withdrawal": (catalog.delivery_withdrawal, ref.DELIVERY_WITHDRAWAL),
 }
 
 

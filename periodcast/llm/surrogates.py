@@ -23,6 +23,10 @@ TITLE = rf"(?<!\p{{L}})(?:{MALE_TITLES}|{FEMALE_TITLES}|{OTHER_TITLES})\.?\s"
 SECRET_LABEL = r"(?<!\p{L})(?i:token|secret|password|passwd|api[_-]?key)\s{0,3}[=:]\s{0,3}[\"']?"
 #: Country codes as they are given out: +1 and +7, then those of two digits, then the others.
 COUNTRY = r"\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{1,3})"
+#: A large number such as 120 000 000; only a label before it makes it a telephone number.
+GROUPED = r"\d{3}(?:(?: \d{3})+|(?:\.\d{3})+)(?![ .-]?\d)"
+#: A book number of 13 digits; cards do not begin like that.
+BOOK = r"97[89](?:[ -]?\d){10}(?![ -]?\d)"
 #: Telephone numbers, with or without signs between the digits. Numbers have 15 digits at most, those under +1 have 11.
 PHONE = "|".join([
     r"\+1(?:[ .-]?\(?\d\)?){10}(?!\d)",
@@ -32,16 +36,19 @@ PHONE = "|".join([
     r"(?<!\d)\(\d{2,4}\)(?:[ .-]\d{2}){2}(?!\d)",
     r"(?<![\d.,])0[1-9](?:(?: \d\d){4}|(?:\.\d\d){4}|(?:-\d\d){4})(?!\d)",
     r"(?<![\d.,])0\d{2,4}[ /-](?=(?:[ -]?\d){5,9}(?!\d))\d{3,9}(?:[ -]\d{2,6}){0,3}(?!\d)",
-    r"(?<!\d)\d{3}(?:[ .-]\d{2,4}){2,4}(?!\d)",
+    rf"(?<!\d)(?<!\d[.-])(?!{GROUPED})\d{{3}}(?:[ .-]\d{{2,4}}){{2,4}}(?!\d)",
+    r"(?<!\d)(?=\d)(?<=(?i:tel|phone|fax|mobile)[.:]? ?)\d{3}(?:[ .]\d{3}){2}(?!\d)",
 ])
+HEX_GROUP = "[0-9a-fA-F]{1,4}"
 #: What is replaced, in the order in which the kinds are tried at each place.
 KINDS = {
     "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)+",
     "secret": SECRET_LABEL + r"[^\s\"']{6,}+",
     "hexadecimal key": r"(?<![\p{L}\p{N}])[0-9a-fA-F]{32,}+(?![\p{L}\p{N}])",
     "account": r"(?<![\p{L}\p{N}])[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?![\p{L}\p{N}])",
-    "address": r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d)",
-    "card": r"(?<!\d)\d(?:[ -]?\d){12,18}(?!\d)",
+    "address": r"(?<![\d.])(?:(?:0|[1-9]\d{0,2})\.){3}(?:0|[1-9]\d{0,2})(?!\.?\d)",
+    "long address": rf"(?<![\p{{L}}\p{{N}}:.])(?=[a-fA-F:]*\d)(?:(?:{HEX_GROUP}:){{7}}{HEX_GROUP}|(?:{HEX_GROUP}:){{1,6}}(?::{HEX_GROUP}){{1,6}})(?![\p{{L}}\p{{N}}:])",
+    "card": rf"(?<!\d)(?!{BOOK})\d(?:[ -]?\d){{12,18}}(?!\d)",
     "phone": PHONE,
     "name": TITLE + r"\p{Lu}[\p{L}'-]++(?:\s\p{Lu}[\p{L}'-]++){0,2}",
 }
@@ -88,7 +95,7 @@ def _same_form(value: Column, seed: Column, kind: Column) -> Column:
     def replaced(sign: Column, i: Column) -> Column:
         return (
             F.when(sign.rlike("[0-9]"), _drawn(seed, i, "0123456789"))
-            .when((kind == "hexadecimal key") | ((kind == "secret") & value.rlike("^[0-9a-f]+$")), _drawn(seed, i, "abcdef"))
+            .when(kind.isin("hexadecimal key", "long address") | ((kind == "secret") & value.rlike("^[0-9a-f]+$")), _drawn(seed, i, "abcdef"))
             .when(sign.rlike(r"\p{Lu}"), _drawn(seed, i, "ABCDEFGHIJKLMNOPQRSTUVWXYZ"))
             .when(sign.rlike(r"\p{L}"), _drawn(seed, i, "abcdefghijklmnopqrstuvwxyz"))
             .otherwise(sign)

@@ -265,6 +265,17 @@ def test_telephone_numbers_in_common_forms_are_replaced(spark):
     assert new[0].startswith("Call +1") and new[8].startswith("Call +49 ") and new[99].endswith(" 12 times")
 
 
+def test_ordinary_numbers_stay_and_long_addresses_do_not(spark):
+    # invented numbers and addresses
+    ordinary = ["120 000 000 people", "1.250.000.000 euros", "ISBN 978-3-16-148410-0", "9783161484100", "978-1-234-56-789-0", "at 12:30:45", "std::vector", "a::b"]
+    private = ["2001:db8::8a2e:370:7334", "2001:0db8:85a3:0000:0000:8a2e:0370:7334", "fe80::1", "Tel. 612 345 678", "4111-1111-1111-1111"]
+    rows = spark.createDataFrame(list(enumerate([*ordinary, *private])), "doc_id long, text string")
+    new = {r["doc_id"]: r["text"] for r in surrogates.replace_personal_data(rows, "secret").collect()}
+    assert [new[i] for i in range(len(ordinary))] == ordinary
+    for i, text in enumerate(private, len(ordinary)):
+        assert new[i] != text and len(new[i]) == len(text) and [c for c in new[i] if not c.isalnum()] == [c for c in text if not c.isalnum()]
+
+
 def test_a_person_keeps_one_surrogate_under_all_forms_of_the_name(spark):
     # invented people
     texts = [

@@ -95,7 +95,8 @@ def _same_form(value: Column, seed: Column, kind: Column) -> Column:
     def replaced(sign: Column, i: Column) -> Column:
         return (
             F.when(sign.rlike("[0-9]"), _drawn(seed, i, "0123456789"))
-            .when(kind.isin("hexadecimal key", "long address") | ((kind == "secret") & value.rlike("^[0-9a-f]+$")), _drawn(seed, i, "abcdef"))
+            .when((kind == "long address") & sign.rlike("[a-fA-F]"), _drawn(seed, i, "abcdef"))
+            .when((kind == "hexadecimal key") | ((kind == "secret") & value.rlike("^[0-9a-f]+$")), _drawn(seed, i, "abcdef"))
             .when(sign.rlike(r"\p{Lu}"), _drawn(seed, i, "ABCDEFGHIJKLMNOPQRSTUVWXYZ"))
             .when(sign.rlike(r"\p{L}"), _drawn(seed, i, "abcdefghijklmnopqrstuvwxyz"))
             .otherwise(sign)

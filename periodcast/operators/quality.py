@@ -402,7 +402,7 @@ def value_quantiles(spans: DataFrame, fractions=(0.5, 0.99)) -> DataFrame:
 
     ``spans`` are the conversion's period spans. A span's daily value stands for each of its
     days, so the ranking runs on spans weighted by their day counts instead of the expanded
-    day rows; it is exact and splits a heavy ticker over ordered partitions.
+    day rows.
     """
     names = [f"p{round(f * 100):02d}" for f in fractions]
     per_span = spans.select(

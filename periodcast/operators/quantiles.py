@@ -1,17 +1,23 @@
-"""Approximate per-group quantiles that respect tied values.
+"""Quantiles per group: approximate ones that respect tied values, and exact ones.
 
-``percentile_approx`` keeps a mergeable sketch per task, so a heavy group is summarised in
+:func:`grouped_quantiles` is approximate. ``percentile_approx`` keeps a mergeable sketch per task, so a heavy group is summarised in
 parallel; the value it returns sits within n / accuracy ranks of the target. When that value
 opens a long run of equal values (converted daily values repeat for every day of a period),
 the number of values at or below it can overshoot the target by the run's length. A second,
 exact pass counts, per group, the values below and at the candidate and finds the largest
 value below it; when the candidate overshoots the window ``(q ± slack) * n``, the value just
 below the run is used instead. That pass is a partial aggregate, so nothing is sorted.
+
+:func:`values_at_ranks` is exact, and medians and weighted quantiles rest on it. It counts the values in
+narrow slices of the number line, finds the slice that holds each wanted rank, and sorts the values of
+those slices only. No task ever sorts a group.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -53,107 +59,76 @@ def grouped_quantiles(
     return merged.select(group, F.col("n").cast("long").alias("n"), *picks)
 
 
-#: Slices of the values between a number and its double.
-SLICES_PER_DOUBLING = 64
+#: Slices of the values between a number and its double; each is about 0.001 % wide.
+SLICES_PER_DOUBLING = 2**16
 
 
 def value_slice(value: Column) -> Column:
-    """The number of the slice of the number line that holds ``value``, rising with it."""
+    """The number of the slice of the number line that holds ``value``, rising with it; never null."""
     number = value.cast("double")
     size = F.abs(number)
     # the smallest double is about 2 ** -1074, so sizes above zero give a number above zero
     magnitude = F.floor((F.log2(size) + 1100) * SLICES_PER_DOUBLING)
-    return (
-        F.when(F.isnan(number) | (number == float("inf")), F.lit(2**31))
-        .when(number == float("-inf"), F.lit(-(2**31)))
+    numbered = (
+        F.when(F.isnan(number) | (number == float("inf")), F.lit(2**62))
+        .when(number == float("-inf"), F.lit(-(2**62)))
         .when(number == 0, F.lit(0))
         .otherwise(magnitude * F.signum(number).cast("long"))
     )
+    return F.coalesce(numbered, F.lit(0))
 
 
-def ranked_values(
-    rows: DataFrame, group: str | Sequence[str], value: str, weight: str | None = None
+def values_at_ranks(
+    rows: DataFrame, group: str | Sequence[str], value: str, ranks: dict[str, Column], weight: str | None = None
 ) -> DataFrame:
-    """Exact ranks of each group's distinct non-null values, without a per-group sort.
+    """Per group: ``n``, its count of values, and the value at each of the ``ranks``.
+
+    ``ranks`` names a result column for each rank, which counts from 1 and may refer to ``n``. A row counts as
+    often as its ``weight`` says, once by default. Rows with a null in the value or the group are left out.
 
-    Returns one row per (group, distinct value) with ``_w`` (its number of copies, or summed
-    ``weight``), ``cum_lt`` and ``cum_le`` (how many values lie below it and at or below it)
-    and ``n`` (the group's count). Equal values are first combined with a map-side
-    aggregate. The values of a group are then ranked slice by slice of the number line, so a
-    heavy group is spread over many tasks; the slices' totals give each slice its first rank.
+    Equal values are combined on each task first. A group's slices are then added up in order; there are
+    about 65,000 for each doubling at most, however many values it has. Only values within 0.001 % of a wanted one are
+    sorted, so a heavy group is spread over many tasks even where its values lie close together.
     """
     keys = [group] if isinstance(group, str) else list(group)
     copies = F.col(weight) if weight is not None else F.lit(1)
-    stated = rows.where(F.col(value).isNotNull()).withColumn("_part", value_slice(F.col(value)))
-    distinct = stated.groupBy(*keys, "_part", value).agg(F.sum(copies).cast("long").alias("_w"))
-    slices = stated.groupBy(*keys, "_part").agg(F.sum(copies).cast("long").alias("_slice"))
-    earlier = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    whole = Window.partitionBy(*keys)
-    offsets = slices.select(
-        *keys,
-        "_part",
-        F.coalesce(F.sum("_slice").over(earlier), F.lit(0)).alias("_offset"),
-        F.sum("_slice").over(whole).alias("n"),
-    )
-    within = Window.partitionBy(*keys, "_part").orderBy(value).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    running = distinct.withColumn("_run", F.sum("_w").over(within))
-    ranked = running.join(offsets, [*keys, "_part"])
-    return ranked.select(
+    # both uses of these counts keep the same columns and filters, so Spark works them out once
+    stated = rows.dropna(subset=keys).where(F.col(value).isNotNull())
+    distinct = stated.groupBy(*keys, value).agg(F.sum(copies).cast("long").alias("_w"))
+    distinct = distinct.withColumn("_slice", value_slice(F.col(value)))
+
+    in_order = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    slices = distinct.groupBy(*keys, "_slice").agg(F.sum("_w").alias("_w")).select(
         *keys,
-        value,
-        "_w",
-        (F.col("_offset") + F.col("_run") - F.col("_w")).alias("cum_lt"),
-        (F.col("_offset") + F.col("_run")).alias("cum_le"),
-        F.col("n").cast("long").alias("n"),
+        "_slice",
+        (F.sum("_w").over(in_order) - F.col("_w")).alias("_below"),
+        F.sum("_w").over(in_order).alias("_up_to"),
+        F.sum("_w").over(Window.partitionBy(*keys)).alias("n"),
     )
+    holds = [(F.col("_below") < rank) & (rank <= F.col("_up_to")) for rank in ranks.values()]
+    wanted = slices.where(reduce(or_, holds)).drop("_up_to")
 
-
-def _holds_rank(rank):
-    """True on the distinct value that occupies 1-based position ``rank``."""
-    return (F.col("cum_lt") < rank) & (rank <= F.col("cum_le"))
+    within = Window.partitionBy(*keys, "_slice").orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = distinct.join(wanted, [*keys, "_slice"]).withColumn("_up_to", F.col("_below") + F.sum("_w").over(within))
+    at_rank = [
+        F.max(F.when((F.col("_up_to") - F.col("_w") < rank) & (rank <= F.col("_up_to")), F.col(value))).alias(name)
+        for name, rank in ranks.items()
+    ]
+    return ranked.groupBy(*keys, "n").agg(*at_rank)
 
 
 def exact_medians(rows: DataFrame, group: str | Sequence[str], value: str, name: str = "median") -> DataFrame:
     """Per group, the exact median of the non-null values: the middle value, or the mean of
     the two middle values for an even count."""
     keys = [group] if isinstance(group, str) else list(group)
-    ranked = ranked_values(rows, keys, value)
-    low_rank = F.floor((F.col("n") + 1) / 2)
-    high_rank = F.floor(F.col("n") / 2) + 1
-    picked = ranked.select(
-        *keys,
-        F.when(_holds_rank(low_rank), F.col(value)).alias("_low"),
-        F.when(_holds_rank(high_rank), F.col(value)).alias("_high"),
-    )
-    return picked.groupBy(*keys).agg(((F.max("_low") + F.max("_high")) / 2).alias(name))
+    middle = {"_low": F.floor((F.col("n") + 1) / 2), "_high": F.floor(F.col("n") / 2) + 1}
+    return values_at_ranks(rows, keys, value, middle).select(*keys, ((F.col("_low") + F.col("_high")) / 2).alias(name))
 
 
 def weighted_quantiles(
-    rows: DataFrame,
-    group: str,
-    value: str,
-    weight: str,
-    fractions: Sequence[float],
-    names: Sequence[str],
-    slack: float = 0.01,
+    rows: DataFrame, group: str, value: str, weight: str, fractions: Sequence[float], names: Sequence[str]
 ) -> DataFrame:
-    """Per group: ``n`` (total weight) and, per fraction q, the smallest value whose count
-    at or below it reaches q * n; when a run of ties pushes that count past
-    (q + slack) * n + 1, the value just below the run is taken if it stays within slack."""
-    ranked = ranked_values(rows, group, value, weight)
-    aggs = []
-    for q, name in zip(fractions, names):
-        target = F.lit(q) * F.col("n")
-        reaches = F.col("cum_le") >= target
-        aggs.append(F.min(F.when(reaches, F.struct(F.col("cum_le"), F.col(value)))).alias(f"_at_{name}"))
-        aggs.append(F.max(F.when(~reaches, F.struct(F.col("cum_le"), F.col(value)))).alias(f"_below_{name}"))
-    per_group = ranked.groupBy(group, "n").agg(*aggs)
-    picks = []
-    for q, name in zip(fractions, names):
-        at, below = F.col(f"_at_{name}"), F.col(f"_below_{name}")
-        too_far = at["cum_le"] > F.lit(q + slack) * F.col("n") + F.lit(1)
-        below_ok = below.isNotNull() & (below["cum_le"] >= F.lit(q - slack) * F.col("n"))
-        picks.append(F.when(too_far & below_ok, below[value]).otherwise(at[value]).alias(name))
-    return per_group.select(group, "n", *picks)
+    """Per group: ``n`` (total weight) and, for each fraction q, the exact quantile: the smallest value
+    with at least q * n values at or below it."""
+    ranks = {name: F.greatest(F.ceil(F.lit(q) * F.col("n")), F.lit(1)) for q, name in zip(fractions, names)}
+    return values_at_ranks(rows, group, value, ranks, weight)

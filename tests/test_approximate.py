@@ -49,12 +49,17 @@ def test_distinct_series_within_error(spark, mid_dir):
     assert (np.abs(merged["series_approx"] - merged["series_exact"]) <= slack).all()
 
 
-def test_daily_value_quantiles_within_rank_error(spark, small_dir):
+def test_daily_value_quantiles_are_exact(spark, small_dir):
     daily = duck_frame(duck_views(small_dir), ref.DAILY_SPREAD)
     daily = daily[daily["VALUE"].notna()]
     by_ticker = {t: g["VALUE"].to_numpy() for t, g in daily.groupby("TICKER")}
     result = catalog.daily_value_quantiles(spark, small_dir).toPandas()
-    _check_quantiles(result, by_ticker, [(0.5, "p50"), (0.99, "p99")])
+    assert set(result["TICKER"]) == set(by_ticker)
+    for row in result.itertuples():
+        values = np.sort(by_ticker[row.TICKER])
+        assert row.n == len(values)
+        for q, got in [(0.5, row.p50), (0.99, row.p99)]:
+            assert got == pytest.approx(values[max(int(np.ceil(q * row.n)) - 1, 0)], rel=1e-9, abs=1e-12)
 
 
 def test_forecast_error_quantiles_within_rank_error(spark, small_dir):
@@ -92,14 +97,31 @@ def test_exact_medians_and_weighted_quantiles_match_brute_force(spark):
         n = len(expanded)
         assert quantiles[g]["n"] == n
         for q, col in [(0.5, "p50"), (0.9, "p90")]:
-            got = quantiles[g][col]
-            at_most = int(np.sum(expanded <= got))
-            fits = np.searchsorted(expanded, expanded, side="right")
-            inside = ((q - 0.01) * n <= fits) & (fits <= (q + 0.01) * n + 1)
-            if inside.any():
-                assert (q - 0.01) * n <= at_most <= (q + 0.01) * n + 1, (g, col, got)
-            else:
-                assert got == expanded[max(int(np.ceil(q * n)) - 1, 0)]
+            assert quantiles[g][col] == expanded[max(int(np.ceil(q * n)) - 1, 0)]
+
+
+def test_close_values_are_ranked_in_many_slices(spark):
+    """A million values within 1 % of each other, nearly all rows under one key."""
+    from periodcast.operators.quantiles import exact_medians, value_slice
+
+    shuffled = (F.col("id") * 7919) % 1_000_001
+    rows = spark.range(1_000_001).select(F.lit("g").alias("g"), (1000 + shuffled / 100_000).alias("v"))
+    heaviest = rows.groupBy(value_slice(F.col("v"))).count().agg(F.max("count"), F.count("*")).first()
+    assert heaviest[0] < 2_000 and heaviest[1] > 900
+    others = spark.range(1000).select(F.concat(F.lit("o"), F.col("id") % 10).alias("g"), (F.col("id") / 10).alias("v"))
+    medians = {row["g"]: row["median"] for row in exact_medians(rows.union(others), "g", "v").collect()}
+    assert medians["g"] == 1005.0
+    assert medians["o3"] == pytest.approx((49.3 + 50.3) / 2)
+
+
+def test_ranks_of_empty_and_null_groups(spark):
+    """Groups without a value, and rows without a group, give no result."""
+    from periodcast.operators.quantiles import exact_medians, weighted_quantiles
+
+    rows = spark.createDataFrame([("a", None, 1), (None, 2.0, 1), ("b", -0.0, 1), ("b", 0.0, 1)], "g string, v double, w long")
+    assert [tuple(r) for r in exact_medians(rows, "g", "v").collect()] == [("b", 0.0)]
+    assert exact_medians(rows.limit(0), "g", "v").count() == 0
+    assert weighted_quantiles(rows.limit(0), "g", "v", "w", [0.5], ["p50"]).count() == 0
 
 
 @pytest.mark.parametrize("reuse", ["true", "false"])

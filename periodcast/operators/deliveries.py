@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from periodcast.functions.parse import parse_amount, parse_period_end
 from periodcast.spec import (
+    CUMULATIVEVALUE,
     DURATION,
     FEED_COLUMNS,
     INDEXNAME,
@@ -63,6 +64,19 @@ def ledger_rows(deliveries: DataFrame) -> DataFrame:
     return records.withColumn("mergeable", complete_key())
 
 
+def latest_records(records: DataFrame) -> DataFrame:
+    """Of the distinct records with a complete key, those at the latest period end of their series and label.
+
+    The rows kept of two sets together are those kept of what each set keeps, so they can be gathered
+    in steps, in any order and more than once.
+    """
+    key = [TICKER, INDEXNAME, DURATION]
+    complete = records.where(complete_key())
+    ends = complete.groupBy(*key).agg(F.max("PERIODEND_DATE").alias("_latest"))
+    at_end = complete.join(ends, key).where(F.col("PERIODEND_DATE") == F.col("_latest"))
+    return at_end.select(*key, "PERIODEND_DATE", "RECEIVED_AT", "RECORD_ID", VALUE, CUMULATIVEVALUE)
+
+
 def keyed_feed(feed: DataFrame) -> DataFrame:
     """A feed (base or stored) with its parsed key and version columns."""
     out = feed if "PERIODEND_DATE" in feed.columns else feed.withColumn("PERIODEND_DATE", parse_period_end(PERIODEND))

@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import reduce
-from operator import or_
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -93,7 +93,7 @@ def values_at_ranks(
     keys = [group] if isinstance(group, str) else list(group)
     copies = F.col(weight) if weight is not None else F.lit(1)
     # both uses of these counts keep the same columns and filters, so Spark works them out once
-    stated = rows.dropna(subset=keys).where(F.col(value).isNotNull())
+    stated = rows.where(reduce(and_, [F.col(name).isNotNull() for name in [*keys, value]]))
     distinct = stated.groupBy(*keys, value).agg(F.sum(copies).cast("long").alias("_w"))
     distinct = distinct.withColumn("_slice", value_slice(F.col(value)))
 

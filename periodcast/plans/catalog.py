@@ -511,8 +511,8 @@ def stream_receipt_counts(spark: SparkSession, folder: str) -> DataFrame:
 def stream_series_latest(spark: SparkSession, folder: str) -> DataFrame:
     """Latest delivered period end and its current version per series and label."""
     root = scratch_path(spark, "stream-latest")
-    _run(streaming.series_latest_job(spark, _stream(spark, folder), f"{root}/ledger", f"{root}/latest", f"{root}/cp"))
-    return spark.read.parquet(f"{root}/latest").drop(stores.BUCKET)
+    _run(streaming.series_latest_job(spark, _stream(spark, folder), f"{root}/latest", f"{root}/cp"))
+    return streaming.series_latest(stores.read_versions(spark, f"{root}/latest"))
 
 
 def stream_watermarked_period_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import glob
 import os
 import time
@@ -14,12 +15,13 @@ from pyspark.sql import functions as F
 from periodcast.operators import deliveries
 from periodcast.operators.resample import daily_conversion
 from periodcast.plans import catalog, stores
+from periodcast.plans import reference_sql as ref
 from periodcast.plans.jobs import run_daily_conversion, run_feed_to_report, run_quarterly_report
 from periodcast.sources.csv import read_feed_csv, write_csv
 from periodcast.sources.tables import read_table, table_path
 from periodcast.spec import DAILY_FEED_SCHEMA, DELIVERIES_SCHEMA, FEED_COLUMNS
 from periodcast.streaming import deliveries as streaming
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, duck_frame, duck_views
 
 
 def assert_same_multiset(left, right):
@@ -171,13 +173,51 @@ def test_stream_counts_and_latest_over_many_batches(spark, odd_dir, tmp_root):
     source = os.path.join(tmp_root, "incoming")
     table = _split_deliveries(spark, odd_dir, source, pieces=4, order_desc=True)
     ledger = os.path.join(tmp_root, "ledger")
-    counts_table, latest_table = os.path.join(tmp_root, "counts"), os.path.join(tmp_root, "latest")
+    counts_table, latest_store = os.path.join(tmp_root, "counts"), os.path.join(tmp_root, "latest")
     stream = streaming.read_delivery_stream(spark, source, max_files_per_trigger=1)
     streaming.receipt_counts_job(spark, stream, ledger, counts_table, os.path.join(tmp_root, "cp1")).awaitTermination()
     stream = streaming.read_delivery_stream(spark, source, max_files_per_trigger=1)
-    streaming.series_latest_job(
-        spark, stream, os.path.join(tmp_root, "ledger2"), latest_table, os.path.join(tmp_root, "cp2")
-    ).awaitTermination()
+    streaming.series_latest_job(spark, stream, latest_store, os.path.join(tmp_root, "cp2")).awaitTermination()
     records = deliveries.ledger_rows(table)
     assert_same_multiset(streaming.read_ledger(spark, counts_table), streaming.receipt_counts(records))
-    assert_same_rows(spark.read.parquet(latest_table).drop(stores.BUCKET), streaming.series_latest(records).toPandas())
+    latest = streaming.series_latest(stores.read_versions(spark, latest_store))
+    expected = duck_frame(duck_views(odd_dir), ref.STREAM_SERIES_LATEST)
+    assert_same_rows(latest, expected)
+
+
+def _delivered(spark, rows):
+    """Made-up deliveries from (record, day of receipt, ticker, label, period end, value) tuples."""
+    full = [
+        (record, day, dt.datetime(2026, 8, day), ticker, label, end, "Index", value, None, None, None, None, None)
+        for record, day, ticker, label, end, value in rows
+    ]
+    return spark.createDataFrame(full, DELIVERIES_SCHEMA)
+
+
+def test_latest_values_merge_in_any_order_and_read_touched_buckets_only(spark, tmp_root):
+    store = os.path.join(tmp_root, "latest")
+    first = [
+        (1, 3, "A", "Month", "2026-08-01", "10"),
+        (2, 3, "A", "Month", "2026-07-01", "9"),
+        (3, 3, "B", "Week", "2026-08-03", "5"),
+        (4, 3, None, "Week", "2026-08-03", "5"),  # incomplete keys are left out
+        (5, 3, "C", "Week", "TBD", "5"),
+    ]
+    second = [
+        (6, 5, "A", "Month", "2026-08-01", " 11 "),  # a newer version of the latest period
+        (1, 3, "A", "Month", "2026-08-01", "10"),  # a copy of a record already merged
+        (7, 2, "A", "Month", "2026-06-01", "8"),
+    ]
+
+    def latest():
+        rows = streaming.series_latest(stores.read_versions(spark, store)).collect()
+        return {(r.TICKER, r.DURATION): (r.latest_end.isoformat(), r.VALUE, r.versions) for r in rows}
+
+    stores.apply_to_latest_store(spark, store, _delivered(spark, []))
+    assert latest() == {}
+    for batch in (second, first, second):  # the last one is a replay
+        stores.apply_to_latest_store(spark, store, _delivered(spark, batch))
+    assert latest() == {("A", "Month"): ("2026-08-01", 11.0, 2), ("B", "Week"): ("2026-08-03", 5.0, 1)}
+
+    named = spark.read.parquet(f"{store}/manifest")
+    assert named.where("number = 3").count() == 1  # the replay wrote the bucket of series A alone

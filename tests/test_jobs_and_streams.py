@@ -221,3 +221,28 @@ def test_latest_values_merge_in_any_order_and_read_touched_buckets_only(spark, t
 
     named = spark.read.parquet(f"{store}/manifest")
     assert named.where("number = 3").count() == 1  # the replay wrote the bucket of series A alone
+
+
+def test_weekly_counts_behind_a_watermark(spark, tmp_root):
+    """Copies count once, and a period end over 28 days behind the newest one seen is dropped."""
+    source = os.path.join(tmp_root, "incoming")
+    os.makedirs(source)
+    first = [
+        (1, 3, "A", "Week", "2026-08-05", "1"),
+        (1, 3, "A", "Week", "2026-08-05", "1"),
+        (2, 3, "A", "Week", "2026-08-03", "1"),
+        (3, 3, "A", "Week", "2026-08-10", "1"),
+        (4, 3, "A", "Week", "TBD", "1"),
+    ]
+    second = [(5, 4, "A", "Week", "2026-08-09", "1"), (1, 3, "A", "Week", "2026-08-05", "1")]
+    # Spark drops late rows by the watermark that the batch before had, so from the third batch on here
+    third = [(6, 5, "A", "Week", "2026-06-01", "1")]
+    for place, rows in enumerate((first, second, third)):
+        path = os.path.join(source, f"{place}.parquet")
+        pq.write_table(_delivered(spark, rows).toArrow(), path)
+        os.utime(path, (1_000_000 + place, 1_000_000 + place))
+    stream = streaming.read_delivery_stream(spark, source, max_files_per_trigger=1)
+    counts = os.path.join(tmp_root, "counts")
+    streaming.watermarked_counts_job(spark, stream, counts, os.path.join(tmp_root, "cp")).awaitTermination()
+    weeks = {row.week_start.isoformat(): row.records for row in spark.read.parquet(counts).collect()}
+    assert weeks == {"2026-08-03": 3, "2026-08-10": 1}

@@ -205,6 +205,10 @@ def marked_forecasts(
         hit = F.coalesce(F.col("day_of_quarter") == F.col(name), F.lit(False))
         is_snapshot = hit if is_snapshot is None else is_snapshot | hit
     marked = marked.withColumn("_snap", is_snapshot)
+    if COPIES in loaded.columns:
+        # days converted from periods lie together by series: the curve is needed only at the snapshots' ordinals
+        asked = F.collect_set(F.when(F.col("_snap"), F.col("day_of_quarter"))).over(Window.partitionBy(*SERIES_KEYS))
+        marked = marked.withColumn("_asked", asked).where(F.array_contains("_asked", F.col("day_of_quarter"))).drop("_asked")
     narrow_cols = (*SERIES_KEYS, "day_of_quarter", "quarter_start", "quarter_proportion")
     payload = [c for c in marked.columns if c not in narrow_cols and c != "_snap"]
     narrow = marked.select(

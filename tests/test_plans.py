@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+from periodcast.operators.forecast import snapshot_forecasts
+from periodcast.operators.report import format_report
+from periodcast.operators.resample import converted_for_forecast
 from periodcast.plans import catalog
+from tests.rows import feed_rows
 
 
 def _plan(df) -> str:
@@ -52,3 +56,11 @@ def test_converted_report_scans_the_feed_once_for_its_rows(spark, small_dir):
     wide = [line for line in final.splitlines() if "FileScan parquet" in line and "VALUE" in line]
     assert len(wide) == 1
     assert "ReusedExchange" in final
+
+
+def test_a_report_of_a_converted_feed_shuffles_periods_but_no_days(spark):
+    feed = feed_rows(spark, [("A", "Month", f"2024-{month:02}-01", "I", "90", "1") for month in range(1, 13)])
+    plan = _plan(format_report(snapshot_forecasts(converted_for_forecast(feed))))
+    after_days, found, before_days = plan.partition("Generate explode(sequence(span_start")
+    assert found and "Exchange" in before_days
+    assert "Exchange" not in after_days

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from periodcast.operators.forecast import snapshot_forecasts
 from periodcast.operators.report import format_report
 from periodcast.operators.resample import converted_for_forecast
-from periodcast.plans import catalog
-from tests.rows import feed_rows
+from periodcast.plans import catalog, stores
+from tests.rows import daily_rows, feed_rows
 
 
 def _plan(df) -> str:
@@ -64,3 +66,16 @@ def test_a_report_of_a_converted_feed_shuffles_periods_but_no_days(spark):
     after_days, found, before_days = plan.partition("Generate explode(sequence(span_start")
     assert found and "Exchange" in before_days
     assert "Exchange" not in after_days
+
+
+def test_stored_days_are_shuffled_once_for_their_report(spark):
+    days = daily_rows(spark, [("A", f"2024-03-{day:02}", "I", 1.0, 1.0) for day in range(1, 31)])
+    assert _plan(stores.report_of_days(days)).count("Exchange") == 1
+
+
+def test_each_bucket_of_stored_days_is_made_in_one_task(spark):
+    rows = [(ticker, "Year", f"{year}-01-01", "I", "366", "1") for ticker in "ABCDEFGH" for year in range(2016, 2022)]
+    days = stores.days_by_bucket(feed_rows(spark, rows), 64)
+    placed = days.select(stores.series_bucket(64).alias("bucket"), F.spark_partition_id().alias("task")).distinct().collect()
+    assert len(placed) == len({row.bucket for row in placed}) > 1
+    assert len({row.task for row in placed}) > 1

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from periodcast.functions.calendar import days_in_quarter, quarter_end
 from periodcast.functions.numeric import ratio
-from periodcast.sources.scratch import checkpoint_root
 from periodcast.spec import CUMULATIVEVALUE, INDEXNAME, SERIES_KEYS, TICKER, VALUE
 
 ACTUAL_COLUMNS = ("ACTUAL_ID", TICKER, INDEXNAME, "QUARTER_END", "OFFICIAL_TOTAL", "REVISION", "PUBLISHED_AT")
@@ -80,28 +79,27 @@ def align_to_official_totals(days: DataFrame, latest: DataFrame) -> DataFrame:
     A quarter is aligned if it has a total and a value on each of its days. The difference is spread evenly
     over its rows with a value, and levels follow from there on. Other values stay, and so do nulls.
     Aligning again changes nothing beyond rounding.
+
+    Every step works by series, so days that lie together by series are neither shuffled nor stored.
     """
-    checkpoint_root(days.sparkSession)
-    key = [*SERIES_KEYS, "QUARTER_END"]
-    quarter = Window.partitionBy(*key)
+    quarter = Window.partitionBy(*SERIES_KEYS, "_quarter")
     so_far = quarter.orderBy("DAY_DATE").rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    counted = days.withColumn("QUARTER_END", quarter_end("DAY_DATE")).withColumns({
+    earlier = Window.partitionBy(*SERIES_KEYS).orderBy("_quarter").rangeBetween(Window.unboundedPreceding, -1)
+    counted = days.withColumn("_quarter", F.year("DAY_DATE") * 4 + F.quarter("DAY_DATE")).withColumns({
         "_rows": F.count(VALUE).over(quarter),
         "_sum": F.sum(VALUE).over(quarter),
         "_days": F.size(F.collect_set(F.when(F.col(VALUE).isNotNull(), F.col("DAY_DATE"))).over(quarter)),  # 92 at most
         "_so_far": F.count(VALUE).over(so_far),
+        "_row": F.row_number().over(quarter.orderBy("DAY_DATE")),
     })
-    joined = counted.join(latest.select(*key, "OFFICIAL_TOTAL"), key, "left")
-    aligned = F.col("OFFICIAL_TOTAL").isNotNull() & (F.col("_days") == days_in_quarter("DAY_DATE"))
-    # stored, since the rows are read again for the corrections of earlier quarters
-    judged = joined.withColumn("aligned", aligned).withColumn(
-        "_gap", F.when(F.col("aligned"), F.col("OFFICIAL_TOTAL") - F.col("_sum")).otherwise(0.0)
-    ).checkpoint()
-    before = Window.partitionBy(*SERIES_KEYS).orderBy("QUARTER_END").rowsBetween(Window.unboundedPreceding, -1)
-    gaps = judged.groupBy(*key).agg(F.max("_gap").alias("_whole"))
-    earlier = gaps.select(*key, F.coalesce(F.sum("_whole").over(before), F.lit(0.0)).alias("_earlier"))
+    dated = F.struct("QUARTER_END", "OFFICIAL_TOTAL")
+    totals = latest.groupBy(*SERIES_KEYS).agg(F.map_from_entries(F.collect_list(dated)).alias("_totals"))  # one for each quarter
+    joined = counted.join(totals, list(SERIES_KEYS), "left").withColumn("_total", F.col("_totals")[quarter_end("DAY_DATE")]).drop("_totals")
+    aligned = F.col("_total").isNotNull() & (F.col("_days") == days_in_quarter("DAY_DATE"))
+    judged = joined.withColumn("aligned", aligned).withColumn("_gap", F.when(F.col("aligned"), F.col("_total") - F.col("_sum")).otherwise(0.0))
+    before = F.coalesce(F.sum(F.when(F.col("_row") == 1, F.col("_gap"))).over(earlier), F.lit(0.0))
     share = F.when(F.col("aligned"), F.col("_gap") / F.col("_rows")).otherwise(0.0)
-    return judged.join(earlier, key).select(
+    return judged.withColumn("_earlier", before).select(
         *SERIES_KEYS, "DAY_DATE", (F.col(VALUE) + share).alias(VALUE),
         (F.col(CUMULATIVEVALUE) + F.col("_earlier") + F.col("_so_far") * share).alias(CUMULATIVEVALUE), "aligned",
     )

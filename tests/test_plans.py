@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from periodcast.operators.forecast import snapshot_forecasts
+from periodcast.operators.official import align_to_official_totals
 from periodcast.operators.report import format_report
-from periodcast.operators.resample import converted_for_forecast
+from periodcast.operators.resample import converted_for_forecast, day_tasks, days_by_series, full_history_days
 from periodcast.plans import catalog, stores
+from periodcast.spec import QUARTER_ACTUALS_SCHEMA
 from tests.rows import daily_rows, feed_rows
 
 
@@ -79,3 +81,31 @@ def test_each_bucket_of_stored_days_is_made_in_one_task(spark):
     placed = days.select(stores.series_bucket(64).alias("bucket"), F.spark_partition_id().alias("task")).distinct().collect()
     assert len(placed) == len({row.bucket for row in placed}) > 1
     assert len({row.task for row in placed}) > 1
+
+
+def test_aligned_days_and_days_of_the_full_history_are_not_shuffled(spark):
+    feed = feed_rows(spark, [("A", "Month", f"2024-{month:02}-01", "I", "90", "1") for month in range(1, 13)])
+    totals = spark.createDataFrame([], QUARTER_ACTUALS_SCHEMA)
+    for days in (full_history_days(feed), align_to_official_totals(days_by_series(feed), totals)):
+        after_days, found, before_days = _plan(days).partition("Generate explode(sequence(span_start")
+        assert found and "Exchange" in before_days
+        assert "Exchange" not in after_days
+
+
+def test_large_conversions_read_and_shuffle_their_feed_once(spark, small_dir):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for a feed with many series
+    try:
+        for query in (catalog.daily_conversion, catalog.full_history_conversion):
+            converted = query(spark, small_dir)
+            converted.collect()
+            final = _plan(converted).split("== Initial Plan ==")[0]
+            assert len([line for line in final.splitlines() if "FileScan parquet" in line and "VALUE" in line]) == 1, query
+            bucketed = [line for line in final.splitlines() if "_bucket" in line and "REPARTITION_BY_COL" in line and "ReusedExchange" not in line]
+            assert len(bucketed) == 1, query
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
+def test_days_of_a_large_feed_are_dealt_over_more_tasks(spark):
+    assert day_tasks(spark, 1000) == day_tasks(spark) < day_tasks(spark, 50_000_000) == 1000

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from periodcast.functions.parse import parse_amount, parse_period_end
+from periodcast.operators.resample import row_tasks
 from periodcast.spec import (
     COMMENT,
     CUMULATIVEVALUE,
@@ -48,17 +49,23 @@ def read_amount(text: str) -> Column:
 
 
 def with_common_spelling(feed: DataFrame) -> DataFrame:
-    """Write each series as most of its rows do, ties to the smallest pair, and listed labels as they are listed.
+    """Write each series as most of its rows do, ties to the smallest pair.
 
-    Rows without a key stay as they are. Spellings are counted before they are compared, so a series
-    with many rows is no more work than another.
+    Rows need a key. They are dealt by series, over as many tasks as the feed needs, and keep the columns ``_PLAIN`` by
+    which they were, so that later steps find a series in place. Spellings are counted before they are compared.
     """
-    marked = feed.withColumns(dict(zip(_PLAIN, map(plain, SERIES_KEYS))))
-    counted = marked.dropna(subset=list(SERIES_KEYS)).groupBy(*_PLAIN, *SERIES_KEYS).agg(F.count("*").alias("_rows"))
-    chosen = counted.groupBy(*_PLAIN).agg(F.min(F.struct(-F.col("_rows"), *SERIES_KEYS)).alias("_pair"))
-    spelled = marked.join(chosen, list(_PLAIN), "left").withColumns({name: F.coalesce(f"_pair.{name}", name) for name in SERIES_KEYS})
-    listed = F.coalesce(*[F.when(plain(DURATION) == label.lower(), F.lit(label)) for label in LISTED_LABELS], F.col(DURATION))
-    return spelled.withColumn(DURATION, listed).drop(*_PLAIN, "_pair")
+    keyed = feed.dropna(subset=list(SERIES_KEYS)).withColumns(dict(zip(_PLAIN, map(plain, SERIES_KEYS))))
+    counted = keyed.groupBy(*_PLAIN, *SERIES_KEYS).agg(F.count("*").alias("_rows"))
+    tasks = row_tasks(feed)
+    chosen = counted.repartition(tasks, *_PLAIN).groupBy(*_PLAIN).agg(F.min(F.struct(-F.col("_rows"), *SERIES_KEYS)).alias("_pair"))
+    spelled = keyed.repartition(tasks, *_PLAIN).join(chosen, list(_PLAIN))
+    return spelled.withColumns({name: F.col(f"_pair.{name}") for name in SERIES_KEYS}).drop("_pair")
+
+
+def with_listed_labels(feed: DataFrame) -> DataFrame:
+    """Write listed labels as they are listed."""
+    listed = [F.when(plain(DURATION) == label.lower(), F.lit(label)) for label in LISTED_LABELS]
+    return feed.withColumn(DURATION, F.coalesce(*listed, F.col(DURATION)))
 
 
 def repaired_and_set_aside(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -68,27 +75,29 @@ def repaired_and_set_aside(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
     level. A missing value is the step between the levels; a missing level adds the value to the level
     before it, itself repaired. What cannot be worked out stays null.
     """
-    dated = with_common_spelling(feed).withColumn("PERIODEND_DATE", read_date(PERIODEND))
-    complete = F.col("PERIODEND_DATE").isNotNull()
-    for name in (*SERIES_KEYS, DURATION):
-        complete = complete & F.col(name).isNotNull()
+    labelled = with_listed_labels(feed)
+    without_key = labelled.where(F.col(TICKER).isNull() | F.col(INDEXNAME).isNull())
+    dated = with_common_spelling(labelled).withColumn("PERIODEND_DATE", read_date(PERIODEND))
+    complete = F.col("PERIODEND_DATE").isNotNull() & F.col(DURATION).isNotNull()
     typed = dated.where(complete).withColumns({name: read_amount(name) for name in (VALUE, CUMULATIVEVALUE)})
-    period = [*SERIES_KEYS, DURATION, "PERIODEND_DATE"]
+    label = [*_PLAIN, *SERIES_KEYS, DURATION]
+    period = [*label, "PERIODEND_DATE"]
     best = F.max(F.struct(RELEASEDDATE, VALUE, CUMULATIVEVALUE, COMMENT, YOYCHANGE, INDEXHEALTH)).alias("_best")
     kept = typed.groupBy(*period).agg(best).select(*period, "_best.*")
 
     # one row for each date is left, so a series fits a task
-    series = Window.partitionBy(*SERIES_KEYS, DURATION)
+    series = Window.partitionBy(*label)
     known = F.col(CUMULATIVEVALUE).isNotNull()
     runs = kept.withColumn("_run", F.count(F.when(known, 1)).over(series.orderBy("PERIODEND_DATE")))
-    so_far = Window.partitionBy(*SERIES_KEYS, DURATION, "_run").orderBy("PERIODEND_DATE").rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy(*label, "_run").orderBy("PERIODEND_DATE").rowsBetween(Window.unboundedPreceding, 0)
     unbroken = F.count(F.when(~known & F.col(VALUE).isNull(), 1)).over(so_far) == 0
     level = F.sum(F.coalesce(CUMULATIVEVALUE, VALUE)).over(so_far)  # a run starts with its known level
     levelled = runs.withColumn("_level", F.when(known, F.col(CUMULATIVEVALUE)).when((F.col("_run") > 0) & unbroken, level))
     step = F.col("_level") - F.lag("_level").over(series.orderBy("PERIODEND_DATE"))
     repaired = levelled.withColumn(VALUE, F.coalesce(F.col(VALUE), step)).withColumn(CUMULATIVEVALUE, F.col("_level"))
     text = F.date_format("PERIODEND_DATE", "yyyy-MM-dd")
-    return repaired.withColumn(PERIODEND, text).select(*FEED_COLUMNS, "PERIODEND_DATE"), dated.where(~complete).select(*feed.columns)
+    set_aside = dated.where(~complete).select(*feed.columns).unionByName(without_key)
+    return repaired.withColumn(PERIODEND, text).select(*FEED_COLUMNS, "PERIODEND_DATE"), set_aside
 
 
 def repair_periods(feed: DataFrame) -> DataFrame:

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
+from periodcast.operators import resample
 from periodcast.operators.forecast import snapshot_forecasts
 from periodcast.operators.official import align_to_official_totals
 from periodcast.operators.report import format_report
@@ -109,3 +111,16 @@ def test_large_conversions_read_and_shuffle_their_feed_once(spark, small_dir):
 
 def test_days_of_a_large_feed_are_dealt_over_more_tasks(spark):
     assert day_tasks(spark, 1000) == day_tasks(spark) < day_tasks(spark, 50_000_000) == 1000
+
+
+@pytest.mark.parametrize("query", [catalog.period_feed_repair])
+def test_larger_feeds_are_dealt_over_more_tasks(spark, small_dir, monkeypatch, query):
+    """So that what one task puts in order does not grow with the feed."""
+    monkeypatch.setattr(resample, "ROWS_PER_TASK", 50)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        tasks = query(spark, small_dir).rdd.getNumPartitions()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert tasks > 20 > int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -17,7 +17,8 @@ from periodcast.operators.cadence import cadence_rank_of, preferred_cadence
 from periodcast.operators.copies import COPIES, collapse_copies, expand_copies
 from periodcast.operators.normalize import normalize_feed
 from periodcast.operators.quantiles import exact_medians, weighted_quantiles
-from periodcast.operators.resample import daily_spread, period_spans
+from periodcast.operators.resample import daily_spread, period_spans, row_tasks
+from periodcast.sources.scratch import stored
 from periodcast.spec import (
     CUMULATIVEVALUE,
     DURATION,
@@ -418,16 +419,21 @@ def period_value_outliers(spans: DataFrame, threshold: float = 5.0) -> DataFrame
     the series' median rate.
 
     Medians are exact (mean of the two middle values for an even count) and computed by
-    ranking over range partitions, so a heavy series is never gathered into one task.
+    ranking over slices of values, so a heavy series is never gathered into one task for them. The rates are stored, since
+    each step reads them, and dealt over tasks by their number, so that a task's share does not grow with the feed.
     """
-    rates = spans.where(F.col(VALUE).isNotNull()).select(
-        *SERIES_KEYS, "PERIODEND_DATE", (F.col(VALUE) / F.col("days_in_period")).alias("daily_rate")
-    )
-    medians = exact_medians(rates, list(SERIES_KEYS), "daily_rate", "median_rate")
-    centred = rates.join(medians, list(SERIES_KEYS)).withColumn(
+    rates = stored(
+        spans.where(F.col(VALUE).isNotNull()).select(
+            *SERIES_KEYS, "PERIODEND_DATE", (F.col(VALUE) / F.col("days_in_period")).alias("daily_rate")
+        ),
+        "daily-rates",
+    )
+    tasks = row_tasks(rates)
+    medians = exact_medians(rates, list(SERIES_KEYS), "daily_rate", "median_rate", tasks).repartition(tasks, *SERIES_KEYS)
+    centred = rates.repartition(tasks, *SERIES_KEYS).join(medians, list(SERIES_KEYS)).withColumn(
         "_dev", F.abs(F.col("daily_rate") - F.col("median_rate"))
     )
-    mads = exact_medians(centred, list(SERIES_KEYS), "_dev", "mad")
+    mads = exact_medians(centred, list(SERIES_KEYS), "_dev", "mad", tasks)
     scored = centred.join(mads, list(SERIES_KEYS))
     return scored.where(
         (F.col("mad") > 0) & (F.col("_dev") > F.lit(threshold) * F.col("mad"))

@@ -79,7 +79,7 @@ def value_slice(value: Column) -> Column:
 
 
 def values_at_ranks(
-    rows: DataFrame, group: str | Sequence[str], value: str, ranks: dict[str, Column], weight: str | None = None
+    rows: DataFrame, group: str | Sequence[str], value: str, ranks: dict[str, Column], weight: str | None = None, tasks: int | None = None
 ) -> DataFrame:
     """Per group: ``n``, its count of values, and the value at each of the ``ranks``.
 
@@ -88,7 +88,8 @@ def values_at_ranks(
 
     Equal values are combined on each task first. A group's slices are then added up in order; there are
     about 65,000 for each doubling at most, however many values it has. Only values within 0.001 % of a wanted one are
-    sorted, so a heavy group is spread over many tasks even where its values lie close together.
+    sorted, so a heavy group is spread over many tasks even where its values lie close together. ``tasks`` is the number
+    of tasks, which Spark chooses by default.
     """
     keys = [group] if isinstance(group, str) else list(group)
     copies = F.col(weight) if weight is not None else F.lit(1)
@@ -96,9 +97,14 @@ def values_at_ranks(
     stated = rows.where(reduce(and_, [F.col(name).isNotNull() for name in [*keys, value]]))
     distinct = stated.groupBy(*keys, value).agg(F.sum(copies).cast("long").alias("_w"))
     distinct = distinct.withColumn("_slice", value_slice(F.col(value)))
+    if tasks is not None:
+        distinct = distinct.repartition(tasks, *keys, "_slice")
 
     in_order = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    slices = distinct.groupBy(*keys, "_slice").agg(F.sum("_w").alias("_w")).select(
+    counted = distinct.groupBy(*keys, "_slice").agg(F.sum("_w").alias("_w"))
+    if tasks is not None:
+        counted = counted.repartition(tasks, *keys)
+    slices = counted.select(
         *keys,
         "_slice",
         (F.sum("_w").over(in_order) - F.col("_w")).alias("_below"),
@@ -117,12 +123,14 @@ def values_at_ranks(
     return ranked.groupBy(*keys, "n").agg(*at_rank)
 
 
-def exact_medians(rows: DataFrame, group: str | Sequence[str], value: str, name: str = "median") -> DataFrame:
+def exact_medians(
+    rows: DataFrame, group: str | Sequence[str], value: str, name: str = "median", tasks: int | None = None
+) -> DataFrame:
     """Per group, the exact median of the non-null values: the middle value, or the mean of
-    the two middle values for an even count."""
+    the two middle values for an even count. For ``tasks`` see :func:`values_at_ranks`."""
     keys = [group] if isinstance(group, str) else list(group)
     middle = {"_low": F.floor((F.col("n") + 1) / 2), "_high": F.floor(F.col("n") / 2) + 1}
-    return values_at_ranks(rows, keys, value, middle).select(*keys, ((F.col("_low") + F.col("_high")) / 2).alias(name))
+    return values_at_ranks(rows, keys, value, middle, tasks=tasks).select(*keys, ((F.col("_low") + F.col("_high")) / 2).alias(name))
 
 
 def weighted_quantiles(

@@ -113,7 +113,7 @@ def test_days_of_a_large_feed_are_dealt_over_more_tasks(spark):
     assert day_tasks(spark, 1000) == day_tasks(spark) < day_tasks(spark, 50_000_000) == 1000
 
 
-@pytest.mark.parametrize("query", [catalog.period_feed_repair])
+@pytest.mark.parametrize("query", [catalog.period_feed_repair, catalog.period_value_outliers])
 def test_larger_feeds_are_dealt_over_more_tasks(spark, small_dir, monkeypatch, query):
     """So that what one task puts in order does not grow with the feed."""
     monkeypatch.setattr(resample, "ROWS_PER_TASK", 50)

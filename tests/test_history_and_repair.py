@@ -101,3 +101,16 @@ def test_repair_alignment_and_full_history_from_the_command_line(spark, tmp_root
     # the yearly row covers 30 December to 2 January; the months begin on 1 January
     expected = [("2023-12-30", 2.0), ("2023-12-31", 2.0), ("2024-01-01", 1031 / 31)]
     assert [(row[0], round(row[1], 9)) for row in early.collect()] == [(day, round(value, 9)) for day, value in expected]
+
+
+def test_a_delivery_writes_delivered_rows_only(spark, tmp_root):
+    path = f"{tmp_root}/feed"
+    stores.create_feed_store(months(spark, *[f"2023-{month:02}-01" for month in range(1, 13)]), path, 4)
+    for number in (1, 2):  # a correction, then another key
+        stores.apply_to_feed_store(spark, path, spark.createDataFrame([record(number, number, f"2023-0{number}-01", "1")], DELIVERIES_SCHEMA))
+    written = [spark.read.parquet(f"{path}/data/{name}").count() for name in sorted(os.listdir(f"{path}/data"), key=lambda name: name.split("=")[1])]
+    assert written == [12, 1, 2] and stores.read_store(spark, path).where("VALUE = '1'").count() == 2
+
+    stores.expire_versions(spark, path, keep=1)
+    replaced = spark.read.parquet(f"{path}/data").where("PERIODEND < '2023-03-01' and VALUE = '10'")
+    assert replaced.isEmpty() and stores.read_store(spark, path).count() == 12

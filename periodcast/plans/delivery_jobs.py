@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from periodcast.functions.calendar import utc_moment
 from periodcast.functions.parse import parse_amount
-from periodcast.operators.deliveries import MERGE_KEY, keyed_feed, ledger_rows, merge_deliveries, utc_date
+from periodcast.operators.deliveries import MERGE_KEY, keyed_feed, ledger_rows, merge_deliveries, utc_date, within_ends
 from periodcast.plans import stores
 from periodcast.plans.jobs import write_table
 from periodcast.sources.scratch import checkpoint_root
@@ -108,7 +108,7 @@ def withdraw_deliveries(
     won = records.groupBy(*MERGE_KEY).agg(F.max(version).alias("won"))
     lost = won.withColumn("RECEIVED_AT", F.col("won.at")).where(withdrawn).select(*MERGE_KEY, F.col("won.id").alias("withdrawn_id")).checkpoint()
     keys = lost.select(*MERGE_KEY)
-    before = keyed_feed(feed).join(keys, list(MERGE_KEY), "left_semi")
+    before = keyed_feed(feed).where(within_ends(keys)).join(keys, list(MERGE_KEY), "left_semi")
     others = records.where(~withdrawn).join(keys, list(MERGE_KEY), "left_semi").select(deliveries.columns)
     restored = merge_deliveries(before, others).checkpoint()
 

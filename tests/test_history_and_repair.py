@@ -6,6 +6,7 @@ import datetime as dt
 import os
 
 from periodcast.__main__ import main
+from periodcast.operators.deliveries import within_ends
 from periodcast.plans import delivery_jobs, stores
 from periodcast.spec import DELIVERIES_SCHEMA, QUARTER_ACTUALS_SCHEMA
 from tests.rows import feed_rows
@@ -114,3 +115,10 @@ def test_a_delivery_writes_delivered_rows_only(spark, tmp_root):
     stores.expire_versions(spark, path, keep=1)
     replaced = spark.read.parquet(f"{path}/data").where("PERIODEND < '2023-03-01' and VALUE = '10'")
     assert replaced.isEmpty() and stores.read_store(spark, path).count() == 12
+
+
+def test_rows_outside_the_period_ends_of_some_keys_are_told_apart(spark):
+    ends = spark.sql("select explode(array(date'2024-01-01', date'2024-02-01', date'2024-03-01', null)) PERIODEND_DATE")
+    for keys, inside in ((ends.where("PERIODEND_DATE > '2024-01-15'"), 2), (ends.limit(0), 0)):
+        within = within_ends(keys)
+        assert (ends.where(within).count(), ends.where(~within).count()) == (inside, 4 - inside)
